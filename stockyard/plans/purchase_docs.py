@@ -204,6 +204,7 @@ TABLES = {
     "items": "new_stock_items",
     "orders": "purchase_orders",
     "lines": "purchase_order_lines",
+    "files": "purchase_doc_files",
 }
 
 
@@ -218,20 +219,18 @@ def _append_new(spark: SparkSession, df: DataFrame, table: str, keys: list[str])
 def ingest(spark: SparkSession, source, database: str, docs: DataFrame | None = None) -> None:
     """Ingest purchase-order files into ``database``: records, quarantine, items, orders, lines.
 
-    Files whose ``doc_id`` is already recorded (accepted or quarantined) are skipped, so a
-    repeated file is ingested once and the job can be re-run after a stop. New items get
-    a key hashed from their trimmed name, offset past every existing stock item id.
+    Files whose ``doc_id`` is in the files table are skipped, so a repeated file is
+    ingested once. The files table is written last, after every other table; each
+    earlier append adds only keys not yet present, so a run stopped part-way is simply
+    run again. New items get a key hashed from their trimmed name, offset past every
+    existing stock item id.
     """
     t = as_tables(spark, source)
     docs = t.purchase_order_docs if docs is None else docs
     rec_table, rej_table = f"`{database}`.`{TABLES['records']}`", f"`{database}`.`{TABLES['rejects']}`"
-    seen = None
-    for tbl in (rec_table, rej_table):
-        if spark.catalog.tableExists(tbl):
-            ids = spark.table(tbl).select("doc_id")
-            seen = ids if seen is None else seen.unionByName(ids)
-    if seen is not None:
-        docs = docs.join(seen.distinct(), "doc_id", "left_anti")
+    files_table = f"`{database}`.`{TABLES['files']}`"
+    if spark.catalog.tableExists(files_table):
+        docs = docs.join(spark.table(files_table).select("doc_id"), "doc_id", "left_anti")
 
     records, unreadable = shred(docs)
     records = records.persist()
@@ -265,8 +264,9 @@ def ingest(spark: SparkSession, source, database: str, docs: DataFrame | None =
         )
         _append_new(spark, orders, f"`{database}`.`{TABLES['orders']}`", ["purchase_order_id"])
         _append_new(spark, lines, f"`{database}`.`{TABLES['lines']}`", ["purchase_order_line_id"])
-        # Records last: their presence marks a file as ingested.
         _append_new(spark, accepted, rec_table, ["doc_id", "record_index"])
+        files = docs.groupBy("doc_id").agg(F.min("file_name").alias("file_name"), F.min("received_at").alias("received_at"))
+        _append_new(spark, files, files_table, ["doc_id"])
     finally:
         records.unpersist()
 
