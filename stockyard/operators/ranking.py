@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
     """Rows whose ``score`` equals the highest ``score`` of their group, ties kept.
 
-    Written as a grouped maximum joined back on (keys, score) rather than a ranking
-    window: the maximum is partially aggregated before its shuffle, so a group holding
-    a large share of the rows does not end up sorted in a single task, and the join
-    back is split by adaptive skew handling if one group is hot. Null scores never win.
+    Meant for aggregated input, such as counts per (item, city): a group then holds at
+    most one row per member (per item), however many raw rows fed the counts. The
+    group maximum is a window over the group's hash partitioning, so the input is
+    computed once and shuffled once; a self-join with a grouped maximum would compute
+    the input twice. Null scores never win; null keys form one group.
     """
-    best = df.groupBy(*keys).agg(F.max(score).alias("_best_score"))
-    cond = [df[k].eqNullSafe(best[k]) for k in keys] + [df[score] == best["_best_score"]]
-    return df.join(best, cond, "inner").select(df["*"])
+    best = F.max(score).over(Window.partitionBy(*keys))
+    return df.withColumn("_best_score", best).where(F.col(score) == F.col("_best_score")).drop("_best_score")
