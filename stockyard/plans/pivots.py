@@ -161,6 +161,20 @@ def year_by_group_named(spark: SparkSession, source) -> DataFrame:
     ).orderBy("order_year")
 
 
+def define_views(spark: SparkSession, source) -> list[str]:
+    """Register the pivots as temporary views for SQL users: ``group_by_year``,
+    ``year_by_group`` and ``year_by_group_named``. Each view is the job's plan, so a
+    query on it is optimised together with the job."""
+    views = {
+        "group_by_year": group_by_year,
+        "year_by_group": year_by_group,
+        "year_by_group_named": year_by_group_named,
+    }
+    for name, job in views.items():
+        job(spark, source).createOrReplaceTempView(name)
+    return list(views)
+
+
 def _pivot_json(pivot: DataFrame) -> DataFrame:
     names = [c for c in pivot.columns if c != "order_year"]
     group = F.struct(*[F.col(f"`{n}`").alias(n) for n in names])

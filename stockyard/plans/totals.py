@@ -67,3 +67,28 @@ WITH l AS (SELECT DISTINCT order_id, order_line_id, quantity, unit_price FROM or
 tot AS (SELECT order_id, CAST(sum(quantity * unit_price) AS DECIMAL(18,2)) AS order_total FROM l GROUP BY order_id)
 SELECT i.*, tot.order_total FROM invoices i LEFT JOIN tot ON tot.order_id = i.order_id
 """
+
+
+ORDER_TOTAL_BODY = """
+SELECT CAST(sum(CAST(quantity AS DECIMAL(10,0)) * CAST(unit_price AS DECIMAL(18,2))) AS DECIMAL(18,2))
+FROM (SELECT DISTINCT order_id, order_line_id, quantity, unit_price FROM {lines} WHERE order_id = id)
+"""
+
+
+def register_sql_functions(spark: SparkSession, source, lines_view: str = "order_lines") -> list[str]:
+    """Register the order total for SQL users: ``order_total(order_id)`` and ``order_total_table``.
+
+    ``order_total`` is a scalar function and ``order_total_table`` a table function for
+    ``LATERAL`` calls; both read the temporary view ``lines_view`` over the order lines of
+    ``source``. Spark inlines their body, so ``SELECT order_total(order_id) FROM invoices``
+    runs as one aggregation of the lines by order id and a left join, not once per row.
+    Returns the names registered.
+    """
+    t = as_tables(spark, source)
+    t.order_lines.createOrReplaceTempView(lines_view)
+    body = ORDER_TOTAL_BODY.format(lines=lines_view)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION order_total(id BIGINT) RETURNS DECIMAL(18,2) RETURN {body}")
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION order_total_table(id BIGINT) RETURNS TABLE(order_total DECIMAL(18,2)) RETURN {body}"
+    )
+    return ["order_total", "order_total_table"]
