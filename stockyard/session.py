@@ -13,11 +13,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins and shuffle
-# partitions from runtime sizes and splits skewed join partitions.
+# partitions from runtime sizes and splits skewed join partitions; coalescing aims at
+# the advisory partition size rather than at keeping every core busy, so small
+# shuffles do not turn into thousands of tiny tasks on a large cluster. Streaming state
+# lives in RocksDB on local disk instead of the executors' heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
