@@ -2,9 +2,11 @@
 
 Order lines and purchase-order lines can hold exact repeated rows (the same line id
 twice). Every job counts a line once, so the de-duplication key always *starts with the
-order id*: the repeats share it, and a hash partitioning on the order id, which the
-joins to the order headers need anyway, already satisfies the de-duplication. Spark
-then removes repeats without a shuffle of its own.
+order id*: the repeats share it, and when a shuffled join to the order headers has
+already hash-partitioned the lines on the order id, Spark removes repeats without a
+shuffle of its own. Otherwise the de-duplication is an aggregation that combines
+repeats map-side before its shuffle, so even a line copied very many times is sent
+once per task.
 """
 
 from __future__ import annotations
@@ -62,13 +64,13 @@ def po_lines_of_orders(t: Tables, orders: DataFrame, cols: tuple[str, ...]) -> D
 def order_line_totals(lines: DataFrame) -> DataFrame:
     """Per order_id of the lines: order_total (decimal(18,2)) and line_count.
 
-    Repeats are removed within a hash partitioning on order_id that the following
-    aggregation reuses, so the lines are shuffled once. order_total is null when no line
-    has both a quantity and a price.
+    Both steps combine map-side before they shuffle: the de-duplication keeps one row
+    per (order_id, order_line_id) in each task first, so a line copied many times
+    crosses the network once per task, and the totals are partial sums per order. An
+    order holding a large share of the lines therefore never reaches one task as raw
+    rows. order_total is null when no line has both a quantity and a price.
     """
-    deduped = distinct_lines(
-        lines.select("order_id", "order_line_id", "quantity", "unit_price").repartition("order_id")
-    )
+    deduped = distinct_lines(lines.select("order_id", "order_line_id", "quantity", "unit_price"))
     return deduped.groupBy("order_id").agg(
         money(F.sum(line_value("quantity", "unit_price"))).alias("order_total"),
         F.count("order_line_id").alias("line_count"),
