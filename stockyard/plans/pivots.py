@@ -209,17 +209,20 @@ def pivot_xml(spark: SparkSession, source) -> DataFrame:
 
 
 def _save_text(spark: SparkSession, df: DataFrame, column: str, path: str) -> DataFrame:
-    df.select(column).coalesce(1).write.mode("overwrite").text(path)
+    """Write the one-row export to ``path``, which must not exist yet (nothing is replaced)."""
+    df.select(column).coalesce(1).write.text(path)
     return spark.read.text(path).select(F.col("value").alias(column))
 
 
 def save_pivot_json(spark: SparkSession, source, path: str | None = None) -> DataFrame:
-    """Write the pivot JSON text to ``path`` (a fresh shared folder by default) and read it back."""
+    """Write the pivot JSON text to a new folder ``path`` (default: a fresh folder under the
+    shared folder) and read it back; an existing ``path`` is an error, never replaced."""
     target = path or new_workspace(spark, "pivot-json") + "/pivot_json"
     return _save_text(spark, pivot_json(spark, source), "json", target)
 
 
 def save_pivot_xml(spark: SparkSession, source, path: str | None = None) -> DataFrame:
-    """Write the pivot XML text to ``path`` (a fresh shared folder by default) and read it back."""
+    """Write the pivot XML text to a new folder ``path`` (default: a fresh folder under the
+    shared folder) and read it back; an existing ``path`` is an error, never replaced."""
     target = path or new_workspace(spark, "pivot-xml") + "/pivot_xml"
     return _save_text(spark, pivot_xml(spark, source), "xml", target)
