@@ -85,10 +85,18 @@ def read_orders(spark: SparkSession, database: str) -> DataFrame:
 def orders_with_totals(t: Tables, orders: DataFrame) -> DataFrame:
     """The given sales orders with their totals, in the target's write order.
 
-    Only the lines of these orders are aggregated (a semi-join), and the aggregation and
-    the join back share a hash partitioning on order_id.
+    Only the lines of these orders are aggregated (a semi-join). The batch's smallest
+    and largest order id (one row, read first) also become a range filter on the order
+    lines: it reaches the Parquet scan, where row groups whose order ids lie outside
+    the range are skipped, so a day's load does not read every line ever written when
+    the lines are stored roughly in order id order.
     """
-    lines = t.order_lines.join(orders.select("order_id"), "order_id", "left_semi")
+    keys = orders.select("order_id")
+    lo, hi = keys.agg(F.min("order_id"), F.max("order_id")).first()
+    lines = t.order_lines
+    if lo is not None:
+        lines = lines.where(F.col("order_id").between(F.lit(lo), F.lit(hi)))
+    lines = lines.join(keys, "order_id", "left_semi")
     totals = order_line_totals(lines).select("order_id", "order_total")
     return orders.select("order_id", "customer_id", "order_date").join(totals, "order_id", "left").select(
         "order_id", "order_total", "customer_id", "order_date"
