@@ -54,7 +54,9 @@ def merged(spark):
             "product_id bigint, name string, color string, category string, list_price double",
         ),
     )
-    return merge_master_data(people, items, groups, acquired, F.lit(STAMP).cast("timestamp_ntz"))
+    result = merge_master_data(people, items, groups, acquired, F.lit(STAMP).cast("timestamp_ntz"))
+    result.inputs = {"people": people, "items": items, "groups": groups, "acquired": acquired}
+    return result
 
 
 def _map(result, entity):
@@ -101,3 +103,15 @@ def test_categories_and_colours(merged):
     assert group.stock_group_name == "Bikes"
     links = merged.new_item_groups.collect()
     assert [(r.stock_item_id, r.stock_group_id) for r in links] == [(_map(merged, "product")["2"][0], categories["Bikes"][0])]
+
+
+def test_merging_again_gives_the_same_ids(spark, merged):
+    again = merge_master_data(
+        merged.inputs["people"], merged.inputs["items"], merged.inputs["groups"], merged.inputs["acquired"],
+        F.lit(STAMP).cast("timestamp_ntz"),
+    )
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=str)
+
+    assert rows(again.key_map) == rows(merged.key_map)
+    assert rows(again.new_people) == rows(merged.new_people)
