@@ -10,6 +10,9 @@ The load runs in three steps, each insert-only and safe to re-run after a stop:
 3. **Fact**: one row per staged line, with the date key and the surrogate keys of the
    item's current version and of its country, appended only for lines not yet loaded.
 
+The staging table and the fact are bucketed on the purchase order line id, so the
+"not loaded yet" anti-join of each load reads them already partitioned on that key.
+
 Surrogate keys are 64-bit hashes of the natural key (``stockyard.operators.keys``): the
 same on every run, computed on the executors without a global sequence, and checked for
 uniqueness before a table is written.
@@ -41,10 +44,20 @@ def _table(database: str, name: str) -> str:
     return f"`{database}`.`{name}`"
 
 
-def _append_new(spark: SparkSession, df: DataFrame, table: str, keys: list[str]) -> None:
-    """Append the rows of ``df`` whose ``keys`` are not yet in ``table`` (created if absent)."""
+def _append_new(spark: SparkSession, df: DataFrame, table: str, keys: list[str], bucketed: bool = False) -> None:
+    """Append the rows of ``df`` whose ``keys`` are not yet in ``table`` (created if absent).
+
+    With ``bucketed`` the table is created bucketed and sorted on ``keys``, with as many
+    buckets as the session's shuffle partitions. The key lookup of every later load then
+    reads the table already hash-partitioned on the key: only the new batch is
+    shuffled, never the whole (growing) table.
+    """
     if not spark.catalog.tableExists(table):
-        df.limit(0).write.format("parquet").saveAsTable(table)
+        writer = df.limit(0).write.format("parquet")
+        if bucketed:
+            buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            writer = writer.bucketBy(buckets, *keys).sortBy(*keys)
+        writer.saveAsTable(table)
     existing = spark.table(table).select(*keys)
     df.join(existing, keys, "left_anti").select(*df.columns).write.insertInto(table)
 
@@ -70,7 +83,7 @@ def stage_purchases(spark: SparkSession, source, database: str, ingested_at: dt.
     """Append to the ODS staging table the lines not yet staged."""
     t = as_tables(spark, source)
     batch = staged_lines(t, ingested_at or dt.datetime.now())
-    _append_new(spark, batch, _table(database, STAGING), ["purchase_order_line_id"])
+    _append_new(spark, batch, _table(database, STAGING), ["purchase_order_line_id"], bucketed=True)
 
 
 # ---------------------------------------------------------------------------
@@ -183,7 +196,7 @@ def load_purchase_fact(spark: SparkSession, database: str) -> None:
     """Append fact rows for staged lines not yet in the fact."""
     staged = spark.table(_table(database, STAGING))
     item_dim = spark.table(_table(database, DIM_ITEM))
-    _append_new(spark, purchase_fact(staged, item_dim), _table(database, FACT), ["purchase_order_line_id"])
+    _append_new(spark, purchase_fact(staged, item_dim), _table(database, FACT), ["purchase_order_line_id"], bucketed=True)
 
 
 def run_purchase_warehouse(spark: SparkSession, source, database: str) -> None:
