@@ -92,19 +92,28 @@ def latest_rows(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def _first_versions(batch: DataFrame) -> DataFrame:
+    """One row per order id of a micro-batch: its earliest edit when edits are recorded."""
+    if "last_edited_when" not in batch.columns:
+        return batch.select("order_id", "customer_id", "order_date").dropDuplicates(["order_id"])
+    first = F.min_by(F.struct("customer_id", "order_date"), "last_edited_when").alias("o")
+    return batch.groupBy("order_id").agg(first).select("order_id", "o.customer_id", "o.order_date")
+
+
 def _ods_orders_writer(spark: SparkSession, t, database: str):
     table = ensure_orders_table(spark, database)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        orders = batch.select("order_id", "customer_id", "order_date").dropDuplicates(["order_id"]).persist()
+        orders = _first_versions(batch).persist()
         try:
-            # An order keeps its order date, so only the batch's date partitions of the
-            # target can already hold its ids: the key lookup is partition-pruned.
-            days = [r[0] for r in orders.select("order_date").distinct().collect()]
-            if not days:
+            lo, hi = orders.agg(F.min("order_id"), F.max("order_id")).first()
+            if lo is None:
                 return
-            existing = session.table(table).where(F.col("order_date").isin(days)).select("order_id")
+            # An order may come again after an edit, possibly with another date, so its
+            # id is looked up across all dates; the batch's id range reaches the Parquet
+            # scan of the target and skips files and row groups outside it.
+            existing = session.table(table).where(F.col("order_id").between(F.lit(lo), F.lit(hi))).select("order_id")
             new = orders.join(existing, "order_id", "left_anti")
             orders_with_totals(t, new).write.insertInto(table)
         finally:

@@ -13,6 +13,7 @@ import tempfile
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stockyard.plans import purchase_docs
 from stockyard.plans.loads import new_ods, read_orders
@@ -127,3 +128,21 @@ def test_purchase_docs_stream_ingests_each_file_once(spark, odd):
     rejects = rows("rejects")
     assert norm_rows(map(tuple, rejects.collect())) == norm_rows(map(tuple, purchase_docs.rejected_records(spark, odd).collect()))
     assert rows("files").count() == table.select(["doc_id"]).to_pandas()["doc_id"].nunique()
+
+
+def test_edited_order_arriving_again_is_not_inserted_twice(spark, odd):
+    db = new_ods(spark, "edits")
+    write = jobs._ods_orders_writer(spark, Tables(spark, odd), db)
+    orders = spark.read.parquet(os.path.join(odd, "sales_orders.parquet"))
+    first = orders.limit(50)
+    write(first, 0)
+    # The same orders again, edited later and moved to another date.
+    edited = first.withColumn("order_date", F.date_add("order_date", 40)).withColumn(
+        "last_edited_when", F.col("last_edited_when") + F.expr("INTERVAL 40 DAYS")
+    )
+    write(edited.unionByName(first), 1)
+    spark.catalog.refreshTable(f"`{db}`.`orders`")
+    got = read_orders(spark, db)
+    assert got.count() == got.select("order_id").distinct().count() == 50
+    before = {r.order_id: r.order_date for r in first.collect()}
+    assert {r.order_id: r.order_date for r in got.collect()} == before
