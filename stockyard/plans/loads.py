@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from stockyard.functions import is_current
 from stockyard.operators.validate import Rule, check_rules, count_violations, max_length, not_null
-from stockyard.plans.common import as_date, country_of_manufacture, order_line_totals
+from stockyard.plans.common import as_date, order_line_totals
 from stockyard.functions import json_doc, json_string
 from stockyard.session import new_workspace
 from stockyard.sources import Tables, as_tables

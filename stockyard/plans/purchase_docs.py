@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from stockyard.functions import json_doc, json_kind
 from stockyard.operators import hash_key
 from stockyard.plans.common import current_items
-from stockyard.session import new_workspace
 from stockyard.sources import Tables, as_tables
 
 WHOLE = r"^[+-]?[0-9]+$"

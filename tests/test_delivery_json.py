@@ -6,7 +6,6 @@ import datetime as dt
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from stockyard.plans import delivery_json as dj
 from stockyard.plans.loads import new_ods

@@ -12,7 +12,6 @@ import os
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from stockyard.functions import int_mean, trimmed_length
 from stockyard.plans import pivots
