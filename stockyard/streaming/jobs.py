@@ -193,14 +193,18 @@ def delivery_days_stream(
     Each micro-batch of invoices is joined to the orders, customers and cities tables
     (stream-static joins) and the per-state sums are kept in the state store; the mean
     is taken when the current values are read, so late invoices simply add to the sums.
+    An invoice that arrives again is counted once.
     """
     t = as_tables(spark, source)
     feed = table_stream(spark, t.folder, "invoices") if feed is None else feed
     orders = t.sales_orders.select("order_id", "customer_id", "order_date")
     cust = t.customers.select("customer_id", "delivery_city_id")
     cities = t.cities.select(F.col("city_id").alias("delivery_city_id"), "state_province_name")
+    # An invoice delivered again (a repeated file, a re-sent row) counts once: its id is
+    # kept in the state store, keyed the same way as the order lines' de-duplication.
     days = (
-        feed.select("order_id", "confirmed_delivery_time")
+        feed.select("invoice_id", "order_id", "confirmed_delivery_time")
+        .dropDuplicates(["invoice_id"])
         .join(orders, "order_id", "inner")
         .join(cust, "customer_id", "inner")
         .join(cities, "delivery_city_id", "inner")

@@ -102,6 +102,7 @@ def test_delivery_days_stream_includes_late_invoices(spark, odd):
     _write_parts(table, feed, "invoices", range(0, 2), 3)
     _run(jobs.delivery_days_stream(spark, t, db, checkpoint, feed=jobs.table_stream(spark, feed)))
     _write_parts(table, feed, "invoices", range(2, 3), 3)
+    _write_parts(table, feed, "invoices-again", range(0, 3), 3)
     _run(jobs.delivery_days_stream(spark, t, db, checkpoint, feed=jobs.table_stream(spark, feed)))
     assert_same(jobs.delivery_days_current(spark, db), odd, jobs.STREAM_DELIVERY_DAYS_SQL)
 
