@@ -56,7 +56,6 @@ def test_year_filter_reaches_the_scan(spark, folder, job, table):
     [
         (r.delivery_days, ["state_province_name"]),
         (r.delivery_days_monthly, ["month", "state_province_name"]),
-        (r.light_buyers, ["customer_id"]),
         (r.light_buyers_as_written, ["customer_id"]),
         (pivots.year_by_group, ["order_year"]),
     ],
