@@ -195,7 +195,12 @@ def roll_orders_window(spark: SparkSession, source, database: str, day="2013-01-
     batch = orders_with_totals(t, orders)
     _validate_orders(batch)
     purge_orders_before(spark, database, d)
-    existing = read_orders(spark, database).select("order_id")
+    lo, hi = orders.agg(F.min("order_id"), F.max("order_id")).first()
+    if lo is None:
+        return
+    # Only target rows inside the batch's id range can match; the range reaches the
+    # Parquet scan and skips files and row groups outside it.
+    existing = read_orders(spark, database).where(F.col("order_id").between(F.lit(lo), F.lit(hi))).select("order_id")
     batch.join(existing, "order_id", "left_anti").select("order_id", "order_total", "customer_id", "order_date").write.insertInto(table)
 
 
