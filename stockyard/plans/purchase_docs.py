@@ -207,10 +207,17 @@ TABLES = {
 }
 
 
-def _append_new(spark: SparkSession, df: DataFrame, table: str, keys: list[str]) -> None:
-    """Append rows whose ``keys`` are not yet in ``table`` (created on first use)."""
+def _append_new(spark: SparkSession, df: DataFrame, table: str, keys: list[str], bucketed: bool = False) -> None:
+    """Append rows whose ``keys`` are not yet in ``table`` (created on first use).
+
+    With ``bucketed`` the table is created bucketed on ``keys`` (as many buckets as the
+    session's shuffle partitions), so later key lookups shuffle only the new rows.
+    """
     if not spark.catalog.tableExists(table):
-        df.limit(0).write.format("parquet").saveAsTable(table)
+        writer = df.limit(0).write.format("parquet")
+        if bucketed:
+            writer = writer.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys).sortBy(*keys)
+        writer.saveAsTable(table)
     existing = spark.table(table).select(*keys)
     df.join(existing, keys, "left_anti").select(*df.columns).write.insertInto(table)
 
@@ -261,9 +268,9 @@ def ingest(spark: SparkSession, source, database: str, docs: DataFrame | None =
             F.col("resolved_item_id").alias("stock_item_id"), "outer_package_ids", "quantity_per_outer",
             "unit_price", "tax_rate",
         )
-        _append_new(spark, orders, f"`{database}`.`{TABLES['orders']}`", ["purchase_order_id"])
-        _append_new(spark, lines, f"`{database}`.`{TABLES['lines']}`", ["purchase_order_line_id"])
-        _append_new(spark, accepted, rec_table, ["doc_id", "record_index"])
+        _append_new(spark, orders, f"`{database}`.`{TABLES['orders']}`", ["purchase_order_id"], bucketed=True)
+        _append_new(spark, lines, f"`{database}`.`{TABLES['lines']}`", ["purchase_order_line_id"], bucketed=True)
+        _append_new(spark, accepted, rec_table, ["doc_id", "record_index"], bucketed=True)
         files = docs.groupBy("doc_id").agg(F.min("file_name").alias("file_name"), F.min("received_at").alias("received_at"))
         _append_new(spark, files, files_table, ["doc_id"])
     finally:
