@@ -293,13 +293,22 @@ def stream_delivery_days_run(spark: SparkSession, source) -> DataFrame:
     return delivery_days_current(spark, database)
 
 
-def stream_purchase_docs_run(spark: SparkSession, source) -> DataFrame:
-    """Stream every purchase-order file of ``source``; return the accepted records."""
+def _streamed_purchase_docs(spark: SparkSession, source, name: str) -> DataFrame:
     database, checkpoint = _fresh(spark, "stream_purchase_docs")
     _run_to_end(purchase_docs_stream(spark, source, database, checkpoint))
-    table = f"`{database}`.`{purchase_docs.TABLES['records']}`"
+    table = f"`{database}`.`{purchase_docs.TABLES[name]}`"
     spark.catalog.refreshTable(table)
-    return spark.table(table).select(*purchase_docs.ACCEPTED_COLUMNS)
+    return spark.table(table)
+
+
+def stream_purchase_docs_run(spark: SparkSession, source) -> DataFrame:
+    """Stream every purchase-order file of ``source``; return the accepted records."""
+    return _streamed_purchase_docs(spark, source, "records").select(*purchase_docs.ACCEPTED_COLUMNS)
+
+
+def stream_purchase_docs_rejects_run(spark: SparkSession, source) -> DataFrame:
+    """Stream every purchase-order file of ``source``; return the quarantine."""
+    return _streamed_purchase_docs(spark, source, "rejects").select("doc_id", "record_index", "reason")
 
 
 # Reference results of the streams once their whole feed has arrived, in DuckDB SQL.
