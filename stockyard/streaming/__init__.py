@@ -1,6 +1,7 @@
 """Structured Streaming versions of the order, delivery and purchase-file loads."""
 
 from stockyard.streaming.jobs import (
+    compact_update_log,
     delivery_days_stream,
     latest_rows,
     ods_orders_stream,
@@ -10,6 +11,7 @@ from stockyard.streaming.jobs import (
 )
 
 __all__ = [
+    "compact_update_log",
     "delivery_days_stream",
     "latest_rows",
     "ods_orders_stream",

@@ -10,6 +10,8 @@ a replayed micro-batch harmless after a restart:
   each batch appends the rows it changed, tagged with its batch id, to an update log.
   The current value of a key is its row of the highest batch id; a replayed batch
   writes the same rows again under the same id, which changes nothing.
+  ``compact_update_log`` folds the log into a snapshot table so that readers scan only
+  the batches written since.
 
 Inside ``foreachBatch`` every table is read and written through the micro-batch's own
 session (``batch.sparkSession``): it sees the batch's writes, which the session that
@@ -78,15 +80,46 @@ def _log_writer(spark: SparkSession, table: str):
     return write
 
 
-def latest_rows(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    """The current value of every key of an update log: its row with the highest batch id."""
+def latest_rows(spark: SparkSession, table: str, keys: list[str], snapshot: str | None = None) -> DataFrame:
+    """The current value of every key of an update log: its row with the highest batch id.
+
+    With ``snapshot`` (a table written by ``compact_update_log``) only the log rows of
+    later batches are read besides it; every micro-batch writes its own files, so the
+    batch id filter skips the older files through their Parquet statistics.
+    """
     spark.catalog.refreshTable(table)
     log = spark.table(table)
+    if snapshot is not None:
+        snap = spark.table(snapshot)
+        upto = snap.agg(F.max("batch_id")).first()[0]
+        if upto is not None:
+            log = snap.select(*log.columns).unionByName(log.where(F.col("batch_id") > F.lit(upto)))
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = F.max_by(F.struct(*values), "batch_id").alias("v")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def compact_update_log(spark: SparkSession, table: str, keys: list[str], snapshot: str, previous: str | None = None) -> str:
+    """Write the current row of every key, with its batch id, to the new table ``snapshot``.
+
+    Readers then pass ``snapshot`` to ``latest_rows`` and read only the log rows written
+    after it. Building on a ``previous`` snapshot reads only the log rows written since
+    that one. Nothing is deleted; ``snapshot`` must not exist yet.
+    """
+    spark.catalog.refreshTable(table)
+    log = spark.table(table)
+    if previous is not None:
+        snap = spark.table(previous)
+        upto = snap.agg(F.max("batch_id")).first()[0]
+        if upto is not None:
+            log = snap.select(*log.columns).unionByName(log.where(F.col("batch_id") > F.lit(upto)))
+    values = [c for c in log.columns if c not in keys]
+    latest = F.max_by(F.struct(*values), "batch_id").alias("v")
+    current = log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    current.write.format("parquet").saveAsTable(snapshot)
+    return snapshot
+
+
 # ---------------------------------------------------------------------------
 # ods orders from a stream of sales orders
 # ---------------------------------------------------------------------------
@@ -169,8 +202,9 @@ def order_line_totals_stream(
     return _start(totals, _log_writer(spark, log), checkpoint, f"order_totals_{database}", "update", available_now)
 
 
-def order_line_totals_current(spark: SparkSession, database: str) -> DataFrame:
-    return latest_rows(spark, f"`{database}`.`{ORDER_TOTALS_LOG}`", ["order_id"]).select(
+def order_line_totals_current(spark: SparkSession, database: str, snapshot: str | None = None) -> DataFrame:
+    """The current running totals; ``snapshot`` as in ``latest_rows``."""
+    return latest_rows(spark, f"`{database}`.`{ORDER_TOTALS_LOG}`", ["order_id"], snapshot).select(
         "order_id", money("order_total").alias("order_total"), F.col("line_count").cast("bigint").alias("line_count")
     )
 
@@ -217,8 +251,9 @@ def delivery_days_stream(
     return _start(sums, _log_writer(spark, log), checkpoint, f"delivery_days_{database}", "update", available_now)
 
 
-def delivery_days_current(spark: SparkSession, database: str) -> DataFrame:
-    current = latest_rows(spark, f"`{database}`.`{DELIVERY_DAYS_LOG}`", ["state_province_name"])
+def delivery_days_current(spark: SparkSession, database: str, snapshot: str | None = None) -> DataFrame:
+    """The current per-state delivery days; ``snapshot`` as in ``latest_rows``."""
+    current = latest_rows(spark, f"`{database}`.`{DELIVERY_DAYS_LOG}`", ["state_province_name"], snapshot)
     return current.select("state_province_name", int_mean_of(F.col("total"), F.col("n")).alias("average_process_dates"))
 
 

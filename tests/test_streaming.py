@@ -83,11 +83,20 @@ def test_order_line_totals_stream_counts_repeats_once(spark, odd):
     db, checkpoint = new_ods(spark, "totals_test"), new_workspace(spark, "totals-test-ck")
     _write_parts(table, feed, "order_lines", range(0, 3), 5)
     _run(jobs.order_line_totals_stream(spark, db, checkpoint, jobs.table_stream(spark, feed, max_files_per_trigger=1)))
-    _write_parts(table, feed, "order_lines", range(3, 5), 5)
+    log = f"`{db}`.`{jobs.ORDER_TOTALS_LOG}`"
+    snap1 = jobs.compact_update_log(spark, log, ["order_id"], f"`{db}`.`totals_snapshot_1`")
+    _write_parts(table, feed, "order_lines", range(3, 4), 5)
+    _run(jobs.order_line_totals_stream(spark, db, checkpoint, jobs.table_stream(spark, feed, max_files_per_trigger=1)))
+    snap2 = jobs.compact_update_log(spark, log, ["order_id"], f"`{db}`.`totals_snapshot_2`", previous=snap1)
+    _write_parts(table, feed, "order_lines", range(4, 5), 5)
     _write_parts(table, feed, "order_lines-again", range(1, 3), 5)
     _run(jobs.order_line_totals_stream(spark, db, checkpoint, jobs.table_stream(spark, feed, max_files_per_trigger=2)))
     current = jobs.order_line_totals_current(spark, db)
     assert_same(current, odd, jobs.STREAM_ORDER_LINE_TOTALS_SQL)
+    for snap in (snap1, snap2):
+        from_snapshot = jobs.order_line_totals_current(spark, db, snapshot=snap)
+        assert_same(from_snapshot, odd, jobs.STREAM_ORDER_LINE_TOTALS_SQL)
+        assert "GreaterThan(batch_id" in from_snapshot._jdf.queryExecution().executedPlan().toString()
     log_rows = spark.table(f"`{db}`.`{jobs.ORDER_TOTALS_LOG}`").count()
     _run(jobs.order_line_totals_stream(spark, db, checkpoint, jobs.table_stream(spark, feed)))
     spark.catalog.refreshTable(f"`{db}`.`{jobs.ORDER_TOTALS_LOG}`")
