@@ -63,3 +63,36 @@ def test_top_per_group_on_counts_of_hot_city(spark):
     pdf = counts.toPandas()
     top = pdf[pdf["n"] == pdf.groupby("city")["n"].transform("max")]
     assert sorted((r.city, r.item, r.n) for r in best) == sorted(map(tuple, top[["city", "item", "n"]].itertuples(index=False)))
+
+
+def test_delivery_days_pre_aggregates_per_customer_before_dimensions(spark):
+    from stockyard.plans.reports import delivery_days
+    from stockyard.sources import Tables
+
+    # Customer 1 places a third of the orders; every order has one invoice.
+    orders = spark.range(9000).select(
+        F.col("id").alias("order_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 40 + 2).cast("bigint").alias("customer_id"),
+        F.date_add(F.lit("2015-01-01").cast("date"), (F.col("id") % 300).cast("int")).alias("order_date"),
+    )
+    invoices = orders.select(
+        "order_id",
+        F.when(F.col("order_id") % 13 == 0, F.lit(None)).otherwise(
+            F.timestamp_add("DAY", (F.col("order_id") % 5 - 1), F.col("order_date").cast("timestamp_ntz"))
+        ).alias("confirmed_delivery_time"),
+    )
+    customers = spark.range(1, 42).select(F.col("id").alias("customer_id"), (F.col("id") % 4).alias("delivery_city_id"))
+    cities = spark.range(4).select(F.col("id").alias("city_id"), F.concat(F.lit("State "), F.col("id")).alias("state_province_name"))
+    t = Tables(spark, frames={"sales_orders": orders, "invoices": invoices, "customers": customers, "cities": cities})
+    got = {r.state_province_name: r.average_process_dates for r in delivery_days(spark, t).collect()}
+
+    pdf = invoices.join(orders, "order_id").join(customers, "customer_id").toPandas()
+    pdf = pdf[pdf["confirmed_delivery_time"].notna()]
+    pdf["days"] = (pdf["confirmed_delivery_time"].dt.normalize() - pdf["order_date"].astype("datetime64[ns]")).dt.days
+    expected = {}
+    for city, group in pdf.groupby("delivery_city_id"):
+        total, n = int(group["days"].sum()), len(group)
+        expected[f"State {city}"] = int(abs(total) // n) * (1 if total >= 0 else -1)
+    assert got == expected
+    plan = delivery_days(spark, t)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("partial_sum") >= 1
