@@ -2,6 +2,7 @@
 
 from stockyard.streaming.jobs import (
     compact_update_log,
+    delivery_days_latest_stream,
     delivery_days_stream,
     latest_rows,
     ods_orders_stream,
@@ -12,6 +13,7 @@ from stockyard.streaming.jobs import (
 
 __all__ = [
     "compact_update_log",
+    "delivery_days_latest_stream",
     "delivery_days_stream",
     "latest_rows",
     "ods_orders_stream",

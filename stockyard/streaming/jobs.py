@@ -257,6 +257,122 @@ def delivery_days_current(spark: SparkSession, database: str, snapshot: str | No
     return current.select("state_province_name", int_mean_of(F.col("total"), F.col("n")).alias("average_process_dates"))
 
 
+# ---------------------------------------------------------------------------
+# Delivery days where an invoice can arrive again in a later version
+# ---------------------------------------------------------------------------
+
+INVOICE_VERSIONS = "delivery_invoice_versions"
+DELIVERY_DELTAS = "delivery_days_deltas"
+
+
+def _append(session: SparkSession, df: DataFrame, table: str, bucket_keys: list[str] | None = None) -> None:
+    if not session.catalog.tableExists(table):
+        writer = df.limit(0).write.format("parquet")
+        if bucket_keys:
+            writer = writer.bucketBy(int(session.conf.get("spark.sql.shuffle.partitions")), *bucket_keys)
+        writer.saveAsTable(table)
+    df.write.insertInto(table)
+
+
+def _latest_delivery_writer(t, database: str):
+    versions_table = f"`{database}`.`{INVOICE_VERSIONS}`"
+    deltas_table = f"`{database}`.`{DELIVERY_DELTAS}`"
+    orders = t.sales_orders.select("order_id", "customer_id", "order_date")
+    cust = t.customers.select("customer_id", "delivery_city_id")
+    cities = t.cities.select(F.col("city_id").alias("delivery_city_id"), "state_province_name")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        newest = F.max_by(F.struct("order_id", "confirmed_delivery_time", "last_edited_when"), "last_edited_when").alias("v")
+        invoices = batch.groupBy("invoice_id").agg(newest).select("invoice_id", "v.*")
+        rows = (
+            invoices.join(orders, "order_id", "inner")
+            .join(cust, "customer_id", "inner")
+            .join(cities, "delivery_city_id", "inner")
+            .select(
+                "invoice_id", "state_province_name",
+                days_between("order_date", "confirmed_delivery_time").alias("days"), "last_edited_when",
+            )
+            .persist()
+        )
+        try:
+            lo, hi = rows.agg(F.min("invoice_id"), F.max("invoice_id")).first()
+            if lo is None:
+                return
+            bid = F.lit(batch_id).cast("bigint")
+            if session.catalog.tableExists(versions_table):
+                # Versions written by earlier batches only, so a replayed batch sees the
+                # same history as its first attempt.
+                prior = (
+                    session.table(versions_table)
+                    .where((F.col("batch_id") < bid) & F.col("invoice_id").between(F.lit(lo), F.lit(hi)))
+                    .join(rows.select("invoice_id"), "invoice_id", "left_semi")
+                    .groupBy("invoice_id")
+                    .agg(F.max_by(F.struct("state_province_name", "days", "last_edited_when"), F.struct("last_edited_when", "batch_id")).alias("p"))
+                    .select("invoice_id", F.col("p.state_province_name").alias("p_state"), F.col("p.days").alias("p_days"), F.col("p.last_edited_when").alias("p_edited"))
+                )
+                joined = rows.join(prior, "invoice_id", "left")
+            else:
+                joined = rows.select(
+                    "*", F.lit(None).cast("string").alias("p_state"), F.lit(None).cast("int").alias("p_days"),
+                    F.lit(None).cast("timestamp_ntz").alias("p_edited"),
+                )
+            newer = joined.where(F.col("p_edited").isNull() | (F.col("last_edited_when") > F.col("p_edited")))
+            added = newer.select(
+                "state_province_name", F.col("days").cast("bigint").alias("d_total"),
+                F.col("days").isNotNull().cast("bigint").alias("d_n"), F.lit(1).cast("bigint").alias("d_rows"),
+            )
+            removed = newer.where(F.col("p_edited").isNotNull()).select(
+                F.col("p_state").alias("state_province_name"), (-F.col("p_days")).cast("bigint").alias("d_total"),
+                (-F.col("p_days").isNotNull().cast("bigint")).alias("d_n"), F.lit(-1).cast("bigint").alias("d_rows"),
+            )
+            deltas = added.unionByName(removed).groupBy("state_province_name").agg(
+                F.sum("d_total").alias("d_total"), F.sum("d_n").alias("d_n"), F.sum("d_rows").alias("d_rows")
+            ).withColumn("batch_id", bid)
+            _append(session, deltas, deltas_table)
+            _append(session, newer.select("invoice_id", "state_province_name", "days", "last_edited_when").withColumn("batch_id", bid), versions_table, ["invoice_id"])
+        finally:
+            rows.unpersist()
+
+    return write
+
+
+def delivery_days_latest_stream(
+    spark: SparkSession,
+    source,
+    database: str,
+    checkpoint: str,
+    feed: DataFrame | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Per-state delivery days where an invoice may arrive again in a later version.
+
+    Only the latest version of an invoice (by ``last_edited_when``) counts: each
+    micro-batch compares its invoices with the versions seen before, appends the changed
+    versions, and appends per-state deltas (the new contribution minus the replaced
+    one). An older version arriving late is ignored. The versions table is bucketed on
+    the invoice id and the lookup is limited to the batch's id range, so a batch never
+    reads the whole history. Rows written by a replayed batch repeat under the same
+    batch id and are counted once by ``delivery_days_latest_current``.
+    """
+    t = as_tables(spark, source)
+    feed = table_stream(spark, t.folder, "invoices") if feed is None else feed
+    return _start(feed, _latest_delivery_writer(t, database), checkpoint, f"delivery_days_latest_{database}", available_now=available_now)
+
+
+def delivery_days_latest_current(spark: SparkSession, database: str) -> DataFrame:
+    """Current per-state delivery days from the delta table, each batch's deltas once."""
+    table = f"`{database}`.`{DELIVERY_DELTAS}`"
+    spark.catalog.refreshTable(table)
+    once = spark.table(table).dropDuplicates(["state_province_name", "batch_id"])
+    sums = once.groupBy("state_province_name").agg(
+        F.sum("d_total").alias("total"), F.sum("d_n").alias("n"), F.sum("d_rows").alias("rows")
+    )
+    return sums.where(F.col("rows") > 0).select(
+        "state_province_name", int_mean_of(F.col("total"), F.col("n")).alias("average_process_dates")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Purchase-order files as they arrive
 # ---------------------------------------------------------------------------
@@ -336,6 +452,13 @@ def _streamed_purchase_docs(spark: SparkSession, source, name: str) -> DataFrame
     return spark.table(table)
 
 
+def stream_delivery_days_latest_run(spark: SparkSession, source) -> DataFrame:
+    """Stream every invoice of ``source`` (latest versions counting); return per-state days."""
+    database, checkpoint = _fresh(spark, "stream_delivery_latest")
+    _run_to_end(delivery_days_latest_stream(spark, source, database, checkpoint))
+    return delivery_days_latest_current(spark, database)
+
+
 def stream_purchase_docs_run(spark: SparkSession, source) -> DataFrame:
     """Stream every purchase-order file of ``source``; return the accepted records."""
     return _streamed_purchase_docs(spark, source, "records").select(*purchase_docs.ACCEPTED_COLUMNS)

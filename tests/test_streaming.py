@@ -43,6 +43,13 @@ def _feed(folder: str, name: str, late_first: str | None = None):
     return table
 
 
+def _write_frame(df, schema, path: str) -> None:
+    """Write a Spark DataFrame as one Parquet file of the feed's schema."""
+    staging = tempfile.mkdtemp(prefix="feed-staging-") + "/rows"
+    df.write.parquet(staging)
+    pq.write_table(pq.read_table(staging).select(schema.names).cast(schema), path)
+
+
 def _run(query) -> None:
     query.awaitTermination()
     assert query.exception() is None
@@ -156,3 +163,39 @@ def test_edited_order_arriving_again_is_not_inserted_twice(spark, odd):
     assert got.count() == got.select("order_id").distinct().count() == 50
     before = {r.order_id: r.order_date for r in first.collect()}
     assert {r.order_id: r.order_date for r in got.collect()} == before
+
+
+def test_delivery_days_latest_counts_the_latest_version_once(spark, odd):
+    from stockyard.plans.reports import delivery_days
+
+    feed = tempfile.mkdtemp(prefix="feed-invoice-versions-")
+    table = _feed(odd, "invoices")
+    db, checkpoint = new_ods(spark, "latest_test"), new_workspace(spark, "latest-test-ck")
+    t = Tables(spark, odd)
+    _write_parts(table, feed, "invoices", range(0, 2), 3)
+    _run(jobs.delivery_days_latest_stream(spark, t, db, checkpoint, feed=jobs.table_stream(spark, feed)))
+
+    invoices = spark.read.parquet(os.path.join(odd, "invoices.parquet"))
+    first_part = spark.read.parquet(os.path.join(feed, "invoices-000.parquet"))
+    # Later versions of the first part's invoices: delivered three days later, or not at all.
+    edited = first_part.withColumn("last_edited_when", F.col("last_edited_when") + F.expr("INTERVAL 30 DAYS")).withColumn(
+        "confirmed_delivery_time",
+        F.when(F.col("invoice_id") % 2 == 0, F.col("confirmed_delivery_time") + F.expr("INTERVAL 3 DAYS")),
+    )
+    # Stale versions of the same invoices, edited before the first ones: they must be ignored.
+    stale = first_part.withColumn("last_edited_when", F.col("last_edited_when") - F.expr("INTERVAL 30 DAYS")).withColumn(
+        "confirmed_delivery_time", F.col("confirmed_delivery_time") + F.expr("INTERVAL 100 DAYS")
+    )
+    _write_frame(edited, table.schema, os.path.join(feed, "invoices-edited.parquet"))
+    _write_parts(table, feed, "invoices", range(2, 3), 3)
+    _run(jobs.delivery_days_latest_stream(spark, t, db, checkpoint, feed=jobs.table_stream(spark, feed)))
+    _write_frame(stale, table.schema, os.path.join(feed, "invoices-stale.parquet"))
+    _write_parts(table, feed, "invoices-again", range(0, 3), 3)
+    _run(jobs.delivery_days_latest_stream(spark, t, db, checkpoint, feed=jobs.table_stream(spark, feed)))
+
+    final = invoices.join(edited.select("invoice_id"), "invoice_id", "left_anti").unionByName(edited)
+    expected = delivery_days(spark, t.with_frames(invoices=final))
+    got = jobs.delivery_days_latest_current(spark, db)
+    assert norm_rows(map(tuple, got.collect())) == norm_rows(map(tuple, expected.collect()))
+    # The edits change the result, so the comparison above is not trivially true.
+    assert norm_rows(map(tuple, got.collect())) != norm_rows(map(tuple, delivery_days(spark, t).collect()))
