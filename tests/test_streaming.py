@@ -199,3 +199,16 @@ def test_delivery_days_latest_counts_the_latest_version_once(spark, odd):
     assert norm_rows(map(tuple, got.collect())) == norm_rows(map(tuple, expected.collect()))
     # The edits change the result, so the comparison above is not trivially true.
     assert norm_rows(map(tuple, got.collect())) != norm_rows(map(tuple, delivery_days(spark, t).collect()))
+
+
+def test_replayed_latest_delivery_batch_counts_once(spark, odd):
+    db = new_ods(spark, "latest_replay")
+    t = Tables(spark, odd)
+    write = jobs._latest_delivery_writer(t, db)
+    invoices = spark.read.parquet(os.path.join(odd, "invoices.parquet"))
+    write(invoices, 0)
+    once = norm_rows(map(tuple, jobs.delivery_days_latest_current(spark, db).collect()))
+    write(invoices, 0)
+    write(invoices, 1)
+    assert norm_rows(map(tuple, jobs.delivery_days_latest_current(spark, db).collect())) == once
+    assert_same(jobs.delivery_days_latest_current(spark, db), odd, jobs.STREAM_DELIVERY_DAYS_SQL)
