@@ -117,10 +117,14 @@ def test_delivery_days_stream_includes_late_invoices(spark, odd):
     t = Tables(spark, odd)
     _write_parts(table, feed, "invoices", range(0, 2), 3)
     _run(jobs.delivery_days_stream(spark, t, db, checkpoint, feed=jobs.table_stream(spark, feed)))
+    snapshot = jobs.compact_update_log(
+        spark, f"`{db}`.`{jobs.DELIVERY_DAYS_LOG}`", ["state_province_name"], f"`{db}`.`days_snapshot`"
+    )
     _write_parts(table, feed, "invoices", range(2, 3), 3)
     _write_parts(table, feed, "invoices-again", range(0, 3), 3)
     _run(jobs.delivery_days_stream(spark, t, db, checkpoint, feed=jobs.table_stream(spark, feed)))
     assert_same(jobs.delivery_days_current(spark, db), odd, jobs.STREAM_DELIVERY_DAYS_SQL)
+    assert_same(jobs.delivery_days_current(spark, db, snapshot=snapshot), odd, jobs.STREAM_DELIVERY_DAYS_SQL)
 
 
 def test_purchase_docs_stream_ingests_each_file_once(spark, odd):
