@@ -17,8 +17,8 @@ from stockyard.llm.text import table
 
 _BUCKETS = 1 << 16
 _HASH_BITS = 56
-#: Up to so many lines to compare are sent to all tasks; more are joined by a shuffle.
-_SENT_LINES = 500_000
+#: A side of a join with up to so many rows of three numbers is sent to all tasks; a longer one is shuffled.
+_SENT_ROWS = 500_000
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -27,11 +27,10 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _shingled(lines: DataFrame, width: int) -> DataFrame:
     """``doc_id``, ``line_no`` and ``shingles``: the distinct hashes of ``width`` neighbouring words, null for shorter lines."""
-    words = F.regexp_extract_all("line", F.lit(r"[^ \t\r\x0B\f]+"), F.lit(0)).alias("words")
+    words = F.array_remove(F.split(F.translate("line", "\t\r\x0b\f", "    "), " "), "")
+    words = lines.select("doc_id", "line_no", F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
     hashed = F.transform(F.sequence(F.lit(0), F.size("words") - width), lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(width)]))
-    return lines.select("doc_id", "line_no", words).select(
-        "doc_id", "line_no", F.when(F.size("words") >= width, F.array_distinct(hashed)).alias("shingles")
-    )
+    return words.select("doc_id", "line_no", F.when(F.size("words") >= width, F.array_distinct(hashed)).alias("shingles"))
 
 
 def _rarity(shingled: DataFrame) -> Column:
@@ -66,8 +65,8 @@ def _candidates(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame
 def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The ``line_set`` of each pair whose lines are similar, by their full sets."""
     pairs = pairs.checkpoint()
-    wanted = pairs.select(F.col("doc_a").alias("doc_id"), F.col("line_a").alias("line_no")).union(pairs.select("doc_b", "line_b")).distinct()
-    few = wanted.limit(_SENT_LINES + 1).count() <= _SENT_LINES
+    wanted = pairs.select(F.col("doc_a").alias("doc_id"), F.col("line_a").alias("line_no")).union(pairs.select("doc_b", "line_b")).distinct().checkpoint()
+    few = wanted.count() <= _SENT_ROWS
     sets = _shingled(_lines(docs).join(F.broadcast(wanted) if few else wanted, ["doc_id", "line_no"]), width).checkpoint()
     both = pairs.join(sets.toDF("doc_a", "line_a", "a"), ["doc_a", "line_a"]).join(sets.toDF("doc_b", "line_b", "b"), ["doc_b", "line_b"])
     common = F.size(F.array_intersect("a", "b"))
@@ -87,7 +86,9 @@ def repeated_lines(docs: DataFrame, *, width: int = 5, percent: int = 80) -> Dat
     sets = lines.groupBy("line_set").agg(first, F.count("*").alias("copies")).select("line_set", "copies", "first.*").checkpoint()
     postings = sets.select("line_set", "doc_id", "line_no", "size", F.posexplode("prefix")).withColumnsRenamed({"pos": "at", "col": "shingle"})
     shared = postings.groupBy("shingle").agg(F.count("*").alias("members"), F.min("doc_id").alias("leader")).where("members > 1")
-    members = postings.join(shared, "shingle").checkpoint()
+    shared = shared.checkpoint()
+    few = shared.count() <= _SENT_ROWS
+    members = postings.join(F.broadcast(shared) if few else shared, "shingle").checkpoint()
     leaders = members.where("doc_id = leader")
     settled = _verified(_candidates(members, leaders, percent), docs, width, percent).checkpoint()
     still_open = members.where("members > 2").join(settled, "line_set", "left_anti")
