@@ -10,15 +10,14 @@ from stockyard.functions.columns import (
     int_mean_of,
     is_current,
     line_value,
+    moment,
     money,
-    on_day_ts,
     trimmed_length,
 )
 from stockyard.functions.json import (
     json_doc,
     json_fragment,
     json_kind,
-    json_scalar_text,
     json_string,
 )
 
@@ -28,16 +27,15 @@ __all__ = [
     "in_year",
     "in_year_ts",
     "int_mean_of",
-    "on_day_ts",
     "in_years",
     "int_mean",
     "is_current",
     "json_doc",
     "json_fragment",
     "json_kind",
-    "json_scalar_text",
     "json_string",
     "line_value",
+    "moment",
     "money",
     "trimmed_length",
 ]

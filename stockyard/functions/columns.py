@@ -28,9 +28,14 @@ def _col(c: "str | Column") -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def moment(value: dt.datetime) -> Column:
+    """A timestamp without time zone, the same whatever zone Python and the session use."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def is_current(valid_to: "str | Column" = "valid_to") -> Column:
     """True for the open-ended (current) version of a row."""
-    return _col(valid_to) == F.lit(CURRENT_VALID_TO).cast("timestamp_ntz")
+    return _col(valid_to) == moment(CURRENT_VALID_TO)
 
 
 def in_year(date_col: "str | Column", year: int) -> Column:
@@ -47,16 +52,8 @@ def in_years(date_col: "str | Column", first: int, last: int) -> Column:
 def in_year_ts(ts_col: "str | Column", year: int) -> Column:
     """A timestamp falls in calendar ``year``, as a pushable range."""
     c = _col(ts_col)
-    lo = F.lit(dt.datetime(year, 1, 1)).cast("timestamp_ntz")
-    hi = F.lit(dt.datetime(year + 1, 1, 1)).cast("timestamp_ntz")
-    return (c >= lo) & (c < hi)
-
-
-def on_day_ts(ts_col: "str | Column", day: dt.date) -> Column:
-    """A timestamp falls on calendar ``day``, as a pushable range."""
-    c = _col(ts_col)
-    lo = F.lit(dt.datetime(day.year, day.month, day.day)).cast("timestamp_ntz")
-    hi = F.lit(dt.datetime(day.year, day.month, day.day) + dt.timedelta(days=1)).cast("timestamp_ntz")
+    lo = moment(dt.datetime(year, 1, 1))
+    hi = moment(dt.datetime(year + 1, 1, 1))
     return (c >= lo) & (c < hi)
 
 

@@ -43,14 +43,6 @@ def json_string(doc: "str | Column", path: str) -> Column:
     return F.when(json_kind(v) == "STRING", F.try_variant_get(d, path, "string"))
 
 
-def json_scalar_text(doc: "str | Column", path: str) -> Column:
-    """The value at ``path`` as text when it is a string, number or boolean, else null."""
-    d = _col(doc)
-    v = _at(d, path)
-    kind = json_kind(v)
-    return F.when(~kind.isin("OBJECT", "ARRAY", "VOID"), F.try_variant_get(d, path, "string"))
-
-
 def json_fragment(doc: "str | Column", path: str) -> Column:
     """The value at ``path`` as JSON text if it is an object or array, else null."""
     d = _col(doc)

@@ -1,7 +1,7 @@
 """Reusable DataFrame transforms used by the jobs."""
 
 from stockyard.operators.asof import asof_join
-from stockyard.operators.keys import assert_unique, hash_key
+from stockyard.operators.keys import assert_unique, hash_key, new_id
 from stockyard.operators.pivot import dense_pivot, sparse_pivot
 from stockyard.operators.ranking import top_per_group
 from stockyard.operators.validate import ConstraintViolation, Rule, check_rules, count_violations
@@ -15,6 +15,7 @@ __all__ = [
     "count_violations",
     "dense_pivot",
     "hash_key",
+    "new_id",
     "sparse_pivot",
     "top_per_group",
 ]

@@ -17,6 +17,14 @@ def hash_key(*cols: "str | Column") -> Column:
     return F.xxhash64(*[F.col(c) if isinstance(c, str) else c for c in cols])
 
 
+def new_id(*cols: "str | Column") -> Column:
+    """A hashed id below zero, so that it never meets an id the source gives out.
+
+    Source ids are positive and keep growing; negative ids leave the hash 63 bits.
+    """
+    return -F.shiftrightunsigned(hash_key(*cols), 1) - F.lit(1)
+
+
 class DuplicateKey(ValueError):
     pass
 

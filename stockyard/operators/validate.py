@@ -37,7 +37,7 @@ def count_violations(df: DataFrame, rules: Sequence[Rule], key: Sequence[str] |
 
     With ``key``, a ``duplicate_key`` rule counts the rows whose key occurs more than once.
     """
-    sums = [F.sum(F.when(r.violated, 1).otherwise(0)).cast("bigint").alias(r.name) for r in rules]
+    sums = [F.coalesce(F.sum(F.when(r.violated, 1).otherwise(0)), F.lit(0)).cast("bigint").alias(r.name) for r in rules]
     per_rule = df.agg(*sums) if sums else None
     spark = df.sparkSession
     parts = []

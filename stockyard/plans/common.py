@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions import in_years, is_current, json_doc, json_string, line_value, money
+from stockyard.functions import is_current, json_doc, json_string, line_value, money
 from stockyard.sources import Tables
 
 
@@ -40,27 +40,6 @@ def item_groups(t: Tables) -> DataFrame:
     return t.stock_item_groups.select("stock_item_id", "stock_group_id").distinct()
 
 
-def orders_in_years(t: Tables, first: int, last: int, cols=("order_id",)) -> DataFrame:
-    return t.sales_orders.where(in_years("order_date", first, last)).select(*cols)
-
-
-def lines_of_orders(t: Tables, orders: DataFrame, cols: tuple[str, ...]) -> DataFrame:
-    """De-duplicated order lines of the given orders, joined to the order columns.
-
-    The join on order_id and the de-duplication share one hash partitioning.
-    """
-    lines = t.order_lines.select("order_id", "order_line_id", *[c for c in cols if c not in ("order_id", "order_line_id")])
-    return distinct_lines(lines.join(orders, "order_id", "inner"))
-
-
-def po_lines_of_orders(t: Tables, orders: DataFrame, cols: tuple[str, ...]) -> DataFrame:
-    lines = t.purchase_order_lines.select(
-        "purchase_order_id", "purchase_order_line_id",
-        *[c for c in cols if c not in ("purchase_order_id", "purchase_order_line_id")],
-    )
-    return distinct_po_lines(lines.join(orders, "purchase_order_id", "inner"))
-
-
 def order_line_totals(lines: DataFrame) -> DataFrame:
     """Per order_id of the lines: order_total (decimal(18,2)) and line_count.
 

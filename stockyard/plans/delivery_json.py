@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockyard.functions import moment
 from stockyard.plans.common import as_date, distinct_lines
 from stockyard.sources import Tables, as_tables
 
@@ -74,8 +75,8 @@ def load_delivery_day(spark: SparkSession, source, database: str, day) -> None:
     """Insert the documents of invoices delivered on ``day``, skipping ids already present."""
     t = as_tables(spark, source)
     d = as_date(day)
-    start = F.lit(dt.datetime(d.year, d.month, d.day)).cast("timestamp_ntz")
-    end = F.lit(dt.datetime(d.year, d.month, d.day) + dt.timedelta(days=1)).cast("timestamp_ntz")
+    start = moment(dt.datetime(d.year, d.month, d.day))
+    end = moment(dt.datetime(d.year, d.month, d.day) + dt.timedelta(days=1))
     inv = t.invoices.where((F.col("confirmed_delivery_time") >= start) & (F.col("confirmed_delivery_time") < end))
     _insert_new(spark, delivery_documents(t, inv), ensure_table(spark, database))
 

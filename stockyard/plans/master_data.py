@@ -28,12 +28,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions import is_current, money
-from stockyard.operators import assert_unique
+from stockyard.operators import assert_unique, new_id
 
 # Phone types in the order in which one is chosen as a person's main number.
 PHONE_PREFERENCE = ["Work", "Cell", "Home"]
 FAX_TYPE = "Fax"
-HASH_SPAN = 1 << 40
 
 
 @dataclass
@@ -69,15 +68,6 @@ def natural_key(c: "str | Column") -> Column:
     return F.nullif(F.lower(F.trim(col)), F.lit(""))
 
 
-def _new_id(base: Column, *key: Column) -> Column:
-    return base + F.lit(1) + F.pmod(F.xxhash64(*key), F.lit(HASH_SPAN))
-
-
-def _max_id(df: DataFrame, col: str) -> Column:
-    found = df.agg(F.max(col)).first()[0]
-    return F.lit(int(found or 0)).cast("bigint")
-
-
 def conform_people(a: AcquiredData) -> DataFrame:
     """One row per acquired person in our column names, e-mail, phones and logon attached.
 
@@ -126,9 +116,8 @@ def merge_people(ours: DataFrame, a: AcquiredData, valid_from: Column) -> tuple[
     )
     people = conform_people(a).withColumn("email_key", natural_key("email_address"))
     matched = people.join(ours_by_email, "email_key", "left").withColumn("matched", F.col("person_id").isNotNull())
-    base = _max_id(ours, "person_id")
     resolved = matched.withColumn(
-        "person_id", F.coalesce("person_id", _new_id(base, F.lit("person"), F.col("source_id")))
+        "person_id", F.coalesce("person_id", new_id(F.lit("person"), F.col("source_id")))
     )
     added = resolved.where(~F.col("matched"))
     assert_unique(added, "person_id", ["source_id"])
@@ -154,7 +143,7 @@ def merge_people(ours: DataFrame, a: AcquiredData, valid_from: Column) -> tuple[
     return new_people, key_map
 
 
-def _dimension(names: DataFrame, ours: DataFrame | None, id_col: str, name_col: str, entity: str, base: Column) -> DataFrame:
+def _dimension(names: DataFrame, ours: DataFrame | None, id_col: str, name_col: str, entity: str) -> DataFrame:
     """Distinct acquired names with our id when the name matches, else a new id."""
     acquired = names.where(natural_key("name").isNotNull()).groupBy(natural_key("name").alias("name_key")).agg(
         F.min(F.trim("name")).alias("name")
@@ -168,7 +157,7 @@ def _dimension(names: DataFrame, ours: DataFrame | None, id_col: str, name_col:
         "name_key",
         "name",
         F.col("id").isNotNull().alias("matched"),
-        F.coalesce(F.col("id").cast("bigint"), _new_id(base, F.lit(entity), F.col("name_key"))).alias("id"),
+        F.coalesce(F.col("id").cast("bigint"), new_id(F.lit(entity), F.col("name_key"))).alias("id"),
     )
 
 
@@ -176,20 +165,19 @@ def merge_products(stock_items: DataFrame, stock_groups: DataFrame, a: AcquiredD
     """Stock items, stock groups, item-group links and colours to add, and their key map."""
     current = stock_items.where(is_current("valid_to"))
     products = a.products.dropDuplicates(["product_id"]).withColumn("name_key", natural_key("name"))
-    categories = _dimension(products.select(F.col("category").alias("name")), stock_groups, "stock_group_id", "stock_group_name", "category", _max_id(stock_groups, "stock_group_id"))
-    colors = _dimension(products.select(F.col("color").alias("name")), None, "color_id", "color_name", "color", _max_id(stock_items, "color_id"))
+    categories = _dimension(products.select(F.col("category").alias("name")), stock_groups, "stock_group_id", "stock_group_name", "category")
+    colors = _dimension(products.select(F.col("color").alias("name")), None, "color_id", "color_name", "color")
     assert_unique(categories, "id", ["name_key"])
     assert_unique(colors, "id", ["name_key"])
 
     ours_by_name = current.groupBy(natural_key("stock_item_name").alias("name_key")).agg(F.min("stock_item_id").alias("stock_item_id"))
-    base = _max_id(stock_items, "stock_item_id")
     resolved = (
         products.join(ours_by_name, "name_key", "left")
         .withColumn("matched", F.col("stock_item_id").isNotNull())
         .withColumn(
             "stock_item_id",
             F.when(F.col("matched"), F.col("stock_item_id")).when(
-                F.col("name_key").isNotNull(), _new_id(base, F.lit("product"), F.col("name_key"))
+                F.col("name_key").isNotNull(), new_id(F.lit("product"), F.col("name_key"))
             ),
         )
         .join(colors.select(natural_key("name").alias("color_key"), F.col("id").alias("color_id")), natural_key("color") == F.col("color_key"), "left")

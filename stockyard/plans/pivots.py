@@ -36,7 +36,8 @@ def units_by_item_year(t: Tables, first: int | None = None, last: int | None = N
     orders = orders.select("order_id", F.year("order_date").cast("int").alias("order_year"))
     lines = t.order_lines.select("order_id", "order_line_id", "stock_item_id", "quantity")
     return (
-        distinct_lines(lines.join(orders, "order_id", "inner"))
+        distinct_lines(lines)
+        .join(orders, "order_id", "inner")
         .groupBy("stock_item_id", "order_year")
         .agg(F.sum("quantity").alias("quantity"))
     )

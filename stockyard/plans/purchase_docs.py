@@ -13,11 +13,14 @@ The same ``shred`` function serves the batch job and the streaming job
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.functions import json_doc, json_kind
-from stockyard.operators import hash_key
+from stockyard.operators import assert_unique, hash_key, new_id
 from stockyard.plans.common import current_items
 from stockyard.sources import Tables, as_tables
 
@@ -211,7 +214,8 @@ def _append_new(spark: SparkSession, df: DataFrame, table: str, keys: list[str],
     """Append rows whose ``keys`` are not yet in ``table`` (created on first use).
 
     With ``bucketed`` the table is created bucketed on ``keys`` (as many buckets as the
-    session's shuffle partitions), so later key lookups shuffle only the new rows.
+    session's shuffle partitions), so later key lookups shuffle only the new rows; its
+    keys are never null. In other tables a null key equals another.
     """
     if not spark.catalog.tableExists(table):
         writer = df.limit(0).write.format("parquet")
@@ -219,7 +223,8 @@ def _append_new(spark: SparkSession, df: DataFrame, table: str, keys: list[str],
             writer = writer.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys).sortBy(*keys)
         writer.saveAsTable(table)
     existing = spark.table(table).select(*keys)
-    df.join(existing, keys, "left_anti").select(*df.columns).write.insertInto(table)
+    known = keys if bucketed else reduce(and_, [df[k].eqNullSafe(existing[k]) for k in keys])
+    df.join(existing, known, "left_anti").select(*df.columns).write.insertInto(table)
 
 
 def ingest(spark: SparkSession, source, database: str, docs: DataFrame | None = None) -> None:
@@ -228,8 +233,8 @@ def ingest(spark: SparkSession, source, database: str, docs: DataFrame | None =
     Files whose ``doc_id`` is in the files table are skipped, so a repeated file is
     ingested once. The files table is written last, after every other table; each
     earlier append adds only keys not yet present, so a run stopped part-way is simply
-    run again. New items get a key hashed from their trimmed name, offset past every
-    existing stock item id.
+    run again. New items get a negative id hashed from their trimmed name, which no
+    stock item of the source has.
     """
     t = as_tables(spark, source)
     docs = t.purchase_order_docs if docs is None else docs
@@ -243,12 +248,10 @@ def ingest(spark: SparkSession, source, database: str, docs: DataFrame | None =
     try:
         accepted = match_items(records.where(F.col("reason").isNull()), t)
         rejects = unreadable.unionByName(records.where(F.col("reason").isNotNull()).select("doc_id", "record_index", "reason"))
-        _append_new(spark, rejects, rej_table, ["doc_id"])
+        _append_new(spark, rejects, rej_table, ["doc_id", "record_index"])
 
-        max_id = t.stock_items.agg(F.max("stock_item_id")).first()[0] or 0
-        items = new_items_from(accepted).withColumn(
-            "stock_item_id", F.lit(max_id + 1) + F.abs(hash_key(F.col("stock_item_name"))) % F.lit(1 << 40)
-        )
+        items = new_items_from(accepted).withColumn("stock_item_id", new_id("stock_item_name"))
+        assert_unique(items, "stock_item_id", ["stock_item_name"])
         _append_new(spark, items, f"`{database}`.`{TABLES['items']}`", ["stock_item_name"])
         item_ids = spark.table(f"`{database}`.`{TABLES['items']}`").select(
             F.col("stock_item_name").alias("_new_name"), F.col("stock_item_id").alias("_new_id")

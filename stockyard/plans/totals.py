@@ -59,7 +59,9 @@ def invoice_totals(spark: SparkSession, source) -> DataFrame:
     t = as_tables(spark, source)
     totals = order_line_totals(t.order_lines).select("order_id", "order_total")
     inv = t.invoices
-    return inv.join(totals, "order_id", "left").select(*inv.columns, "order_total")
+    # Invoices without an order have nothing to look up and would all meet in one task.
+    with_order = inv.where("order_id IS NOT NULL").join(totals, "order_id", "left").select(*inv.columns, "order_total")
+    return with_order.unionByName(inv.where("order_id IS NULL").withColumn("order_total", F.lit(None).cast("decimal(18,2)")))
 
 
 INVOICE_TOTALS_SQL = """

@@ -22,10 +22,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.functions import is_current
+from stockyard.functions import is_current, moment
 from stockyard.operators import assert_unique, hash_key
 from stockyard.plans.common import country_of_manufacture, distinct_po_lines
 from stockyard.sources import Tables, as_tables
@@ -74,7 +74,7 @@ def staged_lines(t: Tables, ingested_at: dt.datetime) -> DataFrame:
     return lines.join(header, "purchase_order_id", "inner").select(
         *lines.columns,
         *ORDER_HEADER,
-        F.lit(ingested_at).cast("timestamp_ntz").alias("ingested_at"),
+        moment(ingested_at).alias("ingested_at"),
         hash_key("purchase_order_line_id").alias("staging_key"),
     )
 
@@ -107,14 +107,28 @@ def stock_item_dimension(t: Tables) -> DataFrame:
     )
 
 
+def _replace_rows(spark: SparkSession, fresh: DataFrame, table: str, key: str, left: dict[str, Column]) -> None:
+    """Write ``fresh`` into ``table`` and keep its other rows, with the columns in ``left`` set anew.
+
+    The new contents are checkpointed in shared storage before the table is replaced.
+    """
+    if spark.catalog.tableExists(table):
+        others = spark.table(table).join(fresh.select(key), key, "left_anti").withColumns(left)
+        fresh = fresh.unionByName(others.select(*fresh.columns)).checkpoint()
+    fresh.write.mode("overwrite").format("parquet").saveAsTable(table)
+
+
 def build_stock_item_dimension(spark: SparkSession, source, database: str) -> None:
-    """Append new item versions; existing versions keep their keys."""
+    """Bring the item dimension up to date: new versions are added, closed ones get their end.
+
+    Keys never change. A version that the source no longer holds stays, as a past one.
+    """
     dim = stock_item_dimension(as_tables(spark, source))
     assert_unique(dim, "stock_item_key", ["stock_item_id", "valid_from"])
-    _append_new(spark, dim, _table(database, DIM_ITEM), ["stock_item_id", "valid_from"])
+    _replace_rows(spark, dim, _table(database, DIM_ITEM), "stock_item_key", {"is_current": F.lit(False)})
 
 
-def country_key(country) -> "F.Column":
+def country_key(country) -> Column:
     return hash_key(F.lit("country"), country)
 
 
@@ -130,11 +144,12 @@ def country_dimension(t: Tables) -> DataFrame:
 def build_country_dimension(spark: SparkSession, source, database: str) -> None:
     """Write the country dimension; keys are hashes of the name, so they never change.
 
-    Item counts are recomputed on every run (the table is small: one row per country).
+    Item counts are recomputed on every run (the table is small: one row per country). A
+    country that no current item has any more stays with a count of 0, as facts may name it.
     """
     dim = country_dimension(as_tables(spark, source))
     assert_unique(dim, "country_key", ["country_of_manufacture"])
-    dim.write.mode("overwrite").format("parquet").saveAsTable(_table(database, DIM_COUNTRY))
+    _replace_rows(spark, dim, _table(database, DIM_COUNTRY), "country_key", {"item_count": F.lit(0).cast("bigint")})
 
 
 def date_dimension(t: Tables) -> DataFrame:

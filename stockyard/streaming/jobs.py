@@ -45,17 +45,22 @@ def table_stream(
 ) -> DataFrame:
     """A streaming DataFrame over the Parquet files of a feed.
 
-    With ``name`` the feed is the file ``<folder>/<name>.parquet`` and any later files
-    of that name pattern in ``folder``; without it every Parquet file in ``folder``.
-    The schema is taken from the files already there (footers only).
+    With ``name`` the feed is the table ``<folder>/<name>.parquet``: that one file, or
+    every file in it where the table is a folder of part files. Without ``name`` it is
+    every Parquet file in ``folder``. The schema is taken from the files already there
+    (footers only).
     """
     reader = spark.readStream
-    if name is not None:
-        schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-        reader = reader.option("pathGlobFilter", f"{name}*.parquet")
+    if name is None:
+        reader = reader.schema(spark.read.parquet(folder).schema)
     else:
-        schema = spark.read.parquet(folder).schema
-    reader = reader.schema(schema)
+        path = f"{folder.rstrip('/')}/{name}.parquet"
+        present = spark.read.parquet(path)
+        reader = reader.schema(present.schema)
+        if present.inputFiles()[0].endswith(f"/{name}.parquet"):
+            reader = reader.option("pathGlobFilter", f"{name}.parquet")
+        else:
+            folder = path
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -286,9 +291,9 @@ def _latest_delivery_writer(t, database: str):
         newest = F.max_by(F.struct("order_id", "confirmed_delivery_time", "last_edited_when"), "last_edited_when").alias("v")
         invoices = batch.groupBy("invoice_id").agg(newest).select("invoice_id", "v.*")
         rows = (
-            invoices.join(orders, "order_id", "inner")
-            .join(cust, "customer_id", "inner")
-            .join(cities, "delivery_city_id", "inner")
+            invoices.join(orders, "order_id", "left")
+            .join(cust, "customer_id", "left")
+            .join(cities, "delivery_city_id", "left")
             .select(
                 "invoice_id", "state_province_name",
                 days_between("order_date", "confirmed_delivery_time").alias("days"), "last_edited_when",
@@ -364,7 +369,7 @@ def delivery_days_latest_current(spark: SparkSession, database: str) -> DataFram
     """Current per-state delivery days from the delta table, each batch's deltas once."""
     table = f"`{database}`.`{DELIVERY_DELTAS}`"
     spark.catalog.refreshTable(table)
-    once = spark.table(table).dropDuplicates(["state_province_name", "batch_id"])
+    once = spark.table(table).where("state_province_name IS NOT NULL").dropDuplicates(["state_province_name", "batch_id"])
     sums = once.groupBy("state_province_name").agg(
         F.sum("d_total").alias("total"), F.sum("d_n").alias("n"), F.sum("d_rows").alias("rows")
     )

@@ -68,7 +68,7 @@ def test_people_match_on_email_regardless_of_case_and_blanks(merged):
     people = _map(merged, "person")
     assert people["10"] == (1, "matched")
     assert people["11"][1] == people["12"][1] == "added"
-    assert people["11"][0] > 3 and people["12"][0] > 3 and people["11"][0] != people["12"][0]
+    assert people["11"][0] < 0 and people["12"][0] < 0 and people["11"][0] != people["12"][0]
 
 
 def test_added_people_carry_email_phones_and_logon(merged):
@@ -96,7 +96,7 @@ def test_products_match_current_items_by_trimmed_name(merged):
 def test_categories_and_colours(merged):
     categories = _map(merged, "category")
     assert categories["novelty items"] == (1, "matched")
-    assert categories["Bikes"][1] == "added" and categories["Bikes"][0] > 2
+    assert categories["Bikes"][1] == "added" and categories["Bikes"][0] < 0
     colours = {r.color_name: r.color_id for r in merged.colors.collect()}
     assert set(colours) == {"Red", "Blue"} and min(colours.values()) > 3
     [group] = merged.new_stock_groups.collect()
