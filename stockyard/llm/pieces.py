@@ -11,7 +11,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -28,6 +28,8 @@ _LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 _CHUNK = re.compile(f" *[{_LATIN}]+| *[^ \\n{_LATIN}]+| +|\\n")
 _LONG = 64
 _NEVER = float("inf")
+#: Tokens of chunks met before, by vocabulary and key; a Python worker keeps them from task to task.
+_KNOWN: dict[tuple, dict[str, list[int]]] = {}
 _MASK = (1 << 64) - 1
 
 
@@ -39,10 +41,7 @@ class Vocabulary:
     ranks: dict[str, float]
     spelled: list[bytes]
     first_byte: int
-    cache: dict = field(default_factory=dict, compare=False)
-
-    def __getstate__(self) -> dict:
-        return {**self.__dict__, "cache": {}}
+    name: int
 
 
 def _crosses(piece: str) -> bool:
@@ -65,7 +64,7 @@ def load(path: str | None = None) -> Vocabulary:
             ids[piece], ranks[piece] = i, -model.get_score(i)
             if _crosses(piece):
                 raise ValueError(f"piece {piece!r} reaches over a word boundary; the words cannot be merged one by one")
-    return Vocabulary(ids, ranks, spelled, model.piece_to_id("<0x00>"))
+    return Vocabulary(ids, ranks, spelled, model.piece_to_id("<0x00>"), xxhash.xxh64_intdigest(model.serialized_model_proto()))
 
 
 @lru_cache(maxsize=64)
@@ -138,7 +137,7 @@ def encode(text: str, words: Vocabulary, key: int = 0, dropout: float = 0.0) ->
     """Token ids of a text; without dropout the plain segmentation."""
     if not text:
         return []
-    known = words.cache.setdefault((key, dropout), {})
+    known = _KNOWN.setdefault((words.name, key, dropout), {})
     drops = _drops(key, dropout) if dropout else None
     tokens: list[int] = []
     for chunk in _CHUNK.findall(" " + text):
@@ -161,15 +160,22 @@ def decode(tokens: list[int], words: Vocabulary) -> str:
 
 
 def tokens_of(text: Column, doc_id: Column, words: Vocabulary, *, dropout: float = 0.1, seed: int = 0, variants: int = 4) -> Column:
-    """Token ids of a text; null for a null text and an empty list for an empty one.
+    """Struct of the ``tokens`` of a text and of ``restored``, whether decoding them gives the text again.
 
-    The document's id and ``seed`` pick one of ``variants`` keys for the dropout hash.
+    Both are null for a null text; an empty text has no tokens. The document's id and
+    ``seed`` pick one of ``variants`` keys for the dropout hash.
     """
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("tokens array<int>, restored boolean")
     def encoded(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        lists = [None if t is None else encode(t, words, k, dropout) for t, k in zip(texts.to_pylist(), keys.to_pylist())]
-        return pa.array([None if x is None else np.array(x, np.int32) for x in lists], pa.list_(pa.int32()))
+        tokens, ends, restored = [], [0], []
+        for text, key in zip(texts.to_pylist(), keys.to_pylist()):
+            found = encode(text, words, key, dropout) if text else []
+            tokens.append(np.array(found, np.int32))
+            ends.append(ends[-1] + len(found))
+            restored.append(None if text is None else decode(found, words) == text)
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([*tokens, np.zeros(0, np.int32)]), mask=texts.is_null())
+        return pa.StructArray.from_arrays([lists, pa.array(restored, pa.bool_())], ["tokens", "restored"])
 
     variant = F.pmod(F.xxhash64(doc_id, F.lit(seed)), F.lit(variants))
     return encoded(text, F.xxhash64(variant, F.lit(seed)))
@@ -180,19 +186,15 @@ def text_of(tokens: Column, words: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        return pa.array([None if not x.is_valid else decode(x.values.to_pylist(), words) for x in lists], pa.string())
+        return pa.array([None if x is None else decode(x, words) for x in lists.to_pylist()], pa.string())
 
     return decoded(tokens)
 
 
 def tokenize(docs: DataFrame, words: Vocabulary, **options: float) -> DataFrame:
-    """``doc_id``, ``tokens``, ``n_tokens`` and ``restored`` of every document.
-
-    ``restored`` says whether decoding the tokens gives the text again; it is null for a
-    null text.
-    """
-    coded = docs.select("doc_id", "text", tokens_of(F.col("text"), F.col("doc_id"), words, **options).alias("tokens"))
-    return coded.select("doc_id", "tokens", F.size("tokens").alias("n_tokens"), (text_of(F.col("tokens"), words) == F.col("text")).alias("restored"))
+    """``doc_id``, ``tokens``, ``n_tokens`` and ``restored`` of every document."""
+    coded = docs.select("doc_id", tokens_of(F.col("text"), F.col("doc_id"), words, **options).alias("coded"))
+    return coded.select("doc_id", "coded.tokens", F.size("coded.tokens").alias("n_tokens"), "coded.restored")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
