@@ -24,11 +24,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.functions import is_current, money
 from stockyard.operators import assert_unique, new_id
+from stockyard.plans.loads import new_ods
+from stockyard.sources import as_tables
 
 # Phone types in the order in which one is chosen as a person's main number.
 PHONE_PREFERENCE = ["Work", "Cell", "Home"]
@@ -231,3 +233,50 @@ def merge_master_data(
     new_people, people_map = merge_people(people, acquired, stamp)
     items, groups, item_groups, colors, product_map = merge_products(stock_items, stock_groups, acquired, stamp)
     return MergeResult(new_people, items, groups, item_groups, colors, people_map.unionByName(product_map))
+
+
+MERGED_COLUMNS = ["source", "source_id", "stock_item_id", "product_name", "unit_price", "categories", "colors"]
+
+
+def merged_products(stock_items: DataFrame, stock_groups: DataFrame, item_groups: DataFrame, acquired: DataFrame) -> DataFrame:
+    """Own current stock items and the acquired products without a match, as one product list.
+
+    An acquired product matches the own item of the same name, without case and outer
+    white space; of several, the one with the smallest id. Its category and colour are
+    added to that item. Acquired products never match each other; a new one gets an id
+    below zero that stays the same on every run.
+    """
+    name_key = lambda c: F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    own = stock_items.where(is_current("valid_to")).dropDuplicates(["stock_item_id"])
+    first = own.groupBy(name_key("stock_item_name").alias("name_key")).agg(F.min("stock_item_id").alias("stock_item_id"))
+    products = acquired.withColumn("name_key", name_key("product_name")).join(first, "name_key", "left")
+    added = products.where("stock_item_id IS NOT NULL").select("stock_item_id", "category", "color")
+    groups = item_groups.select("stock_item_id", "stock_group_id").distinct().join(stock_groups, "stock_group_id")
+    labels = groups.select("stock_item_id", F.col("stock_group_name").alias("category"), F.lit(None).cast("string").alias("color")).union(added)
+    labels = labels.groupBy("stock_item_id").agg(F.array_sort(F.collect_set("category")).alias("categories"), F.array_sort(F.collect_set("color")).alias("colors"))
+    none = F.array().cast("array<string>")
+    ours = own.join(labels, "stock_item_id", "left").select(
+        F.lit("own").alias("source"), F.col("stock_item_id").alias("source_id"), "stock_item_id", F.col("stock_item_name").alias("product_name"),
+        money("unit_price").alias("unit_price"), F.coalesce("categories", none).alias("categories"), F.coalesce("colors", none).alias("colors"),
+    )
+    theirs = products.where("stock_item_id IS NULL").select(
+        F.lit("acquired").alias("source"), F.col("acquired_product_id").alias("source_id"), new_id(F.lit("acquired product"), "acquired_product_id").alias("stock_item_id"),
+        "product_name", money("list_price").alias("unit_price"), F.array_compact(F.array("category")).alias("categories"), F.array_compact(F.array("color")).alias("colors"),
+    )
+    return ours.unionByName(theirs)
+
+
+def load_merged_products(spark: SparkSession, source, database: str) -> DataFrame:
+    """Add the merged products that the table ``merged_products`` lacks, and return it."""
+    t, table = as_tables(spark, source), f"`{database}`.merged_products"
+    merged = merged_products(t.stock_items, t.stock_groups, t.stock_item_groups, t.acquired_products)
+    assert_unique(merged, "stock_item_id", ["source", "source_id"])
+    if not spark.catalog.tableExists(table):
+        merged.limit(0).write.format("parquet").saveAsTable(table)
+    merged.join(spark.table(table).select("source", "source_id"), ["source", "source_id"], "left_anti").select(*MERGED_COLUMNS).write.insertInto(table)
+    return spark.table(table).select(*MERGED_COLUMNS)
+
+
+def merged_products_run(spark: SparkSession, source) -> DataFrame:
+    """The merged product list, written into a new database."""
+    return load_merged_products(spark, source, new_ods(spark, "merged_products"))
