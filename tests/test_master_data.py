@@ -98,7 +98,7 @@ def test_categories_and_colours(merged):
     assert categories["novelty items"] == (1, "matched")
     assert categories["Bikes"][1] == "added" and categories["Bikes"][0] < 0
     colours = {r.color_name: r.color_id for r in merged.colors.collect()}
-    assert set(colours) == {"Red", "Blue"} and min(colours.values()) > 3
+    assert set(colours) == {"Red", "Blue"} and max(colours.values()) < 0
     [group] = merged.new_stock_groups.collect()
     assert group.stock_group_name == "Bikes"
     links = merged.new_item_groups.collect()
