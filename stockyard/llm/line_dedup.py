@@ -10,6 +10,9 @@ matches an earlier one is removed. Everything runs as DataFrame operations.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,26 +28,44 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split("text", "\n"))).toDF("doc_id", "line_no", "line")
 
 
-def _shingled(lines: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, ``line_no`` and ``shingles``: the distinct hashes of ``width`` neighbouring words, null for shorter lines."""
-    words = F.array_remove(F.split(F.translate("line", "\t\r\x0b\f", "    "), " "), "")
-    words = lines.select("doc_id", "line_no", F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
-    hashed = F.transform(F.sequence(F.lit(0), F.size("words") - width), lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(width)]))
-    return words.select("doc_id", "line_no", F.when(F.size("words") >= width, F.array_distinct(hashed)).alias("shingles"))
+def _words(line: str) -> Column:
+    """The words of a line; other white space is replaced only where there is any, as that is slow."""
+    spaces = reduce(or_, [F.contains(F.col(line), F.lit(c)) for c in "\t\r\x0b\f"])
+    plain = F.when(spaces, F.translate(line, "\t\r\x0b\f", "    ")).otherwise(F.col(line))
+    return F.array_remove(F.split(plain, " "), "")
+
+
+def _shingled(lines: DataFrame, width: int, rarity: Column | None = None) -> DataFrame:
+    """``doc_id``, ``line_no`` and ``shingles``: the distinct hashes of ``width`` neighbouring words, null for shorter lines.
+
+    With ``rarity``, the hashes start with the magnitude of their first word, so they sort by it.
+    """
+    words = lines.select("doc_id", "line_no", F.transform(_words("line"), lambda w: F.xxhash64(w)).alias("words"))
 
+    def shingle(i: Column) -> Column:
+        hashed = F.xxhash64(*[F.get("words", i + k) for k in range(width)])
+        if rarity is None:
+            return hashed
+        magnitude = F.get(rarity, F.get("words", i).bitwiseAND(_BUCKETS - 1).cast("int"))
+        return magnitude.bitwiseOR(F.shiftrightunsigned(hashed, 64 - _HASH_BITS))
 
-def _rarity(shingled: DataFrame) -> Column:
-    """A list with the magnitude of each hash bucket's number of shingles."""
-    bucket = F.explode(F.transform("shingles", lambda s: s.bitwiseAND(_BUCKETS - 1))).alias("bucket")
-    counts = {r["bucket"]: r["count"] for r in shingled.select(bucket).groupBy("bucket").count().collect()}
-    return F.split(F.lit(",".join(str(counts.get(b, 0).bit_length()) for b in range(_BUCKETS))), ",").cast("array<bigint>")
+    hashes = F.transform(F.sequence(F.lit(0), F.size("words") - width), shingle)
+    return words.select("doc_id", "line_no", F.when(F.size("words") >= width, F.array_distinct(hashes)).alias("shingles"))
+
+
+def _rarity(lines: DataFrame) -> Column:
+    """A list with the magnitude of each hash bucket's number of words, in the bits above a shingle's hash.
+
+    No shingle is more frequent than its first word, and words are counted much faster.
+    """
+    bucket = F.xxhash64("word").bitwiseAND(_BUCKETS - 1).alias("bucket")
+    counts = {r["bucket"]: r["count"] for r in lines.select(F.explode(_words("line")).alias("word")).groupBy(bucket).count().collect()}
+    return F.split(F.lit(",".join(str(counts.get(b, 0).bit_length() << _HASH_BITS) for b in range(_BUCKETS))), ",").cast("array<bigint>")
 
 
-def _prefixes(shingled: DataFrame, percent: int) -> DataFrame:
+def _prefixes(lines: DataFrame, width: int, percent: int) -> DataFrame:
     """Each line's set as a hash, its size and its rarest shingles, enough to meet every similar line."""
-    rarity = _rarity(shingled)
-    key = lambda s: F.shiftleft(F.get(rarity, s.bitwiseAND(_BUCKETS - 1).cast("int")), _HASH_BITS).bitwiseOR(F.shiftrightunsigned(s, 64 - _HASH_BITS))
-    ordered = shingled.select("doc_id", "line_no", F.array_sort(F.transform("shingles", key)).alias("ordered"))
+    ordered = _shingled(lines, width, _rarity(lines)).select("doc_id", "line_no", F.sort_array("shingles").alias("ordered"))
     size = F.size("ordered")
     prefix = F.slice("ordered", 1, (size - F.ceil(size * percent / 100) + 1).cast("int"))
     return ordered.select("doc_id", "line_no", F.xxhash64("ordered").alias("line_set"), F.when(F.col("ordered").isNotNull(), size).alias("size"), prefix.alias("prefix"))
@@ -81,7 +102,7 @@ def repeated_lines(docs: DataFrame, *, width: int = 5, percent: int = 80) -> Dat
     many different lines share a shingle, each is compared with those of the earliest
     document there; only lines that this leaves open are compared with all earlier ones.
     """
-    lines = _prefixes(_shingled(_lines(docs), width), percent).checkpoint().where("size IS NOT NULL")
+    lines = _prefixes(_lines(docs), width, percent).checkpoint().where("size IS NOT NULL")
     first = F.min(F.struct("doc_id", "line_no", "size", "prefix")).alias("first")
     sets = lines.groupBy("line_set").agg(first, F.count("*").alias("copies")).select("line_set", "copies", "first.*").checkpoint()
     postings = sets.select("line_set", "doc_id", "line_no", "size", F.posexplode("prefix")).withColumnsRenamed({"pos": "at", "col": "shingle"})
