@@ -40,11 +40,11 @@ UNKNOWN_COUNTRY = "Unknown"
 ORDER_HEADER = ["supplier_id", "order_date", "expected_delivery_date", "supplier_reference"]
 
 
-def _table(database: str, name: str) -> str:
+def table_name(database: str, name: str) -> str:
     return f"`{database}`.`{name}`"
 
 
-def _append_new(spark: SparkSession, df: DataFrame, table: str, keys: list[str], bucketed: bool = False) -> None:
+def append_new(spark: SparkSession, df: DataFrame, table: str, keys: list[str], bucketed: bool = False) -> None:
     """Append the rows of ``df`` whose ``keys`` are not yet in ``table`` (created if absent).
 
     With ``bucketed`` the table is created bucketed and sorted on ``keys``, with as many
@@ -83,7 +83,7 @@ def stage_purchases(spark: SparkSession, source, database: str, ingested_at: dt.
     """Append to the ODS staging table the lines not yet staged."""
     t = as_tables(spark, source)
     batch = staged_lines(t, ingested_at or dt.datetime.now())
-    _append_new(spark, batch, _table(database, STAGING), ["purchase_order_line_id"], bucketed=True)
+    append_new(spark, batch, table_name(database, STAGING), ["purchase_order_line_id"], bucketed=True)
 
 
 # ---------------------------------------------------------------------------
@@ -107,7 +107,7 @@ def stock_item_dimension(t: Tables) -> DataFrame:
     )
 
 
-def _replace_rows(spark: SparkSession, fresh: DataFrame, table: str, key: str, left: dict[str, Column]) -> None:
+def replace_rows(spark: SparkSession, fresh: DataFrame, table: str, key: str, left: dict[str, Column]) -> None:
     """Write ``fresh`` into ``table`` and keep its other rows, with the columns in ``left`` set anew.
 
     The new contents are checkpointed in shared storage before the table is replaced.
@@ -125,7 +125,7 @@ def build_stock_item_dimension(spark: SparkSession, source, database: str) -> No
     """
     dim = stock_item_dimension(as_tables(spark, source))
     assert_unique(dim, "stock_item_key", ["stock_item_id", "valid_from"])
-    _replace_rows(spark, dim, _table(database, DIM_ITEM), "stock_item_key", {"is_current": F.lit(False)})
+    replace_rows(spark, dim, table_name(database, DIM_ITEM), "stock_item_key", {"is_current": F.lit(False)})
 
 
 def country_key(country) -> Column:
@@ -149,7 +149,7 @@ def build_country_dimension(spark: SparkSession, source, database: str) -> None:
     """
     dim = country_dimension(as_tables(spark, source))
     assert_unique(dim, "country_key", ["country_of_manufacture"])
-    _replace_rows(spark, dim, _table(database, DIM_COUNTRY), "country_key", {"item_count": F.lit(0).cast("bigint")})
+    replace_rows(spark, dim, table_name(database, DIM_COUNTRY), "country_key", {"item_count": F.lit(0).cast("bigint")})
 
 
 def date_dimension(t: Tables) -> DataFrame:
@@ -170,7 +170,7 @@ def date_dimension(t: Tables) -> DataFrame:
 
 
 def build_date_dimension(spark: SparkSession, source, database: str) -> None:
-    _append_new(spark, date_dimension(as_tables(spark, source)), _table(database, DIM_DATE), ["date_key"])
+    append_new(spark, date_dimension(as_tables(spark, source)), table_name(database, DIM_DATE), ["date_key"])
 
 
 # ---------------------------------------------------------------------------
@@ -209,9 +209,9 @@ def purchase_fact(staged: DataFrame, item_dim: DataFrame) -> DataFrame:
 
 def load_purchase_fact(spark: SparkSession, database: str) -> None:
     """Append fact rows for staged lines not yet in the fact."""
-    staged = spark.table(_table(database, STAGING))
-    item_dim = spark.table(_table(database, DIM_ITEM))
-    _append_new(spark, purchase_fact(staged, item_dim), _table(database, FACT), ["purchase_order_line_id"], bucketed=True)
+    staged = spark.table(table_name(database, STAGING))
+    item_dim = spark.table(table_name(database, DIM_ITEM))
+    append_new(spark, purchase_fact(staged, item_dim), table_name(database, FACT), ["purchase_order_line_id"], bucketed=True)
 
 
 def run_purchase_warehouse(spark: SparkSession, source, database: str) -> None:
@@ -237,31 +237,31 @@ def _fresh(spark: SparkSession, label: str) -> str:
 def purchase_star_run(spark: SparkSession, source) -> DataFrame:
     db = _fresh(spark, "dw")
     run_purchase_warehouse(spark, source, db)
-    return spark.table(_table(db, FACT)).select(*FACT_COLUMNS)
+    return spark.table(table_name(db, FACT)).select(*FACT_COLUMNS)
 
 
 def staging_run(spark: SparkSession, source) -> DataFrame:
     db = _fresh(spark, "staging")
     stage_purchases(spark, source, db)
-    return spark.table(_table(db, STAGING))
+    return spark.table(table_name(db, STAGING))
 
 
 def stock_item_dimension_run(spark: SparkSession, source) -> DataFrame:
     db = _fresh(spark, "dim_item")
     build_stock_item_dimension(spark, source, db)
-    return spark.table(_table(db, DIM_ITEM))
+    return spark.table(table_name(db, DIM_ITEM))
 
 
 def country_dimension_run(spark: SparkSession, source) -> DataFrame:
     db = _fresh(spark, "dim_country")
     build_country_dimension(spark, source, db)
-    return spark.table(_table(db, DIM_COUNTRY))
+    return spark.table(table_name(db, DIM_COUNTRY))
 
 
 def date_dimension_run(spark: SparkSession, source) -> DataFrame:
     db = _fresh(spark, "dim_date")
     build_date_dimension(spark, source, db)
-    return spark.table(_table(db, DIM_DATE))
+    return spark.table(table_name(db, DIM_DATE))
 
 
 DATE_DIMENSION_SQL = """
