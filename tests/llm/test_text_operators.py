@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import random
@@ -143,6 +144,28 @@ def test_passages_are_found_with_words_replaced(spark, docs):
     assert decontaminate.drop_leaks(docs, test).columns == docs.columns
 
 
+def test_seeds_hit_every_match():
+    for length in (13, 15, 20, 25):
+        for gone in itertools.combinations(range(length), length // 5):
+            replaced = sum(1 << i for i in gone)
+            assert any(not replaced & int(s, 2) << k for s in decontaminate.SEEDS for k in range(length - len(s) + 1))
+
+
+def test_short_and_densely_changed_passages_are_found(spark):
+    tests, texts, want = [], [], set()
+    for length in (1, 4, 5, 7, 8, 10, 12, 13, 16, 18, 40):
+        words = [f"w{length}x{i}" for i in range(length)]
+        tests.append((length, " ".join(words)))
+        for first in range(5):
+            for extra in (0, 1):
+                gone = [*range(first, length, 5)][: length // 5 + extra]
+                texts.append((len(texts), " ".join(["before", *("new" if i in gone else w for i, w in enumerate(words)), "after"])))
+                if any(5 * sum(i not in gone for i in range(a, b)) >= 4 * (b - a) for a in range(length) for b in range(a + min(length, 13), length + 1)):
+                    want.add((texts[-1][0], length))
+    docs, benchmark = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(tests, "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in decontaminate.find(docs, benchmark).collect()} == want
+
+
 def test_model_scores_follow_from_word_counts_and_beat_noise(docs):
     found = collected(context_mixing.score(docs, docs.where("doc_id < 240"), slot_bits=16, frequent_words=20))
     texts = {r["doc_id"]: context_mixing.spell(r["text"]).split() + [0] for r in docs.collect()}
