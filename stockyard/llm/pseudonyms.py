@@ -22,7 +22,11 @@ ADDRESS = rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9-])"
 PHONE = r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|(?<![0-9])[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
 CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
-FOUND = f"{EMAIL}|(?=[0-9+(])(?:{ADDRESS}|{DATE}|{PHONE}|{CARD})"
+#: Card numbers in their usual groups, also inside a longer row of numbers.
+USUAL_CARD = r"[0-9]{13,19}|(?:[3-6][0-9]|2[2-7])[0-9]{2}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})"
+#: A whole row of numbers that may hold cards; it ends before a value of another kind.
+NUMBERS = rf"(?<![0-9])[0-9](?:(?![ -](?:{ADDRESS}|{DATE}|{PHONE}))[ -]?[0-9]){{12,}}+"
+FOUND = f"{EMAIL}|(?=[0-9+(])(?:{ADDRESS}|{DATE}|{PHONE}|{NUMBERS})"
 
 #: Dates from 1901 to 2099 are 108 x 673 days.
 _FIRST_DAY, _DAYS = "1901-01-01", (108, 673)
@@ -87,9 +91,25 @@ def _check_digit(number: Column) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
-    moved = _let(_letters_and_digits(F.regexp_replace(value, "[0-9]$", ""), key), lambda head: F.concat(head, _check_digit(head)))
-    valid = F.right(value, F.lit(1)) == _check_digit(F.regexp_replace(value, "[0-9]$", ""))
-    return F.when(valid, moved)
+    return _let(_letters_and_digits(F.regexp_replace(value, "[0-9]$", ""), key), lambda head: F.concat(head, _check_digit(head)))
+
+
+def _cards(numbers: Column, key: str) -> Column:
+    """A row of numbers with its valid cards replaced, and how many there are.
+
+    Cards in their usual groups come first, so that a short number beside a card does not
+    hide it; then any other grouping.
+    """
+    usual = F.regexp_extract_all(numbers, F.lit(f"(?<![0-9])(?=({USUAL_CARD})(?![0-9]))[0-9]"), F.lit(1))
+    cards = F.filter(
+        F.concat(usual, F.regexp_extract_all(numbers, F.lit(CARD), F.lit(0))), lambda c: F.right(c, F.lit(1)) == _check_digit(F.regexp_replace(c, "[0-9]$", ""))
+    )
+
+    def replace(done: Column, card: Column) -> Column:
+        at = F.position(card, done["text"])
+        return F.when(at > 0, F.struct(F.overlay(done["text"], _card(card, key), at).alias("text"), (done["n"] + 1).alias("n"))).otherwise(done)
+
+    return F.aggregate(cards, F.struct(numbers.alias("text"), F.lit(0).alias("n")), replace, lambda done: F.when(done["n"] > 0, done))
 
 
 def _date(value: Column, key: str) -> Column:
@@ -115,17 +135,21 @@ def _email(value: Column, key: str) -> Column:
     return F.concat(name, F.lit("@"), F.substring_index(value, "@", -1))
 
 
-_KINDS: list[tuple[str, str, Callable[[Column, str], Column]]] = [
-    ("email", EMAIL, _email), ("address", ADDRESS, _address), ("date", DATE, _date), ("phone", PHONE, _phone), ("card", CARD, _card),
-]
+_KINDS: list[tuple[str, str, Callable[[Column, str], Column]]] = [("email", EMAIL, _email), ("address", ADDRESS, _address), ("date", DATE, _date), ("phone", PHONE, _phone)]
 
 
-def pseudonym_of(value: Column, key: str) -> Column:
-    """The pseudonym of one found value; null if the value is not valid."""
+def _replacement(value: Column, key: str) -> Column:
+    """The new ``text`` of one found value and the number ``n`` of pseudonyms in it; null if nothing in it is valid."""
     chosen = F
     for kind, pattern, write in _KINDS:
-        chosen = chosen.when(value.rlike(f"^(?:{pattern})$"), write(value, f"{key}|{kind}"))
-    return chosen
+        new = _let(write(value, f"{key}|{kind}"), lambda x: F.when(x.isNotNull(), F.struct(x.alias("text"), F.lit(1).alias("n"))))
+        chosen = chosen.when(value.rlike(f"^(?:{pattern})$"), new)
+    return chosen.when(value.rlike(f"^(?:{NUMBERS})$"), _cards(value, f"{key}|card"))
+
+
+def pseudonym_of(value: Column, key: str) -> Column:
+    """The pseudonym of one found value; null if the value is not valid."""
+    return _replacement(value, key)["text"]
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
@@ -138,10 +162,10 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     likely = F.col("text").rlike("[0-9@]")
     found = docs.select("doc_id", "text", F.when(likely, F.regexp_extract_all("text", F.lit(FOUND), F.lit(0))).alias("found"))
     some = F.coalesce(F.size("found") > 0, F.lit(False))
-    swapped = F.transform("found", lambda v: F.struct(v.alias("old"), pseudonym_of(v, key).alias("new")))
+    swapped = F.transform("found", lambda v: F.struct(v.alias("old"), _replacement(v, key).alias("new")))
     found = found.withColumn("swapped", F.when(some, swapped))
-    parts = F.zip_with(F.split("text", FOUND, -1), "swapped", lambda gap, v: F.concat(gap, F.coalesce(v["new"], v["old"], F.lit(""))))
-    replaced = F.size(F.filter("swapped", lambda v: v["new"].isNotNull()))
+    parts = F.zip_with(F.split("text", FOUND, -1), "swapped", lambda gap, v: F.concat(gap, F.coalesce(v["new"]["text"], v["old"], F.lit(""))))
+    replaced = F.aggregate("swapped", F.lit(0), lambda n, v: n + F.coalesce(v["new"]["n"], F.lit(0)))
     return found.select("doc_id", F.when(some, F.concat_ws("", parts)).otherwise(F.col("text")).alias("text"), F.when(some, replaced).otherwise(0).alias("n_replaced"))
 
 

@@ -197,6 +197,23 @@ def test_pseudonyms_keep_format_and_links(spark, docs):
     assert pseudonyms.pseudonymize(docs, "key").where("n_replaced > 0").count() == 0
 
 
+def test_cards_beside_other_numbers_are_replaced(spark):
+    # Made-up card and phone numbers.
+    cards = "4465758382889437", "4111 1111 1111 1111", "3782-822463-10005"
+    around = "{}", "{} 12/26", "{} 123", "no 12 {}", "1234 {} 99", "{} 212-555-0100", "{} {}", "{} 2016-02-29", "7 {} 8 {} 9"
+    rows = [(i, form.replace("{}", card), card, form) for i, (card, form) in enumerate(itertools.product(cards, around))]
+    rows += [(100, "12 " * 50_000, "", "12 " * 50_000), (101, "7" * 50_000, "", "7" * 50_000), (102, "4465758382889438 12", "", "4465758382889438 12")]
+    made = spark.createDataFrame(rows, "doc_id long, text string, card string, form string")
+    found = {r["doc_id"]: r for r in pseudonyms.pseudonymize(made, "key").collect()}
+    new = {r["text"]: r["new"] for r in made.where("form = '{}'").select("text", pseudonyms.pseudonym_of(F.col("text"), "key").alias("new")).collect()}
+    for i, text, card, form in rows[:-3]:
+        other = "555-0100" in form or "2016" in form
+        want = form.replace("{}", new[card])
+        assert found[i]["n_replaced"] == form.count("{}") + other
+        assert found[i]["text"][: len(card)] == new[card] if other else found[i]["text"] == want
+    assert found[102]["text"] == rows[-1][1] and found[101]["text"] == rows[-2][1] and len(found[100]["text"]) == 150_000
+
+
 def test_card_pseudonyms_are_different_for_different_numbers(spark):
     heads = spark.range(400).select(F.format_string("41%013d", "id").alias("head"))
     cards = heads.select(F.concat("head", pseudonyms._check_digit(F.col("head"))).alias("card"))
