@@ -1,18 +1,20 @@
 """Tokens of a merge-type SentencePiece vocabulary, with seeded merge dropout.
 
 Encoding joins neighbouring pieces of a word in the order of the vocabulary's scores. With
-dropout, a keyed hash decides for each candidate merge whether it is skipped, so the same
-text gets other tokens under another key, always the same ones under the same key, and
-every segmentation decodes to exactly the text.
+dropout, a keyed hash decides for each candidate merge of a text whether it is skipped. A
+word is thus cut anew at each place where it stands, the same text always gets the same
+tokens under the same key, and every segmentation decodes to exactly the text.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from itertools import chain, count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +23,19 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.llm.text import table
+from stockyard.llm.text import mix, table
 
 #: No piece reaches from Latin letters into other characters, or past a line end; spaces only lead a piece.
 _LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 _CHUNK = re.compile(f" *[{_LATIN}]+| *[^ \\n{_LATIN}]+| +|\\n")
 _LONG = 64
 _NEVER = float("inf")
-#: Tokens of chunks met before, by vocabulary and key; a Python worker keeps them from task to task.
-_KNOWN: dict[tuple, dict[str, list[int]]] = {}
+#: By vocabulary, the tokens of chunks met before and how many merges follow the last skipped one.
+#: A chunk is kept with the numbers of merges before each skipped one; a Python worker keeps all from task to task.
+_KNOWN: dict[int, dict[tuple, tuple[list[int], int]]] = {}
 _MASK = (1 << 64) - 1
+_MANY = 1 << 62
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -67,15 +72,25 @@ def load(path: str | None = None) -> Vocabulary:
     return Vocabulary(ids, ranks, spelled, model.piece_to_id("<0x00>"), xxhash.xxh64_intdigest(model.serialized_model_proto()))
 
 
-@lru_cache(maxsize=64)
-def _drops(key: int, dropout: float) -> bytes:
-    """For each 16-bit value, 1 if the keyed hash falls into the share of skipped merges."""
-    share = dropout * (1 << 64)
-    return bytes(xxhash.xxh64_intdigest(i.to_bytes(2, "little"), key & _MASK) < share for i in range(1 << 16))
+def _gaps(key: int, dropout: float) -> Iterator[int]:
+    """How many candidate merges of a text are made before each skipped one.
+
+    The gaps between events of the chance ``dropout`` are drawn from a hash of the key and
+    a running number, which costs one draw for each skipped merge instead of one for each merge.
+    """
+    if dropout <= 0:
+        yield from repeat(_MANY)
+    for start in count(0, 512):
+        h = mix(mix(np.arange(start, start + 512, dtype=np.uint64) * _STEP + np.uint64(key & _MASK)))
+        chance = ((h >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)
+        yield from (np.log(chance) / math.log(max(1 - dropout, 1e-300))).astype(np.int64).tolist()
 
 
-def _merge_short(chunk: str, words: Vocabulary, drops: bytes | None) -> list[str]:
-    """Pieces of a short chunk: the agenda is a plain list with the rank of each neighbour pair."""
+def _merge_short(chunk: str, words: Vocabulary, left: int, gaps: Iterator[int]) -> tuple[list[str], int]:
+    """Pieces of a short chunk: the agenda is a plain list with the rank of each neighbour pair.
+
+    ``left`` merges are made before the next one is skipped; what is left of them is returned too.
+    """
     parts, rank = list(chunk), words.ranks.get
     agenda = [rank(a + b, _NEVER) for a, b in zip(parts, parts[1:])]
     while agenda:
@@ -83,20 +98,22 @@ def _merge_short(chunk: str, words: Vocabulary, drops: bytes | None) -> list[str
         if best == _NEVER:
             break
         i = agenda.index(best)
-        both = parts[i] + parts[i + 1]
-        if drops and drops[words.ids[both] * 31 + i * 7919 & 0xFFFF]:
+        if not left:
+            left = next(gaps)
             agenda[i] = _NEVER
             continue
+        left -= 1
+        both = parts[i] + parts[i + 1]
         parts[i : i + 2] = [both]
         del agenda[i]
         if i:
             agenda[i - 1] = rank(parts[i - 1] + both, _NEVER)
         if i < len(agenda):
             agenda[i] = rank(both + parts[i + 1], _NEVER)
-    return parts
+    return parts, left
 
 
-def _merge_long(chunk: str, words: Vocabulary, drops: bytes | None) -> list[str]:
+def _merge_long(chunk: str, words: Vocabulary, left: int, gaps: Iterator[int]) -> tuple[list[str], int]:
     """Pieces of a chunk of any length: the agenda is a heap of candidate merges, best rank first."""
     parts: list[str | None] = list(chunk)
     end = len(parts)
@@ -112,8 +129,10 @@ def _merge_long(chunk: str, words: Vocabulary, drops: bytes | None) -> list[str]
         j = after[i] if parts[i] is not None else end
         if j >= end or len(parts[i]) + len(parts[j]) != len(both) or parts[i] + parts[j] != both:
             continue
-        if drops and drops[words.ids[both] * 31 + i * 7919 & 0xFFFF]:
+        if not left:
+            left = next(gaps)
             continue
+        left -= 1
         parts[i], parts[j] = both, None
         after[i] = k = after[j]
         if k < end:
@@ -122,7 +141,7 @@ def _merge_long(chunk: str, words: Vocabulary, drops: bytes | None) -> list[str]
                 heapq.heappush(agenda, (ranks[more], i, more))
         if (k := before[i]) >= 0 and (more := parts[k] + both) in ranks:
             heapq.heappush(agenda, (ranks[more], k, more))
-    return [part for part in parts if part is not None]
+    return [part for part in parts if part is not None], left
 
 
 def _tokens(parts: list[str], words: Vocabulary) -> list[int]:
@@ -137,19 +156,30 @@ def encode(text: str, words: Vocabulary, key: int = 0, dropout: float = 0.0) ->
     """Token ids of a text; without dropout the plain segmentation."""
     if not text:
         return []
-    known = _KNOWN.setdefault((words.name, key, dropout), {})
-    drops = _drops(key, dropout) if dropout else None
-    tokens: list[int] = []
+    known, gaps = _KNOWN.setdefault(words.name, {}), _gaps(key, dropout)
+    left, tokens = next(gaps), []
     for chunk in _CHUNK.findall(" " + text):
-        found = known.get(chunk)
-        if found is None:
-            short = len(chunk) <= _LONG
-            found = _tokens((_merge_short if short else _merge_long)(chunk, words, drops), words)
-            if short:
-                if len(known) >= 200_000:
-                    known.clear()
-                known[chunk] = found
-        tokens += found
+        if len(chunk) > _LONG:
+            parts, left = _merge_long(chunk, words, left, gaps)
+            tokens += _tokens(parts, words)
+            continue
+        way: tuple = (chunk,)
+        while (found := known.get(way)) and left < found[1]:
+            way += (left,)
+            left = next(gaps)
+        if found:
+            left -= found[1]
+            tokens += found[0]
+            continue
+        ahead = chain(way[1:], (left,), gaps)
+        parts, after = _merge_short(chunk, words, next(ahead), ahead)
+        merges, new = len(chunk) - len(parts) - sum(way[1:]), _tokens(parts, words)
+        if merges < left:
+            if len(known) >= 400_000:
+                known.clear()
+            known[way] = new, merges
+        left = after
+        tokens += new
     return tokens
 
 
@@ -159,11 +189,11 @@ def decode(tokens: list[int], words: Vocabulary) -> str:
     return b"".join([spelled[i] for i in tokens]).decode(errors="replace")[1:]
 
 
-def tokens_of(text: Column, doc_id: Column, words: Vocabulary, *, dropout: float = 0.1, seed: int = 0, variants: int = 4) -> Column:
+def tokens_of(text: Column, doc_id: Column, words: Vocabulary, *, dropout: float = 0.1, seed: int = 0) -> Column:
     """Struct of the ``tokens`` of a text and of ``restored``, whether decoding them gives the text again.
 
     Both are null for a null text; an empty text has no tokens. The document's id and
-    ``seed`` pick one of ``variants`` keys for the dropout hash.
+    ``seed`` make the key of the dropout hash.
     """
 
     @F.arrow_udf("tokens array<int>, restored boolean")
@@ -177,8 +207,7 @@ def tokens_of(text: Column, doc_id: Column, words: Vocabulary, *, dropout: float
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([*tokens, np.zeros(0, np.int32)]), mask=texts.is_null())
         return pa.StructArray.from_arrays([lists, pa.array(restored, pa.bool_())], ["tokens", "restored"])
 
-    variant = F.pmod(F.xxhash64(doc_id, F.lit(seed)), F.lit(variants))
-    return encoded(text, F.xxhash64(variant, F.lit(seed)))
+    return encoded(text, F.xxhash64(doc_id, F.lit(seed)))
 
 
 def text_of(tokens: Column, words: Vocabulary) -> Column:

@@ -257,6 +257,26 @@ def test_tokens_decode_to_the_text(docs):
     assert all(r["restored"] for i, r in found.items() if i != 240) and found[240]["tokens"] is None and found[241]["tokens"] == []
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_dropout_cuts_a_word_anew_at_each_place(spark):
+    words = pieces.load()
+    rows = spark.createDataFrame([(i, "international " * 300) for i in range(20)], "doc_id long, text string")
+    found = {r["doc_id"]: r["tokens"] for r in pieces.tokenize(rows, words).collect()}
+    assert len(set(map(tuple, found.values()))) == 20
+    assert len(set(pieces.decode(t, words) for t in found.values())) == 1
+    cuts = Counter(tuple(cut) for t in found.values() for cut in np.split(t, [i for i in range(1, len(t)) if words.spelled[t[i]][:1] == b" "]))
+    assert len(cuts) > 20
+    merges = pieces._merge_short(" international", words, pieces._MANY, iter(()))
+    plain = tuple(words.ids[part] for part in merges[0])
+    assert cuts[plain] / 6000 >= 0.9 ** (pieces._MANY - merges[1]) - 0.03
+
+
+@pytest.mark.parametrize("dropout", [0.1, 0.5, 1.0])
+def test_merges_are_skipped_at_the_given_rate(dropout):
+    gaps = list(itertools.islice(pieces._gaps(7, dropout), 20_000))
+    assert len(gaps) / (len(gaps) + sum(gaps)) == pytest.approx(dropout, rel=0.03)
+
+
 def brute_lines(rows: list[tuple]) -> set[tuple[int, int]]:
     earlier, repeated = [], set()
     for doc_id, text, *_ in sorted(rows):
