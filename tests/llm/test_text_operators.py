@@ -179,6 +179,19 @@ def test_model_scores_follow_from_word_counts_and_beat_noise(docs):
     assert found[3]["score"] > -0.6 * len(context_mixing.spell(make_rows()[3][1]))
 
 
+def test_context_tables_grow_with_the_corpus(spark, empty):
+    code, draw = context_mixing.make_code(np.ones((256, 256))), random.Random(4)
+    texts = [(i, " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(200))) for i in range(320)]
+    bits = []
+    for n in (20, 320):
+        slices = [context_mixing._decisions(data, at, code, 32)[2] for data, at, _ in context_mixing._slices([t for _, t in texts[:n]])]
+        most = max(len(np.unique(np.concatenate([s[k] for s in slices]))) for k in range(3))
+        bits.append(context_mixing.slot_bits_for(spark.createDataFrame(texts[:n], "doc_id long, text string"), code, 8))
+        assert most < 1 << bits[-1] < 8 * most
+    assert bits[1] >= bits[0] + 3
+    assert context_mixing.slot_bits_for(empty, code) == 22
+
+
 def test_decision_probabilities_of_all_next_bytes_sum_to_one():
     code = context_mixing.make_code(np.ones((256, 256)))
     assert np.allclose((0.5 ** code.length.reshape(256, 256)).sum(1), 1)
