@@ -21,9 +21,9 @@ LARGEST = float(1 << 20)
 _SLICE = 2048
 
 
-def usable(vector: Column, width: int) -> Column:
-    """Whether a vector has exactly ``width`` components, none null, NaN, infinite or beyond ``LARGEST``."""
-    sound = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) <= LARGEST))
+def usable(vector: Column, width: int, largest: float = LARGEST) -> Column:
+    """Whether a vector has exactly ``width`` components, none null, NaN, infinite or beyond ``largest``."""
+    sound = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) <= largest))
     return F.coalesce((F.size(vector) == width) & sound, F.lit(False))
 
 

@@ -7,7 +7,7 @@ import hashlib
 import numpy as np
 import pytest
 
-from stockyard.llm import centroid_clusters, vector_codes
+from stockyard.llm import centroid_clusters, similar_vectors, vector_codes
 from stockyard.llm.vectors import usable
 
 SCHEMA = "vec_id long, embedding array<float>, label int, cluster string, error string"
@@ -106,3 +106,51 @@ def test_searches_handle_ties_and_many_centres():
 def test_small_and_empty_tables(rows):
     for few in (rows.limit(0), rows.where("vec_id IN (11, 20)"), rows.where("vec_id = 10")):
         assert vector_codes.compress(few).count() == centroid_clusters.cluster(few).count() == few.count()
+        assert similar_vectors.link(few).count() == few.select("vec_id").distinct().count()
+
+
+def brute_links(rows: list[tuple], limit: float = 0.93) -> dict[int, tuple[int, int]]:
+    """Number of links and smallest id of the group, from all pairs."""
+    sound = {r[0]: r for r in rows if r[0] is not None and r[1] and len(r[1]) == 64 and all(v is not None and np.isfinite(v) for v in r[1]) and any(r[1]) and r[2] is not None}
+    ids = sorted(sound)
+    x = np.array([np.float32(sound[i][1]) for i in ids], float)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    labels = np.array([sound[i][2] for i in ids])
+    linked = (x @ x.T >= limit) & (labels[:, None] == labels)
+    root = np.arange(len(ids))
+    while True:
+        lower = np.where(linked, root, len(ids)).min(1)
+        if (lower == root).all():
+            break
+        root = lower
+    found = {i: (int(linked[at].sum()) - 1, ids[root[at]]) for at, i in enumerate(ids)}
+    return {r[0]: found.get(r[0], (0, r[0])) for r in rows if r[0] is not None}
+
+
+def spread_vectors() -> list[tuple]:
+    """Made-up groups from tight to so wide that only some of their members are linked."""
+    draw, rows = np.random.default_rng(9), []
+    for group, (size, noise) in enumerate([(150, 0.1), (150, 0.2), (120, 0.25), (120, 0.3), (80, 0.4), (400, 9.0)]):
+        centre = draw.normal(size=64)
+        for row in centre + draw.normal(size=(size, 64)) * noise * draw.uniform(0.3, 1.2, (size, 1)):
+            rows.append((len(rows) + 100, [float(v) for v in np.float32(row)], group % 2, None, None))
+    return rows + [(len(rows) + 100 + i, rows[i // 3][1], 0, None, None) for i in range(90)]
+
+
+@pytest.mark.parametrize("made", [make_vectors, spread_vectors])
+def test_links_equal_brute_force(spark, made):
+    rows = made() + odd_vectors()
+    found = similar_vectors.link(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()
+    expected = brute_links(rows)
+    assert len(found) == len(expected)
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == expected
+    assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in found)
+
+
+def test_copies_of_one_vector_form_no_pairs(spark):
+    draw = np.random.default_rng(4)
+    centre = draw.normal(size=64)
+    made = [(i, [float(v) for v in centre + draw.normal(size=64) * 0.08], 1) for i in range(2000)]
+    rows = spark.createDataFrame(made, "id long, embedding array<double>, label int")
+    balls = similar_vectors.gather(rows, float(np.arccos(0.93)), 64).groupBy("ball").count().collect()
+    assert len(balls) < 200 and max(r["count"] for r in balls) > 300
