@@ -1,9 +1,11 @@
 """Reusable DataFrame transforms used by the jobs."""
 
 from stockyard.operators.asof import asof_join
+from stockyard.operators.components import connect
 from stockyard.operators.keys import assert_unique, hash_key, new_id
 from stockyard.operators.pivot import dense_pivot, sparse_pivot
-from stockyard.operators.ranking import top_per_group
+from stockyard.operators.publish import publish_snapshot
+from stockyard.operators.ranking import top_per_group, top_ranks
 from stockyard.operators.validate import ConstraintViolation, Rule, check_rules, count_violations
 
 __all__ = [
@@ -12,10 +14,13 @@ __all__ = [
     "asof_join",
     "assert_unique",
     "check_rules",
+    "connect",
     "count_violations",
     "dense_pivot",
     "hash_key",
     "new_id",
+    "publish_snapshot",
     "sparse_pivot",
     "top_per_group",
+    "top_ranks",
 ]

@@ -19,3 +19,14 @@ def top_per_group(df: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
     """
     best = F.max(score).over(Window.partitionBy(*keys))
     return df.withColumn("_best_score", best).where(F.col(score) == F.col("_best_score")).drop("_best_score")
+
+
+def top_ranks(df: DataFrame, keys: Sequence[str], score: str, ranks: int, name: str = "rank") -> DataFrame:
+    """Rows with one of the ``ranks`` highest scores of their group, numbered from 1 in column ``name``.
+
+    Equal scores share a rank and no rank is skipped, so a group can have more rows than
+    ranks. Like ``top_per_group`` it is meant for aggregated input. Spark drops rows beyond
+    the last rank before it shuffles them.
+    """
+    place = F.dense_rank().over(Window.partitionBy(*keys).orderBy(F.desc(score)))
+    return df.where(F.col(score).isNotNull()).withColumn(name, place).where(F.col(name) <= ranks)

@@ -40,6 +40,17 @@ def item_groups(t: Tables) -> DataFrame:
     return t.stock_item_groups.select("stock_item_id", "stock_group_id").distinct()
 
 
+def lines_of(orders: DataFrame, lines: DataFrame, key: str = "order_id") -> DataFrame:
+    """The lines whose ``key`` lies between the smallest and the largest one of ``orders``.
+
+    The two ids are read first. As a range filter they reach the Parquet scan of the lines,
+    where row groups outside it are skipped: orders are numbered over time, so a year's
+    report leaves out the lines of other years before it shuffles any.
+    """
+    lo, hi = orders.agg(F.min(key), F.max(key)).first()
+    return lines.where(F.lit(False)) if lo is None else lines.where(F.col(key).between(F.lit(lo), F.lit(hi)))
+
+
 def order_line_totals(lines: DataFrame) -> DataFrame:
     """Per order_id of the lines: order_total (decimal(18,2)) and line_count.
 

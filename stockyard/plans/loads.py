@@ -6,13 +6,13 @@ date-driven step touches only its own partitions:
 
 * the "already loaded?" guard is a partition-pruned lookup;
 * retention drops whole expired partitions (``ALTER TABLE ... DROP PARTITION``);
-* repairing an interrupted day rewrites that one partition (``INSERT OVERWRITE`` with
-  dynamic partition overwrite).
+* repairing a day replaces that one partition.
 
-Parquet has no transactions, so each load first computes and validates its batch and
-only then changes the target, in one write job. Loads are insert-only on their key (an
-anti-join against the target's keys), which makes every one of them safe to re-run
-after a failure: rows already written are not written again.
+Parquet has no transactions, so order loads write, check and publish: the batch is written
+into a folder of its own, the written files are checked, and then the catalog is told that
+they are the partitions of their dates. The rows that were checked are the rows that
+readers get, and a stop at any point leaves the target as it was. Loads are insert-only on
+their key, so running one again adds nothing twice.
 """
 
 from __future__ import annotations
@@ -22,14 +22,14 @@ import re
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.functions import is_current
 from stockyard.operators.validate import Rule, check_rules, count_violations, max_length, not_null
-from stockyard.plans.common import as_date, order_line_totals
+from stockyard.plans.common import as_date, lines_of, order_line_totals
 from stockyard.functions import json_doc, json_string
-from stockyard.session import new_workspace
+from stockyard.session import new_workspace, shared_dir
 from stockyard.sources import Tables, as_tables
 
 ORDERS_TABLE = "orders"
@@ -85,26 +85,56 @@ def read_orders(spark: SparkSession, database: str) -> DataFrame:
 def orders_with_totals(t: Tables, orders: DataFrame) -> DataFrame:
     """The given sales orders with their totals, in the target's write order.
 
-    Only the lines of these orders are aggregated (a semi-join). The batch's smallest
-    and largest order id (one row, read first) also become a range filter on the order
-    lines: it reaches the Parquet scan, where row groups whose order ids lie outside
-    the range are skipped, so a day's load does not read every line ever written when
-    the lines are stored roughly in order id order.
+    Only the lines of these orders are aggregated, and only lines in the batch's id range
+    are read.
     """
-    keys = orders.select("order_id")
-    lo, hi = keys.agg(F.min("order_id"), F.max("order_id")).first()
-    lines = t.order_lines
-    if lo is not None:
-        lines = lines.where(F.col("order_id").between(F.lit(lo), F.lit(hi)))
-    lines = lines.join(keys, "order_id", "left_semi")
+    lines = lines_of(orders, t.order_lines).join(orders.select("order_id"), "order_id", "left_semi")
     totals = order_line_totals(lines).select("order_id", "order_total")
     return orders.select("order_id", "customer_id", "order_date").join(totals, "order_id", "left").select(
         "order_id", "order_total", "customer_id", "order_date"
     )
 
 
-def _validate_orders(batch: DataFrame) -> None:
-    check_rules(batch, [not_null("order_id")], key=["order_id"])
+def _selected(t: Tables, days: Column) -> DataFrame:
+    """The orders of a batch, read from the source once: later steps use the saved copy."""
+    shared_dir(t.spark)
+    return t.sales_orders.where(days).select("order_id", "customer_id", "order_date").checkpoint()
+
+
+def _stage(batch: DataFrame) -> str:
+    """Write a batch into a new folder, one folder per date, and check the rows that were written.
+
+    A date's rows come as one file unless they are many. Returns the folder; nothing in it
+    belongs to a table yet.
+    """
+    path = new_workspace(batch.sparkSession, "orders-batch")
+    batch.hint("rebalance", "order_date").write.partitionBy("order_date").parquet(path)
+    check_rules(batch.sparkSession.read.schema(batch.schema).parquet(path), [not_null("order_id")], key=["order_id"])
+    return path
+
+
+def _partitions(spark: SparkSession, table: str) -> set[str]:
+    """The dates that have a partition, as text."""
+    found = [re.fullmatch(r"order_date=(\d{4}-\d{2}-\d{2})", row[0]) for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    return {m.group(1) for m in found if m}
+
+
+def _attach(spark: SparkSession, table: str, path: str) -> None:
+    """Make the staged dates in ``path`` the target's partitions of these dates.
+
+    The catalog is told where the files are; none are moved or rewritten. Readers see a date
+    either without the staged rows or with all of them. New dates come in one statement.
+    """
+    staged = spark.read.schema("order_date date").parquet(path).select("order_date").distinct().collect()
+    days, present = sorted(row[0].isoformat() for row in staged), _partitions(spark, table)
+    where = {day: f"PARTITION (order_date='{day}')" for day in days}
+    new = " ".join(f"{where[day]} LOCATION '{path}/order_date={day}'" for day in days if day not in present)
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD {new}")
+    for day in days:
+        if day in present:
+            spark.sql(f"ALTER TABLE {table} {where[day]} SET LOCATION '{path}/order_date={day}'")
+    spark.catalog.refreshTable(table)
 
 
 def _loaded_days(spark: SparkSession, database: str, days: Iterable[dt.date]) -> list[dt.date]:
@@ -122,9 +152,10 @@ def _loaded_days(spark: SparkSession, database: str, days: Iterable[dt.date]) ->
 
 
 def backfill_orders(spark: SparkSession, source, database: str, days: Iterable) -> int:
-    """Load every listed day in one all-or-nothing append; refuse if any day is loaded.
+    """Load every listed day in one all-or-nothing step; refuse if any day is loaded.
 
-    Raises ``DateExists`` ('Date Exists') without changing the target when a listed day
+    The rows are written and checked before the target knows of them, so a load that stops
+    at any point leaves no day half loaded, and can simply be run again. Raises ``DateExists`` ('Date Exists') without changing the target when a listed day
     already has rows. Returns the number of days requested.
     """
     t = as_tables(spark, source)
@@ -133,10 +164,7 @@ def backfill_orders(spark: SparkSession, source, database: str, days: Iterable)
     present = _loaded_days(spark, database, wanted)
     if present:
         raise DateExists(present)
-    orders = t.sales_orders.where(F.col("order_date").isin(wanted))
-    batch = orders_with_totals(t, orders)
-    _validate_orders(batch)
-    batch.write.insertInto(table)
+    _attach(spark, table, _stage(orders_with_totals(t, _selected(t, F.col("order_date").isin(wanted)))))
     return len(wanted)
 
 
@@ -151,12 +179,7 @@ def purge_orders_before(spark: SparkSession, database: str, cutoff) -> list[dt.d
     Returns the dropped dates. Re-running drops nothing more.
     """
     table = ensure_orders_table(spark, database)
-    cut = as_date(cutoff)
-    expired = []
-    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
-        m = re.fullmatch(r"order_date=(\d{4}-\d{2}-\d{2})", row[0])
-        if m and dt.date.fromisoformat(m.group(1)) < cut:
-            expired.append(m.group(1))
+    expired = sorted(day for day in _partitions(spark, table) if day < as_date(cutoff).isoformat())
     if expired:
         specs = ", ".join(f"PARTITION (order_date='{d}')" for d in expired)
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
@@ -166,42 +189,39 @@ def purge_orders_before(spark: SparkSession, database: str, cutoff) -> list[dt.d
 def repair_orders_day(spark: SparkSession, source, database: str, day) -> None:
     """Replace exactly the rows of ``day`` by the complete set for that day.
 
-    A dynamic partition overwrite rewrites only the ``order_date = day`` partition, so
-    other dates are untouched and running it twice gives the same target.
+    Other dates are untouched, and running it twice gives the same target.
     """
-    t = as_tables(spark, source)
-    d = as_date(day)
+    t, d = as_tables(spark, source), as_date(day)
     table = ensure_orders_table(spark, database)
-    batch = orders_with_totals(t, t.sales_orders.where(F.col("order_date") == F.lit(d)))
-    _validate_orders(batch)
-    if batch.limit(1).count() == 0:
+    orders = _selected(t, F.col("order_date") == F.lit(d))
+    if orders.isEmpty():
         # Nothing belongs on that day: drop whatever a broken load left there.
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (order_date='{d.isoformat()}')")
         return
-    batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    _attach(spark, table, _stage(orders_with_totals(t, orders)))
 
 
 def roll_orders_window(spark: SparkSession, source, database: str, day="2013-01-03", days: int = 7) -> None:
     """Purge rows dated before ``day``, then add absent orders dated day+1 .. day+days.
 
-    The batch is computed and validated before anything changes. Orders already in the
-    target are kept as they are (insert-only), so the job can be re-run after a stop.
+    The new contents of every date that gains orders are staged and checked before anything
+    changes. Orders already in the target are kept as they are (insert-only), so the job
+    can be re-run after a stop.
     """
-    t = as_tables(spark, source)
-    d = as_date(day)
+    t, d = as_tables(spark, source), as_date(day)
     table = ensure_orders_table(spark, database)
-    lo, hi = d + dt.timedelta(days=1), d + dt.timedelta(days=days)
-    orders = t.sales_orders.where((F.col("order_date") >= F.lit(lo)) & (F.col("order_date") <= F.lit(hi)))
-    batch = orders_with_totals(t, orders)
-    _validate_orders(batch)
-    purge_orders_before(spark, database, d)
-    lo, hi = orders.agg(F.min("order_id"), F.max("order_id")).first()
-    if lo is None:
+    window = (F.col("order_date") > F.lit(d)) & (F.col("order_date") <= F.lit(d + dt.timedelta(days=days)))
+    orders = _selected(t, window)
+    existing = spark.table(table)
+    absent = orders.join(lines_of(orders, existing).select("order_id"), "order_id", "left_anti").checkpoint()
+    if absent.isEmpty():
+        purge_orders_before(spark, database, d)
         return
-    # Only target rows inside the batch's id range can match; the range reaches the
-    # Parquet scan and skips files and row groups outside it.
-    existing = read_orders(spark, database).where(F.col("order_id").between(F.lit(lo), F.lit(hi))).select("order_id")
-    batch.join(existing, "order_id", "left_anti").select("order_id", "order_total", "customer_id", "order_date").write.insertInto(table)
+    gaining = [row[0] for row in absent.select("order_date").distinct().collect()]
+    columns = ["order_id", "order_total", "customer_id", "order_date"]
+    path = _stage(orders_with_totals(t, absent).unionByName(existing.where(F.col("order_date").isin(gaining)).select(*columns)))
+    purge_orders_before(spark, database, d)
+    _attach(spark, table, path)
 
 
 # ---------------------------------------------------------------------------

@@ -1,255 +1,145 @@
-"""Merge an acquired company's master data into ours.
-
-The acquired company brings people (with logons, e-mail addresses and phone numbers)
-and products (with a category and a colour). Each of its records either matches one
-of ours on a natural key, compared without regard to case or surrounding blanks, or is
-added under a new id:
-
-* people match on the e-mail address (which is also our logon name);
-* products match on the item name; categories on the stock group name; colours have
-  no counterpart on our side and become a colour dimension.
-
-Our side is first reduced to one id per natural key (the smallest), so a key that is
-repeated among our records cannot multiply the acquired rows, and every join is
-between tables of one row per key. New ids are the largest existing id plus a 40-bit
-hash of the acquired record's key: no global numbering (which would run in one task),
-the same ids on a re-run, and a uniqueness check before anything is returned.
-
-``merge_master_data`` returns the rows to add to each of our tables and a key map from
-every acquired key to our id, marked ``matched`` or ``added``. A product without a
-name cannot become a stock item; it stays in the key map as ``rejected``, without an id.
+"""Merge the people and products of an acquired company into our master data.
+
+**People** are the same person if they have the same name and share an e-mail address or a
+phone number, directly or through further records. Each record is tied to the first one
+with the same name and contact, so a number shared by very many records forms a star and
+not all of their pairs; the groups are the connected components. Our own people keep
+their ids and stay apart from each other; acquired ones join them or get a new id.
+
+**Products** match the current stock item of the same name.
+
+New ids are hashes below zero, which the source never gives out: there is no global
+numbering, and a re-run gives the same ids. Both targets are written as versions behind a
+view, so a stopped run leaves the previous master data in place.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.functions import is_current, money
-from stockyard.operators import assert_unique, new_id
+from stockyard.operators import assert_unique, connect, new_id, publish_snapshot
 from stockyard.plans.loads import new_ods
 from stockyard.sources import as_tables
 
-# Phone types in the order in which one is chosen as a person's main number.
-PHONE_PREFERENCE = ["Work", "Cell", "Home"]
-FAX_TYPE = "Fax"
+PEOPLE, PRODUCTS = "merged_people", "merged_products"
+PEOPLE_COLUMNS = ["source", "source_id", "person_id", "acquired_ids", "emails", "phones", "logons"]
+#: What the logon name of a person without a logon says.
+NO_LOGON = "no-logon"
 
 
-@dataclass
-class AcquiredData:
-    """The acquired company's tables.
+def _squeezed(text: "str | Column") -> Column:
+    """Lower case without any white space; null when nothing is left."""
+    return F.nullif(F.lower(F.regexp_replace(text, r"\s+", "")), F.lit(""))
 
-    people: business_entity_id, first_name, last_name
-    emails: business_entity_id, email_address (a person may have several)
-    phones: business_entity_id, phone_number, phone_type
-    logons: business_entity_id, login_id
-    products: product_id, name, color, category, list_price
-    """
 
-    people: DataFrame
-    emails: DataFrame
-    phones: DataFrame
-    logons: DataFrame
-    products: DataFrame
+def _digits(text: "str | Column") -> Column:
+    return F.nullif(F.regexp_replace(text, "[^0-9]", ""), F.lit(""))
 
 
-@dataclass
-class MergeResult:
-    new_people: DataFrame
-    new_stock_items: DataFrame
-    new_stock_groups: DataFrame
-    new_item_groups: DataFrame
-    colors: DataFrame
-    key_map: DataFrame
+def person_records(people: DataFrame, acquired: DataFrame) -> DataFrame:
+    """Own and acquired people in one shape, contacts in the form in which they are compared.
+
+    ``record`` numbers both kinds: twice the id, plus one for acquired people.
+    """
+    listed = lambda *values: F.array_compact(F.array(*values))
+    own = people.select(
+        F.lit("own").alias("source"), F.col("person_id").alias("source_id"), (F.col("person_id") * 2).alias("record"), F.trim("full_name").alias("full_name"),
+        _squeezed("full_name").alias("name"), listed(_squeezed("email_address")).alias("emails"), listed(_digits("phone_number")).alias("phones"), listed("logon_name").alias("logons"),
+    )
+    theirs = acquired.select(
+        F.lit("acquired").alias("source"), F.col("acquired_person_id").alias("source_id"), (F.col("acquired_person_id") * 2 + 1).alias("record"),
+        F.concat_ws(" ", F.trim("first_name"), F.trim("middle_name"), F.trim("last_name")).alias("full_name"), _squeezed(F.concat_ws("", "first_name", "last_name")).alias("name"),
+        F.array_compact(F.transform("emails", _squeezed)).alias("emails"), F.array_compact(F.transform("phones", _digits)).alias("phones"), F.array_compact("logons").alias("logons"),
+    )
+    return own.unionByName(theirs).withColumn("logons", F.filter("logons", lambda x: ~x.isin("", NO_LOGON)))
+
 
+def same_people(records: DataFrame) -> DataFrame:
+    """``record`` and ``root`` of every record that is linked to others: equal roots are one group.
 
-def natural_key(c: "str | Column") -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return F.nullif(F.lower(F.trim(col)), F.lit(""))
+    A contact of several own people tells nobody apart and links nothing.
+    """
+    contact = F.explode(F.array_union(F.transform("emails", lambda x: F.concat(F.lit("@"), x)), "phones")).alias("contact")
+    contacts = records.select("record", "source", "name", contact)
+    common = contacts.where("source = 'own'").groupBy("contact").agg(F.count_distinct("record").alias("n")).where("n > 1")
+    useful = contacts.where("name IS NOT NULL").join(common, "contact", "left_anti").select("name", "contact", "record")
+    first = useful.groupBy("name", "contact").agg(F.min("record").alias("first"))
+    return connect(useful.join(first, ["name", "contact"]).select(F.col("record").alias("u"), F.col("first").alias("v"))).withColumnRenamed("node", "record")
 
 
-def conform_people(a: AcquiredData) -> DataFrame:
-    """One row per acquired person in our column names, e-mail, phones and logon attached.
+def merged_people(people: DataFrame, acquired: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """One row per own person and per group of acquired people that belongs to none.
 
-    Each side table is reduced to one row per person before it is joined, so all joins
-    are one-to-one on the person's key and share its hash partitioning.
+    A group's acquired people join its own person with the smallest id. ``acquired_ids``,
+    ``emails``, ``phones`` and ``logons`` list the distinct values of all records in a row,
+    ascending. ``known`` (``source_id``, ``person_id``) holds ids given out before: a group
+    keeps the id of its members, also when a record with a smaller id joins it.
     """
-    key = "business_entity_id"
-    emails = (
-        a.emails.where(natural_key("email_address").isNotNull())
-        .groupBy(key)
-        .agg(F.min_by(F.trim("email_address"), natural_key("email_address")).alias("email_address"))
-    )
-    rank = F.coalesce(
-        F.array_position(F.array(*[F.lit(t) for t in PHONE_PREFERENCE]), F.col("phone_type")),
-        F.lit(len(PHONE_PREFERENCE) + 1),
+    records = person_records(people, acquired)
+    grouped = records.join(same_people(records), "record", "left").withColumn("root", F.coalesce("root", "record"))
+    is_own = F.col("source") == "own"
+    heads = grouped.groupBy("root").agg(F.min(F.when(is_own, F.col("source_id"))).alias("own_id"), F.min(F.when(~is_own, F.col("source_id"))).alias("acquired_id"))
+    heads = heads.withColumn("head", F.when(F.col("own_id").isNotNull(), F.col("own_id") * 2).otherwise(F.col("acquired_id") * 2 + 1)).select("root", "head")
+    placed = grouped.join(heads, "root").withColumn("head", F.when(is_own, F.col("record")).otherwise(F.col("head")))
+    values = lambda column: F.array_sort(F.array_distinct(F.flatten(F.collect_set(column)))).alias(column)
+    rows = placed.groupBy("head").agg(
+        F.array_sort(F.collect_set(F.when(~is_own, F.col("source_id")))).alias("acquired_ids"), values("emails"), values("phones"), values("logons"),
+        F.max(F.when(F.col("record") == F.col("head"), F.col("full_name"))).alias("full_name"),
     )
-    phones = a.phones.where(F.col("phone_number").isNotNull()).groupBy(key).agg(
-        F.min_by(F.when(F.col("phone_type") != FAX_TYPE, F.col("phone_number")), F.when(F.col("phone_type") != FAX_TYPE, rank)).alias("phone_number"),
-        F.min(F.when(F.col("phone_type") == FAX_TYPE, F.col("phone_number"))).alias("fax_number"),
-    )
-    logons = a.logons.where(natural_key("login_id").isNotNull()).groupBy(key).agg(F.min(F.trim("login_id")).alias("login_id"))
-    first, last = F.trim("first_name"), F.trim("last_name")
-    return (
-        a.people.dropDuplicates([key])
-        .join(emails, key, "left")
-        .join(phones, key, "left")
-        .join(logons, key, "left")
-        .select(
-            F.col(key).cast("bigint").alias("source_id"),
-            F.concat_ws(" ", first, last).alias("full_name"),
-            F.coalesce(first, last).alias("preferred_name"),
-            "email_address",
-            "phone_number",
-            "fax_number",
-            "login_id",
-        )
+    own, source_id = F.col("head") % 2 == 0, F.shiftright("head", 1)
+    fresh = new_id(F.lit("acquired person"), source_id)
+    if known is not None:
+        before = placed.where(~is_own).select("head", "source_id").join(known, "source_id").groupBy("head").agg(F.min("person_id").alias("before"))
+        rows, fresh = rows.join(before, "head", "left"), F.coalesce("before", fresh)
+    return rows.select(
+        F.when(own, "own").otherwise("acquired").alias("source"), source_id.alias("source_id"), F.when(own, source_id).otherwise(fresh).alias("person_id"),
+        "full_name", "acquired_ids", "emails", "phones", "logons",
     )
 
 
-def merge_people(ours: DataFrame, a: AcquiredData, valid_from: Column) -> tuple[DataFrame, DataFrame]:
-    """People to add to ``ours`` and the person key map."""
-    ours_by_email = (
-        ours.where(natural_key("email_address").isNotNull())
-        .groupBy(natural_key("email_address").alias("email_key"))
-        .agg(F.min("person_id").alias("person_id"))
-    )
-    people = conform_people(a).withColumn("email_key", natural_key("email_address"))
-    matched = people.join(ours_by_email, "email_key", "left").withColumn("matched", F.col("person_id").isNotNull())
-    resolved = matched.withColumn(
-        "person_id", F.coalesce("person_id", new_id(F.lit("person"), F.col("source_id")))
-    )
-    added = resolved.where(~F.col("matched"))
-    assert_unique(added, "person_id", ["source_id"])
-    new_people = added.select(
-        "person_id",
-        "full_name",
-        "preferred_name",
-        F.col("login_id").isNotNull().alias("is_permitted_to_logon"),
-        F.coalesce("email_address", "login_id", F.lit("NO LOGON")).alias("logon_name"),
-        F.lit(False).alias("is_employee"),
-        F.lit(False).alias("is_salesperson"),
-        "phone_number",
-        "fax_number",
-        "email_address",
-        valid_from.alias("valid_from"),
-    )
-    key_map = resolved.select(
-        F.lit("person").alias("entity"),
-        F.col("source_id").cast("string").alias("source_key"),
-        F.col("person_id").cast("bigint").alias("target_id"),
-        F.when(F.col("matched"), F.lit("matched")).otherwise(F.lit("added")).alias("action"),
-    )
-    return new_people, key_map
+def load_merged_people(spark: SparkSession, source, database: str) -> DataFrame:
+    """Bring the people target in ``database`` up to date and return it. Ids given out before are kept."""
+    t, table = as_tables(spark, source), f"`{database}`.`{PEOPLE}`"
+    known = spark.table(table).where("source = 'acquired'").select("source_id", "person_id") if spark.catalog.tableExists(table) else None
+    publish_snapshot(merged_people(t.people, t.acquired_people, known), database, PEOPLE, lambda rows: assert_unique(rows, "person_id", ["source", "source_id"]))
+    return spark.table(table)
 
 
-def _dimension(names: DataFrame, ours: DataFrame | None, id_col: str, name_col: str, entity: str) -> DataFrame:
-    """Distinct acquired names with our id when the name matches, else a new id."""
-    acquired = names.where(natural_key("name").isNotNull()).groupBy(natural_key("name").alias("name_key")).agg(
-        F.min(F.trim("name")).alias("name")
-    )
-    if ours is not None:
-        ours_by_name = ours.groupBy(natural_key(name_col).alias("name_key")).agg(F.min(id_col).alias("id"))
-        acquired = acquired.join(ours_by_name, "name_key", "left")
-    else:
-        acquired = acquired.withColumn("id", F.lit(None).cast("bigint"))
-    return acquired.select(
-        "name_key",
-        "name",
-        F.col("id").isNotNull().alias("matched"),
-        F.coalesce(F.col("id").cast("bigint"), new_id(F.lit(entity), F.col("name_key"))).alias("id"),
-    )
+def merged_people_run(spark: SparkSession, source) -> DataFrame:
+    """The merged people, written into a new database."""
+    return load_merged_people(spark, source, new_ods(spark, "merged_people")).select(*PEOPLE_COLUMNS)
 
 
-def merge_products(stock_items: DataFrame, stock_groups: DataFrame, a: AcquiredData, valid_from: Column):
-    """Stock items, stock groups, item-group links and colours to add, and their key map."""
-    current = stock_items.where(is_current("valid_to"))
-    products = a.products.dropDuplicates(["product_id"]).withColumn("name_key", natural_key("name"))
-    categories = _dimension(products.select(F.col("category").alias("name")), stock_groups, "stock_group_id", "stock_group_name", "category")
-    colors = _dimension(products.select(F.col("color").alias("name")), None, "color_id", "color_name", "color")
-    assert_unique(categories, "id", ["name_key"])
-    assert_unique(colors, "id", ["name_key"])
-
-    ours_by_name = current.groupBy(natural_key("stock_item_name").alias("name_key")).agg(F.min("stock_item_id").alias("stock_item_id"))
-    resolved = (
-        products.join(ours_by_name, "name_key", "left")
-        .withColumn("matched", F.col("stock_item_id").isNotNull())
-        .withColumn(
-            "stock_item_id",
-            F.when(F.col("matched"), F.col("stock_item_id")).when(
-                F.col("name_key").isNotNull(), new_id(F.lit("product"), F.col("name_key"))
-            ),
-        )
-        .join(colors.select(natural_key("name").alias("color_key"), F.col("id").alias("color_id")), natural_key("color") == F.col("color_key"), "left")
-        .join(categories.select(natural_key("name").alias("category_key"), F.col("id").alias("stock_group_id")), natural_key("category") == F.col("category_key"), "left")
-    )
-    added = resolved.where(~F.col("matched") & F.col("name_key").isNotNull())
-    # Acquired products sharing a name become one new item.
-    new_items = added.groupBy("stock_item_id").agg(
-        F.min(F.trim("name")).alias("stock_item_name"),
-        F.min_by("color_id", "product_id").alias("color_id"),
-        money(F.min_by("list_price", "product_id")).alias("unit_price"),
-    ).withColumn("valid_from", valid_from)
-    assert_unique(added, "stock_item_id", ["name_key"])
-    new_item_groups = added.where(F.col("stock_group_id").isNotNull()).select("stock_item_id", "stock_group_id").distinct()
-    new_groups = categories.where(~F.col("matched")).select(
-        F.col("id").alias("stock_group_id"), F.col("name").alias("stock_group_name"), valid_from.alias("valid_from")
-    )
-    color_dim = colors.select(F.col("id").alias("color_id"), F.col("name").alias("color_name"))
-
-    def mapping(df: DataFrame, entity: str, source: Column, target: str) -> DataFrame:
-        return df.select(
-            F.lit(entity).alias("entity"),
-            source.cast("string").alias("source_key"),
-            F.col(target).cast("bigint").alias("target_id"),
-            F.when(F.col("matched"), F.lit("matched"))
-            .when(F.col(target).isNull(), F.lit("rejected"))
-            .otherwise(F.lit("added"))
-            .alias("action"),
-        )
-
-    key_map = (
-        mapping(resolved, "product", F.col("product_id"), "stock_item_id")
-        .unionByName(mapping(categories, "category", F.col("name"), "id"))
-        .unionByName(mapping(colors, "color", F.col("name"), "id"))
-    )
-    return new_items, new_groups, new_item_groups, color_dim, key_map
+MERGED_COLUMNS = ["source", "source_id", "stock_item_id", "product_name", "unit_price", "categories", "colors"]
 
 
-def merge_master_data(
-    people: DataFrame,
-    stock_items: DataFrame,
-    stock_groups: DataFrame,
-    acquired: AcquiredData,
-    valid_from: "Column | None" = None,
-) -> MergeResult:
-    """Merge ``acquired`` into our people, stock items and stock groups.
+def matched_products(stock_items: DataFrame, acquired: DataFrame) -> DataFrame:
+    """The acquired products with the ``stock_item_id`` of the current own item of the same name, or null.
 
-    ``valid_from`` stamps the added rows (default: the current timestamp).
+    Names are compared without case and outer white space; of several items with one name,
+    the smallest id counts.
     """
-    stamp = valid_from if valid_from is not None else F.current_timestamp().cast("timestamp_ntz")
-    new_people, people_map = merge_people(people, acquired, stamp)
-    items, groups, item_groups, colors, product_map = merge_products(stock_items, stock_groups, acquired, stamp)
-    return MergeResult(new_people, items, groups, item_groups, colors, people_map.unionByName(product_map))
+    name_key = lambda c: F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    own = stock_items.where(is_current("valid_to"))
+    first = own.groupBy(name_key("stock_item_name").alias("name_key")).agg(F.min("stock_item_id").alias("stock_item_id"))
+    return acquired.withColumn("name_key", name_key("product_name")).join(first, "name_key", "left").drop("name_key")
 
 
-MERGED_COLUMNS = ["source", "source_id", "stock_item_id", "product_name", "unit_price", "categories", "colors"]
+def new_product_id(product_id: "str | Column") -> Column:
+    return new_id(F.lit("acquired product"), product_id)
 
 
 def merged_products(stock_items: DataFrame, stock_groups: DataFrame, item_groups: DataFrame, acquired: DataFrame) -> DataFrame:
     """Own current stock items and the acquired products without a match, as one product list.
 
-    An acquired product matches the own item of the same name, without case and outer
-    white space; of several, the one with the smallest id. Its category and colour are
-    added to that item. Acquired products never match each other; a new one gets an id
-    below zero that stays the same on every run.
+    The category and colour of a matched product are added to the own item. Acquired
+    products never match each other; a new one gets an id below zero that stays the same
+    on every run.
     """
-    name_key = lambda c: F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
     own = stock_items.where(is_current("valid_to")).dropDuplicates(["stock_item_id"])
-    first = own.groupBy(name_key("stock_item_name").alias("name_key")).agg(F.min("stock_item_id").alias("stock_item_id"))
-    products = acquired.withColumn("name_key", name_key("product_name")).join(first, "name_key", "left")
+    products = matched_products(stock_items, acquired)
     added = products.where("stock_item_id IS NOT NULL").select("stock_item_id", "category", "color")
     groups = item_groups.select("stock_item_id", "stock_group_id").distinct().join(stock_groups, "stock_group_id")
     labels = groups.select("stock_item_id", F.col("stock_group_name").alias("category"), F.lit(None).cast("string").alias("color")).union(added)
@@ -260,7 +150,7 @@ def merged_products(stock_items: DataFrame, stock_groups: DataFrame, item_groups
         money("unit_price").alias("unit_price"), F.coalesce("categories", none).alias("categories"), F.coalesce("colors", none).alias("colors"),
     )
     theirs = products.where("stock_item_id IS NULL").select(
-        F.lit("acquired").alias("source"), F.col("acquired_product_id").alias("source_id"), new_id(F.lit("acquired product"), "acquired_product_id").alias("stock_item_id"),
+        F.lit("acquired").alias("source"), F.col("acquired_product_id").alias("source_id"), new_product_id("acquired_product_id").alias("stock_item_id"),
         "product_name", money("list_price").alias("unit_price"), F.array_compact(F.array("category")).alias("categories"), F.array_compact(F.array("color")).alias("colors"),
     )
     return ours.unionByName(theirs)
@@ -280,3 +170,27 @@ def load_merged_products(spark: SparkSession, source, database: str) -> DataFram
 def merged_products_run(spark: SparkSession, source) -> DataFrame:
     """The merged product list, written into a new database."""
     return load_merged_products(spark, source, new_ods(spark, "merged_products"))
+
+
+def merge_master_data(spark: SparkSession, source, database: str) -> DataFrame:
+    """Merge people and products into their targets in ``database``; returns where each acquired record went.
+
+    ``entity`` is person or product, ``acquired_id`` the acquired company's id, ``target_id``
+    the id in our master data and ``action`` whether the record matched one of ours or was
+    added. Acquired records that are the same person share a target.
+    """
+    t = as_tables(spark, source)
+    people = load_merged_people(spark, t, database).select(
+        F.lit("person").alias("entity"), F.explode("acquired_ids").alias("acquired_id"), F.col("person_id").alias("target_id"), (F.col("source") == "own").alias("matched")
+    )
+    load_merged_products(spark, t, database)
+    products = matched_products(t.stock_items, t.acquired_products).select(
+        F.lit("product").alias("entity"), F.col("acquired_product_id").alias("acquired_id"),
+        F.coalesce("stock_item_id", new_product_id("acquired_product_id")).alias("target_id"), F.col("stock_item_id").isNotNull().alias("matched"),
+    )
+    return people.unionByName(products).select("entity", "acquired_id", "target_id", F.when(F.col("matched"), "matched").otherwise("added").alias("action"))
+
+
+def merge_master_data_run(spark: SparkSession, source) -> DataFrame:
+    """The merge into a new database."""
+    return merge_master_data(spark, source, new_ods(spark, "master_data"))

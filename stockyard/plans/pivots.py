@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.functions import in_years
-from stockyard.operators import dense_pivot, sparse_pivot
-from stockyard.plans.common import current_items, distinct_lines, item_groups
+from stockyard.operators import dense_pivot, publish_snapshot, sparse_pivot, top_ranks
+from stockyard.plans.common import current_items, distinct_lines, item_groups, lines_of
+from stockyard.plans.loads import new_ods
 from stockyard.session import new_workspace
 from stockyard.sources import Tables, as_tables
 
@@ -30,11 +31,12 @@ CURRENT = "valid_to = TIMESTAMP '9999-12-31 23:59:59.999999'"
 
 def units_by_item_year(t: Tables, first: int | None = None, last: int | None = None) -> DataFrame:
     """Units sold per (stock_item_id, order_year), over orders in [first, last] if given."""
-    orders = t.sales_orders
+    orders, lines = t.sales_orders, t.order_lines
     if first is not None:
         orders = orders.where(in_years("order_date", first, last))
+        lines = lines_of(orders, lines)
     orders = orders.select("order_id", F.year("order_date").cast("int").alias("order_year"))
-    lines = t.order_lines.select("order_id", "order_line_id", "stock_item_id", "quantity")
+    lines = lines.select("order_id", "order_line_id", "stock_item_id", "quantity")
     return (
         distinct_lines(lines)
         .join(orders, "order_id", "inner")
@@ -162,6 +164,55 @@ def year_by_group_named(spark: SparkSession, source) -> DataFrame:
     ).orderBy("order_year")
 
 
+def bestsellers(t: Tables, ranks: int = 3) -> DataFrame:
+    """The items of each stock group and order year with the ``ranks`` largest quantities, ties included.
+
+    An item counts in each of its groups. Items and groups without a row of their own keep
+    their place, with a null name.
+    """
+    per_group = units_by_item_year(t).join(item_groups(t), "stock_item_id").withColumn("quantity", F.col("quantity").cast("bigint"))
+    ranked = top_ranks(per_group, ["stock_group_id", "order_year"], "quantity", ranks, "item_rank")
+    items = current_items(t).select("stock_item_id", "stock_item_name").dropDuplicates(["stock_item_id"])
+    named = ranked.join(t.stock_groups.select("stock_group_id", "stock_group_name"), "stock_group_id", "left").join(items, "stock_item_id", "left")
+    return named.select("stock_group_id", "stock_group_name", "order_year", "item_rank", "stock_item_id", "stock_item_name", "quantity")
+
+
+GROUP_BESTSELLERS_SQL = f"""
+WITH line AS (SELECT DISTINCT order_id, order_line_id, stock_item_id, quantity FROM order_lines),
+member AS (SELECT DISTINCT stock_group_id, stock_item_id FROM stock_item_groups),
+sold AS (SELECT stock_group_id, year(order_date)::INTEGER AS order_year, stock_item_id, sum(quantity)::BIGINT AS quantity
+         FROM line JOIN sales_orders USING (order_id) JOIN member USING (stock_item_id) GROUP BY ALL),
+ranked AS (SELECT *, dense_rank() OVER (PARTITION BY stock_group_id, order_year ORDER BY quantity DESC)::INTEGER AS item_rank FROM sold)
+SELECT r.stock_group_id, g.stock_group_name, r.order_year, r.item_rank, r.stock_item_id, i.stock_item_name, r.quantity
+FROM ranked r LEFT JOIN stock_groups g USING (stock_group_id)
+LEFT JOIN (SELECT DISTINCT stock_item_id, stock_item_name FROM stock_items WHERE {CURRENT}) i ON i.stock_item_id = r.stock_item_id
+WHERE item_rank <= 3
+"""
+
+
+def save_views(spark: SparkSession, source, database: str, ranks: int = 3) -> list[str]:
+    """Save the pivots and the best sellers as permanent views in ``database``.
+
+    Other sessions on the same catalog can query them. Each view shows a saved table, so
+    reading it does not scan the order lines; another run brings it up to date.
+    """
+    t = as_tables(spark, source)
+    jobs = {
+        "group_by_year": group_by_year(spark, t), "year_by_group": year_by_group(spark, t), "year_by_group_named": year_by_group_named(spark, t),
+        "group_year_quantities": group_year_quantities(spark, t), "group_bestsellers": bestsellers(t, ranks),
+    }
+    for name, rows in jobs.items():
+        publish_snapshot(rows, database, name)
+    return list(jobs)
+
+
+def group_bestsellers_run(spark: SparkSession, source, ranks: int = 3) -> DataFrame:
+    """The best sellers, read from a permanent view in a new database."""
+    database = new_ods(spark, "bestsellers")
+    publish_snapshot(bestsellers(as_tables(spark, source), ranks), database, "group_bestsellers")
+    return spark.table(f"`{database}`.group_bestsellers")
+
+
 def define_views(spark: SparkSession, source) -> list[str]:
     """Register the pivots as temporary views for SQL users: ``group_by_year``,
     ``year_by_group`` and ``year_by_group_named``. Each view is the job's plan, so a
@@ -179,7 +230,7 @@ def define_views(spark: SparkSession, source) -> list[str]:
 def _pivot_json(pivot: DataFrame) -> DataFrame:
     names = [c for c in pivot.columns if c != "order_year"]
     group = F.struct(*[F.col(f"`{n}`").alias(n) for n in names])
-    any_value = F.greatest(*[F.col(f"`{n}`").isNotNull() for n in names]) if names else F.lit(False)
+    any_value = F.coalesce(*[F.col(f"`{n}`") for n in names]).isNotNull() if names else F.lit(False)
     row = F.struct(F.col("order_year").alias("Year"), F.when(any_value, group).alias("StockGroup"))
     return pivot.agg(F.to_json(F.array_sort(F.collect_list(row))).alias("json"))
 

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockyard.functions import line_value, money
-from stockyard.operators import assert_unique, hash_key
+from stockyard.operators import hash_key
 from stockyard.plans.common import current_items, distinct_lines, distinct_po_lines
 from stockyard.plans.loads import new_ods
-from stockyard.plans.warehouse import DIM_ITEM, append_new, build_stock_item_dimension, replace_rows, table_name
+from stockyard.plans.warehouse import DIM_ITEM, append_new, build_stock_item_dimension, table_name, update_dimension
 from stockyard.sources import Tables, as_tables
 
 DIM_CUSTOMER = "dim_customer"
@@ -51,8 +51,7 @@ def build_sales_dimensions(spark: SparkSession, source, database: str) -> None:
         (DIM_CITY, city_dimension(t), "city_key", "city_id"),
         (DIM_SALESPERSON, salesperson_dimension(t), "salesperson_key", "person_id"),
     ]:
-        assert_unique(dimension, key, [natural])
-        replace_rows(spark, dimension, table_name(database, name), key, {})
+        update_dimension(spark, dimension, database, name, key, [natural], {})
 
 
 def _version_at(day: Column) -> Column:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.functions import is_current, moment
-from stockyard.operators import assert_unique, hash_key
+from stockyard.operators import assert_unique, hash_key, publish_snapshot
 from stockyard.plans.common import country_of_manufacture, distinct_po_lines
 from stockyard.sources import Tables, as_tables
 
@@ -107,15 +107,18 @@ def stock_item_dimension(t: Tables) -> DataFrame:
     )
 
 
-def replace_rows(spark: SparkSession, fresh: DataFrame, table: str, key: str, left: dict[str, Column]) -> None:
-    """Write ``fresh`` into ``table`` and keep its other rows, with the columns in ``left`` set anew.
+def update_dimension(spark: SparkSession, fresh: DataFrame, database: str, name: str, key: str, natural: list[str], left: dict[str, Column]) -> None:
+    """Publish a version of the dimension ``name`` with the rows in ``fresh`` and its other rows.
 
-    The new contents are checkpointed in shared storage before the table is replaced.
+    The other rows get the columns in ``left`` anew. Each version is a table of its own and
+    ``name`` a view on the last one, so a stop in the middle loses no row and running queries
+    go on undisturbed. A version whose ``key`` is not unique is never shown.
     """
+    table = table_name(database, name)
     if spark.catalog.tableExists(table):
         others = spark.table(table).join(fresh.select(key), key, "left_anti").withColumns(left)
-        fresh = fresh.unionByName(others.select(*fresh.columns)).checkpoint()
-    fresh.write.mode("overwrite").format("parquet").saveAsTable(table)
+        fresh = fresh.unionByName(others.select(*fresh.columns))
+    publish_snapshot(fresh, database, name, lambda rows: assert_unique(rows, key, natural))
 
 
 def build_stock_item_dimension(spark: SparkSession, source, database: str) -> None:
@@ -124,8 +127,7 @@ def build_stock_item_dimension(spark: SparkSession, source, database: str) -> No
     Keys never change. A version that the source no longer holds stays, as a past one.
     """
     dim = stock_item_dimension(as_tables(spark, source))
-    assert_unique(dim, "stock_item_key", ["stock_item_id", "valid_from"])
-    replace_rows(spark, dim, table_name(database, DIM_ITEM), "stock_item_key", {"is_current": F.lit(False)})
+    update_dimension(spark, dim, database, DIM_ITEM, "stock_item_key", ["stock_item_id", "valid_from"], {"is_current": F.lit(False)})
 
 
 def country_key(country) -> Column:
@@ -148,8 +150,7 @@ def build_country_dimension(spark: SparkSession, source, database: str) -> None:
     country that no current item has any more stays with a count of 0, as facts may name it.
     """
     dim = country_dimension(as_tables(spark, source))
-    assert_unique(dim, "country_key", ["country_of_manufacture"])
-    replace_rows(spark, dim, table_name(database, DIM_COUNTRY), "country_key", {"item_count": F.lit(0).cast("bigint")})
+    update_dimension(spark, dim, database, DIM_COUNTRY, "country_key", ["country_of_manufacture"], {"item_count": F.lit(0).cast("bigint")})
 
 
 def date_dimension(t: Tables) -> DataFrame:

@@ -2,12 +2,13 @@
 
 Load jobs (the ODS targets, the warehouse tables, streaming checkpoints) need a folder
 that every executor and the driver can reach. The cluster names one in
-``spark.checkpoint.dir``; jobs read it from the session and never fall back to a
-machine-local temporary folder.
+``spark.checkpoint.dir``; jobs read it from the session. On a cluster they never fall back
+to a machine-local temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,14 +42,19 @@ def build_session(master: str | None = None, app_name: str = "stockyard", **conf
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, from ``spark.checkpoint.dir`` (conf or context)."""
-    found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        found = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared folder, from ``spark.checkpoint.dir`` (conf or context).
+
+    Checkpoints go there too. A local session without the setting gets a new temporary
+    folder, as its driver and executors are one process; a cluster never does.
+    """
+    context = spark.sparkContext
+    found = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: load jobs need a folder shared by the cluster"
-        )
+        if not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set: load jobs need a folder shared by the cluster")
+        found = tempfile.mkdtemp(prefix="stockyard-shared-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(found)
     return found.rstrip("/")
 
 

@@ -489,12 +489,3 @@ SELECT order_id, CAST(sum(quantity * unit_price) AS DECIMAL(18,2)) AS order_tota
 FROM l GROUP BY order_id
 """
 
-STREAM_DELIVERY_DAYS_SQL = """
-SELECT ct.state_province_name,
-       CAST(trunc(sum(date_diff('day', o.order_date, CAST(i.confirmed_delivery_time AS DATE)))
-            / count(i.confirmed_delivery_time)) AS INTEGER) AS average_process_dates
-FROM invoices i JOIN sales_orders o ON i.order_id = o.order_id
-JOIN customers c ON c.customer_id = o.customer_id
-JOIN cities ct ON ct.city_id = c.delivery_city_id
-GROUP BY ct.state_province_name
-"""

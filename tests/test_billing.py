@@ -1,59 +1,107 @@
-"""Incident billing on small hand-built incidents (all of them made up for the test)."""
+"""Incident bills and payment accounts: reference SQL, and small incidents made up for the test."""
 
 from __future__ import annotations
 
+import datetime as dt
+import os
 from decimal import Decimal as D
 
-from stockyard.plans.billing import bill_incidents
-
-
-def test_bills(spark):
-    incidents = spark.createDataFrame(
-        [
-            (1, 100, True, 11, 10.0),   # ambulance transport, insured with a deductible
-            (2, 101, True, 21, 50.0),   # helicopter transport, no insurer
-            (3, 100, False, None, None),  # treated on scene: no bill
-            (4, 102, True, 41, 2.0),    # unit type without a mileage rate
-        ],
-        "incident_id bigint, patient_id bigint, transported boolean, transport_unit_id bigint, transport_miles double",
-    )
-    dispatches = spark.createDataFrame(
-        [
-            (1, 10, "Fire Engine"), (1, 11, "Ambulance"), (1, 12, "EMS Supervisor"), (1, 11, "Ambulance"),
-            (2, 21, "Helicopter"), (2, 22, "Medic Ambulance"),
-            (3, 31, "Ambulance"),
-            (4, 41, "Hovercraft"),
-        ],
-        "incident_id bigint, unit_id bigint, apparatus_type string",
-    )
-    care = spark.createDataFrame(
-        [(1, 500, "EMT"), (1, 501, "Medic"), (1, 501, "Medic"), (2, 502, "A-EMT"), (2, 503, "EMR"), (3, 504, "Medic")],
-        "incident_id bigint, crew_member_id bigint, medical_level string",
-    )
-    rates = spark.createDataFrame(
-        [
-            ("unit", "Ambulance", 400.0), ("unit", "Medic Ambulance", 600.0), ("unit", "Helicopter", 5000.0),
-            ("crew", "A-EMT", 100.0), ("crew", "Medic", 200.0),
-            ("mile", "Ambulance", 15.0), ("mile", "Medic Ambulance", 20.0), ("mile", "Helicopter", 120.0),
-        ],
-        "kind string, item string, rate double",
-    )
-    patients = spark.createDataFrame(
-        [(100, "Acme Health", 250.0), (101, None, None), (102, "Acme Health", 0.0)],
-        "patient_id bigint, insurer string, deductible double",
-    )
-    bills = {r.incident_id: r for r in bill_incidents(incidents, dispatches, care, rates, patients).collect()}
-    assert set(bills) == {1, 2, 4}
+import pytest
+from pyspark.sql import functions as F
+
+from stockyard.plans import billing
+from stockyard.sources import Tables
+from tests.conftest import data_root
+from tests.oracle import assert_same
+
+INCIDENT = """incident_id bigint, patient_id bigint, patient_name string, medical_nature string, insurer_name string, deductible decimal(18,2),
+  units array<struct<dispatch_id: bigint, apparatus: string, dispatched_at: timestamp_ntz, transported_miles: decimal(18,3)>>,
+  care_records array<struct<care_record_id: bigint, crew_member_id: bigint, medical_level: string, treatment: string, given_at: timestamp_ntz>>,
+  payments array<struct<payment_id: bigint, payer: string, amount: decimal(18,2), paid_at: timestamp_ntz>>"""
+RATES = [
+    ("unit", "Ambulance", D("400.00")), ("unit", "Helicopter", D("5000.00")), ("unit", "Fire Engine", D("300.00")),
+    ("crew", "EMT", D("50.00")), ("crew", "A-EMT", D("100.00")), ("crew", "Medic", D("200.00")),
+    ("mile", "Ambulance", D("15.55")), ("mile", "Fire Engine", D("9.00")), ("mile", "Helicopter", D("120.00")),
+]
+
+
+def day(n: int | None) -> dt.datetime | None:
+    return n and dt.datetime(2015, 1, n)
+
+
+def unit(number: int, apparatus: str, miles: str | None = None) -> tuple:
+    return (number, apparatus, day(1), miles and D(miles))
+
+
+def care(number: int, member: int, level: str) -> tuple:
+    return (number, member, level, "oxygen", day(1))
+
+
+@pytest.fixture(scope="module")
+def tables(spark):
+    """Made-up incidents: a transport with an insurer, one without, treatment on scene, and free units only."""
+    rows = [
+        (1, 7, "Ada Example", "fall", "Acme Health", D("250.00"),
+         [unit(1, "Ambulance", "1.100"), unit(1, "Ambulance", "1.100"), unit(2, "Fire Engine", "1.100"), unit(3, "Hovercraft", "3.000")],
+         [care(1, 50, "EMT"), care(2, 51, "A-EMT"), care(3, 51, "Medic"), care(4, 51, "Medic")],
+         [(1, "insurer", D("300.00"), day(5)), (1, "insurer", D("300.00"), day(5)), (2, "insurer", D("-50.00"), day(6)),
+          (3, "patient", D("300.00"), day(4)), (4, "insurer", D("10.00"), None), (5, "insurer", D("1.00"), day(6))]),
+        (2, None, None, "crash", None, D("100.00"), [unit(4, "Helicopter", "0.000")], [], []),
+        (3, 8, "Bo Example", "burn", "Acme Health", None, [unit(5, "Ambulance")], [care(5, 51, "Medic")], [(6, "patient", D("20.00"), day(2))]),
+        (4, 9, "Cy Example", "faint", "Acme Health", None, [unit(6, "Fire Engine", "2.000")], [care(6, 52, "EMT")], []),
+        (5, 9, "Cy Example", "faint", "Acme Health", None, [], [], []),
+    ]
+    frames = {"incidents": spark.createDataFrame(rows, INCIDENT), "billing_rates": spark.createDataFrame(RATES + RATES[:3], "charge_kind string, charge_name string, rate decimal(18,2)")}
+    return Tables(spark, frames=frames)
 
-    one = bills[1]
-    assert (one.unit_charge, one.crew_charge, one.mileage_charge) == (D("400.00"), D("200.00"), D("150.00"))
-    assert (one.subtotal, one.tax, one.total) == (D("750.00"), D("45.00"), D("795.00"))
-    assert (one.patient_amount, one.insurer_amount, one.status) == (D("250.00"), D("545.00"), "unpaid")
 
+def test_bills(spark, tables):
+    bills = {r.incident_id: r for r in billing.incident_bills(spark, tables).collect()}
+    assert set(bills) == {1, 2, 4}
+    one = bills[1]
+    assert (one.unit_charge, one.crew_charge, one.mile_charge) == (D("400.00"), D("200.00"), D("17.11"))  # 17.105 rounds up
+    assert (one.tax, one.total, one.patient_share, one.insurer_share) == (D("37.03"), D("654.14"), D("250.00"), D("404.14"))
+    assert (one.insurer_paid, one.patient_paid, one.insurer_open, one.patient_open, one.status) == (D("261.00"), D("300.00"), D("143.14"), D("-50.00"), "open")
     two = bills[2]
-    assert (two.unit_charge, two.crew_charge, two.mileage_charge) == (D("5600.00"), D("100.00"), D("6000.00"))
-    assert two.total == D("12402.00")
-    assert (two.patient_amount, two.insurer_amount) == (D("12402.00"), D("0.00"))
+    assert (two.total, two.patient_share, two.insurer_share, two.patient_open, two.status) == (D("5300.00"), D("5300.00"), D("0.00"), D("5300.00"), "open")
+    assert (bills[4].total, bills[4].status) == (D("0.00"), "paid")
+
+
+def test_ledger(spark, tables):
+    found = {(r.incident_id, r.payment_id): (r.share, r.balance) for r in billing.payment_ledger(spark, tables).collect()}
+    assert found == {
+        (1, 1): (D("404.14"), D("104.14")), (1, 2): (D("404.14"), D("153.14")), (1, 5): (D("404.14"), D("153.14")), (1, 4): (D("404.14"), D("143.14")),
+        (1, 3): (D("250.00"), D("-50.00")), (3, 6): (D("0.00"), D("-20.00")),
+    }
+
+
+def test_items_add_up_to_the_bills(spark, tables):
+    for source in (tables, os.path.join(data_root(), "sf0.01")):
+        items = billing.itemised_bills(spark, source)
+        sums = items.groupBy("incident_id").agg(F.sum("amount").alias("sum"))
+        apart = billing.incident_bills(spark, source).join(sums, "incident_id").where(F.abs(F.col("sum") - F.col("total")) > D("0.005"))
+        assert apart.count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, scale):
+    folder = os.path.join(data_root(), scale)
+    assert_same(billing.incident_bills(spark, folder), folder, billing.INCIDENT_BILLS_SQL)
+    assert_same(billing.payment_ledger(spark, folder), folder, billing.PAYMENT_LEDGER_SQL)
+
+
+def test_last_balance_is_what_the_bill_leaves_open(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    last = billing.payment_ledger(spark, folder).groupBy("incident_id", "payer").agg(F.max_by("balance", F.struct(F.col("paid_at").isNull(), "paid_at")).alias("balance"))
+    bills = billing.incident_bills(spark, folder).join(last, "incident_id")
+    left = F.when(F.col("payer") == "insurer", F.col("insurer_open")).otherwise(F.col("patient_open"))
+    assert bills.where(left != F.col("balance")).count() == 0 < bills.count()
+
 
-    four = bills[4]
-    assert (four.missing_rates, four.status, four.total) == (2, "rate missing", D("0.00"))
+def test_an_incident_with_very_many_units(spark, tables):
+    """One incident sends 200,000 units; they are counted in parts, not in one list."""
+    number = F.sequence(F.lit(1), F.lit(200_000))
+    sent = F.transform(number, lambda n: F.struct(n.cast("bigint").alias("dispatch_id"), F.lit("Ambulance").alias("apparatus"), F.lit(None).cast("timestamp_ntz").alias("dispatched_at"), F.lit(1).cast("decimal(18,3)").alias("transported_miles")))
+    huge = tables.incidents.where("incident_id = 2").withColumn("units", sent)
+    bill = billing.incident_bills(spark, tables.with_frames(incidents=huge)).first()
+    assert (bill.unit_charge, bill.mile_charge) == (D("80000000.00"), D("3110000.00"))

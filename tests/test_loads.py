@@ -124,3 +124,32 @@ def test_constraint_report(spark, scale):
     df = ld.stock_items_constraint_report(spark, f)
     assert df.count() == 18
     assert_same(df, f, ld.STOCK_ITEMS_CONSTRAINT_REPORT_SQL)
+
+
+def test_a_load_that_stops_leaves_no_half_loaded_day(spark, folder, monkeypatch):
+    t = Tables(spark, folder)
+    day = t.sales_orders.agg(F.min("order_date")).first()[0]
+    orders = t.sales_orders.where(F.col("order_date") == F.lit(day))
+    twice = t.with_frames(sales_orders=orders.union(orders.limit(1)))  # made up for the test: a repeated key
+    db = ld.new_ods(spark, "stopped")
+    with pytest.raises(ConstraintViolation, match="duplicate_key"):
+        ld.load_orders_day(spark, twice, db, day)
+    assert ld.read_orders(spark, db).isEmpty()
+
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(ld, "_attach", stop)
+    with pytest.raises(InterruptedError):
+        ld.load_orders_day(spark, t, db, day)
+    assert ld.read_orders(spark, db).isEmpty()
+    monkeypatch.undo()
+    ld.load_orders_day(spark, t, db, day)
+    assert ld.read_orders(spark, db).count() == orders.count() > 0
+
+
+def test_each_date_gets_one_file(spark, folder):
+    db = ld.new_ods(spark, "files")
+    ld.backfill_orders(spark, folder, db, [dt.date(2013, 1, d) for d in range(1, 11)])
+    rows = ld.read_orders(spark, db)
+    assert len(rows.inputFiles()) == rows.select("order_date").distinct().count() > 5

@@ -1,117 +1,157 @@
-"""Master-data merge on small hand-built tables (all names and addresses are made up)."""
+"""The master-data merge against a simple union-find, and on small tables made up for the test."""
 
 from __future__ import annotations
 
-import datetime as dt
-from decimal import Decimal
+import os
+import re
+from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from stockyard.plans.master_data import AcquiredData, merge_master_data
-
-CURRENT = dt.datetime(9999, 12, 31, 23, 59, 59, 999999)
-STAMP = dt.datetime(2020, 1, 1)
+from stockyard.operators import connect, publish_snapshot
+from stockyard.plans import master_data
+from stockyard.plans.loads import new_ods
+from stockyard.sources import Tables
+from tests.conftest import data_root
+
+OWN = "person_id bigint, full_name string, email_address string, phone_number string, logon_name string"
+ACQUIRED = "acquired_person_id bigint, first_name string, middle_name string, last_name string, emails array<string>, phones array<string>, logons array<string>"
+
+
+def squeeze(text):
+    return re.sub(r"\s+", "", text).lower() if isinstance(text, str) else ""
+
+
+def by_hand(people: list[dict], acquired: list[dict]) -> dict:
+    """Rows of the merged people by (source, source_id), from repeated unions of records."""
+    records = {}
+    for p in people:
+        emails, phones = [squeeze(p["email_address"])], [re.sub("[^0-9]", "", p["phone_number"] or "")]
+        records["own", p["person_id"]] = (squeeze(p["full_name"]), emails, phones, [p["logon_name"]])
+    for a in acquired:
+        emails, phones = [squeeze(e) for e in a["emails"]], [re.sub("[^0-9]", "", n or "") for n in a["phones"]]
+        records["acquired", a["acquired_person_id"]] = (squeeze(a["first_name"]) + squeeze(a["last_name"]), emails, phones, list(a["logons"]))
+    owners = Counter(("e", c) for k, r in records.items() if k[0] == "own" for c in set(r[1])) + Counter(("p", c) for k, r in records.items() if k[0] == "own" for c in set(r[2]))
+    root = {k: k for k in records}
+
+    def find(k):
+        while root[k] != k:
+            k = root[k]
+        return k
+
+    seen = {}
+    for k, (name, emails, phones, _) in records.items():
+        for contact in [("e", c) for c in emails] + [("p", c) for c in phones]:
+            if name and contact[1] and owners[contact] < 2:
+                root[find(k)] = find(seen.setdefault((name, contact), k))
+    groups = defaultdict(list)
+    for k in records:
+        groups[find(k)].append(k)
+    rows = {}
+    for members in groups.values():
+        own = sorted(k for k in members if k[0] == "own")
+        theirs = sorted(k for k in members if k[0] == "acquired")
+        head = own[0] if own else theirs[0]
+        for k in [head, *own[1:]]:
+            parts = [k, *theirs] if k == head else [k]
+            lists = [tuple(sorted({v for p in parts for v in records[p][i] if v and (i != 3 or v != "no-logon")})) for i in (1, 2, 3)]
+            rows[k] = (tuple(i for _, i in theirs) if k == head else (), *lists)
+    return rows
+
+
+def found(df) -> dict:
+    return {(r.source, r.source_id): (tuple(r.acquired_ids), tuple(r.emails), tuple(r.phones), tuple(r.logons)) for r in df.collect()}
 
 
 @pytest.fixture(scope="module")
-def merged(spark):
-    people = spark.createDataFrame(
-        [(1, "Ann Lee", "ann@ours.example"), (2, "Ann Lee", "ANN@ours.example"), (3, "Bob Roe", None)],
-        "person_id bigint, full_name string, email_address string",
-    )
-    items = spark.createDataFrame(
-        [
-            (100, "Mug  ", 3, dt.datetime(2013, 1, 1), CURRENT),
-            (102, "mug", None, dt.datetime(2013, 1, 1), CURRENT),
-            (101, "Cap", None, dt.datetime(2013, 1, 1), dt.datetime(2015, 1, 1)),
-        ],
-        "stock_item_id bigint, stock_item_name string, color_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz",
-    )
-    groups = spark.createDataFrame([(1, "Novelty Items"), (2, "Clothing")], "stock_group_id bigint, stock_group_name string")
-    acquired = AcquiredData(
-        people=spark.createDataFrame(
-            [(10, "Ann", "Lee"), (11, "Cy", "Dee"), (12, "Eve", None), (12, "Eve", None)],
-            "business_entity_id bigint, first_name string, last_name string",
-        ),
-        emails=spark.createDataFrame(
-            [(10, " Ann@Ours.Example "), (11, "cy@acq.example"), (11, "a-cy@acq.example"), (12, "  ")],
-            "business_entity_id bigint, email_address string",
-        ),
-        phones=spark.createDataFrame(
-            [(11, "c1", "Cell"), (11, "w1", "Work"), (11, "f1", "Fax"), (10, "h1", "Home"), (12, None, "Work")],
-            "business_entity_id bigint, phone_number string, phone_type string",
-        ),
-        logons=spark.createDataFrame([(11, "cy")], "business_entity_id bigint, login_id string"),
-        products=spark.createDataFrame(
-            [
-                (1, " MUG", "Red", "novelty items", 5.0),
-                (2, "Cap", "red ", "Bikes", 7.5),
-                (3, "cap", None, None, 8.0),
-                (4, None, "Blue", "Bikes", 1.0),
-                (4, None, "Blue", "Bikes", 1.0),
-            ],
-            "product_id bigint, name string, color string, category string, list_price double",
-        ),
+def made(spark):
+    """Made-up people: chains over several contacts, a shared office phone and repeated names."""
+    people = [
+        (1, " Ann  Lee", "ann@ours.example", "555-0001", "ann"), (2, "ann lee", "lee@ours.example", "(555) 0002", "no-logon"),
+        (3, "Bob Roe", None, "555-0100", None), (4, "Bob Roe", "b@ours.example", "555 0100", "bob"), (5, "Cy Dee", "", "", ""),
+    ]
+    acquired = [
+        (1, "Ann", "M", "Lee", ["ANN@ours.example ", None], [], ["acq\\ann"]),      # own person 1, and linked to 2 through 6
+        (6, "Ann", None, "Lee", ["lee@ours.example", "ann@ours.example"], ["x"], []),
+        (2, "Bob", None, "Roe", [], ["5550100"], []),                                # two own people have this phone
+        (3, "Cy", None, "Dee", [""], [""], ["cy"]),
+        (9, "Eve", None, "Fox", ["eve@a.example"], ["1"], []), (8, "Eve", None, "Fox", ["fox@a.example"], ["1", "2"], ["eve"]),
+        (7, "eve", None, "FOX", [], ["2"], ["eve"]), (4, "Gil", None, "Fox", ["eve@a.example"], ["2"], []),
+    ]
+    return people, acquired
+
+
+def test_people_are_merged(spark, made):
+    own, theirs = spark.createDataFrame(made[0], OWN), spark.createDataFrame(made[1], ACQUIRED)
+    rows = found(master_data.merged_people(own, theirs))
+    assert rows == by_hand([r.asDict() for r in own.collect()], [r.asDict() for r in theirs.collect()])
+    assert rows["own", 1][0] == (1, 6) and rows["own", 2][0] == () and rows["own", 3][0] == rows["own", 4][0] == ()
+    assert rows["acquired", 7] == ((7, 8, 9), ("eve@a.example", "fox@a.example"), ("1", "2"), ("eve",))
+    assert ("acquired", 4) in rows and ("acquired", 3) in rows and ("acquired", 2) in rows
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_people_equal_a_merge_by_hand(spark, scale):
+    folder = os.path.join(data_root(), scale)
+    read = lambda name: [{k: None if v is None or v is pd.NaT else v for k, v in row.items()} for row in pd.read_parquet(os.path.join(folder, f"{name}.parquet")).to_dict("records")]
+    merged = master_data.merged_people_run(spark, folder)
+    assert merged.columns == master_data.PEOPLE_COLUMNS
+    assert found(merged) == by_hand(read("people"), read("acquired_people"))
+    assert merged.select("person_id").distinct().count() == merged.count()
+    assert merged.where("source = 'own' AND person_id <> source_id").count() == 0
+
+
+def test_ids_are_kept_when_people_are_added(spark, made):
+    database = new_ods(spark, "people_test")
+    tables = Tables(spark, frames={"people": spark.createDataFrame(made[0], OWN), "acquired_people": spark.createDataFrame(made[1], ACQUIRED)})
+    first = master_data.load_merged_people(spark, tables, database).collect()
+    assert sorted(master_data.load_merged_people(spark, tables, database).collect()) == sorted(first)
+    more = [*made[1], (5, "Eve", None, "Fox", [], ["1"], [])]  # now the smallest id of its group
+    later = master_data.load_merged_people(spark, tables.with_frames(acquired_people=spark.createDataFrame(more, ACQUIRED)), database).collect()
+    [eve] = [r for r in later if r.source_id == 5 and r.source == "acquired"]
+    assert eve.acquired_ids == [5, 7, 8, 9] and eve.person_id == next(r.person_id for r in first if r.acquired_ids == [7, 8, 9])
+    assert len(later) == len(first)
+
+
+def test_every_acquired_record_gets_a_place(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    moved = master_data.merge_master_data_run(spark, folder)
+    counts = {r.entity: r["count"] for r in moved.groupBy("entity").count().collect()}
+    tables = Tables(spark, folder)
+    assert counts == {"person": tables.acquired_people.count(), "product": tables.acquired_products.count()}
+    assert {r[0] for r in moved.select("action").distinct().collect()} == {"matched", "added"}
+    assert moved.where((F.col("action") == "added") != (F.col("target_id") < 0)).count() == 0
+
+
+def test_a_contact_that_very_many_people_share(spark):
+    """Half of 40,000 people have one name and phone: they become one group without forming pairs."""
+    rows = spark.range(40_000).select(
+        F.col("id").alias("acquired_person_id"), F.when(F.col("id") % 2 == 0, "Ann").otherwise(F.col("id").cast("string")).alias("first_name"), F.lit(None).cast("string").alias("middle_name"),
+        F.lit("Lee").alias("last_name"), F.array().cast("array<string>").alias("emails"), F.array(F.lit("555")).alias("phones"), F.array().cast("array<string>").alias("logons"),
     )
-    result = merge_master_data(people, items, groups, acquired, F.lit(STAMP).cast("timestamp_ntz"))
-    result.inputs = {"people": people, "items": items, "groups": groups, "acquired": acquired}
-    return result
+    merged = master_data.merged_people(spark.createDataFrame([], OWN), rows)
+    assert sorted(r[0] for r in merged.select(F.size("acquired_ids")).collect())[-2:] == [1, 20_000]
 
 
-def _map(result, entity):
-    rows = result.key_map.where(F.col("entity") == entity).collect()
-    return {r.source_key: (r.target_id, r.action) for r in rows}
+def test_snapshots_survive_a_failed_check(spark):
+    database = new_ods(spark, "snapshots")
+    publish_snapshot(spark.range(3), database, "numbers")
+    table = f"`{database}`.numbers"
+    before = spark.table(table)
 
+    def refuse(rows):
+        raise ValueError(rows.count())
 
-def test_people_match_on_email_regardless_of_case_and_blanks(merged):
-    people = _map(merged, "person")
-    assert people["10"] == (1, "matched")
-    assert people["11"][1] == people["12"][1] == "added"
-    assert people["11"][0] < 0 and people["12"][0] < 0 and people["11"][0] != people["12"][0]
+    with pytest.raises(ValueError, match="4"):
+        publish_snapshot(spark.range(4), database, "numbers", refuse)
+    assert spark.table(table).count() == 3
+    publish_snapshot(spark.table(table).union(spark.range(5, 7)), database, "numbers")
+    assert spark.newSession().table(table).count() == 5 and before.count() == 3
 
 
-def test_added_people_carry_email_phones_and_logon(merged):
-    rows = {r.full_name: r for r in merged.new_people.collect()}
-    assert set(rows) == {"Cy Dee", "Eve"}
-    cy, eve = rows["Cy Dee"], rows["Eve"]
-    assert (cy.email_address, cy.phone_number, cy.fax_number, cy.logon_name, cy.is_permitted_to_logon) == (
-        "a-cy@acq.example", "w1", "f1", "a-cy@acq.example", True
-    )
-    assert (eve.email_address, eve.phone_number, eve.logon_name, eve.is_permitted_to_logon) == (None, None, "NO LOGON", False)
-    assert cy.valid_from == STAMP
-
-
-def test_products_match_current_items_by_trimmed_name(merged):
-    products = _map(merged, "product")
-    assert products["1"] == (100, "matched")
-    assert products["2"][1] == products["3"][1] == "added"
-    assert products["2"][0] == products["3"][0] != 101
-    assert products["4"] == (None, "rejected")
-    items = merged.new_stock_items.collect()
-    assert len(items) == 1
-    assert (items[0].stock_item_name, items[0].unit_price) == ("Cap", Decimal("7.50"))
-
-
-def test_categories_and_colours(merged):
-    categories = _map(merged, "category")
-    assert categories["novelty items"] == (1, "matched")
-    assert categories["Bikes"][1] == "added" and categories["Bikes"][0] < 0
-    colours = {r.color_name: r.color_id for r in merged.colors.collect()}
-    assert set(colours) == {"Red", "Blue"} and max(colours.values()) < 0
-    [group] = merged.new_stock_groups.collect()
-    assert group.stock_group_name == "Bikes"
-    links = merged.new_item_groups.collect()
-    assert [(r.stock_item_id, r.stock_group_id) for r in links] == [(_map(merged, "product")["2"][0], categories["Bikes"][0])]
-
-
-def test_merging_again_gives_the_same_ids(spark, merged):
-    again = merge_master_data(
-        merged.inputs["people"], merged.inputs["items"], merged.inputs["groups"], merged.inputs["acquired"],
-        F.lit(STAMP).cast("timestamp_ntz"),
-    )
-    def rows(df):
-        return sorted(map(tuple, df.collect()), key=str)
-
-    assert rows(again.key_map) == rows(merged.key_map)
-    assert rows(again.new_people) == rows(merged.new_people)
+def test_components(spark):
+    edges = [(i, i + 1) for i in range(50)] + [(100, 100 + i) for i in range(20)] + [(7, 7)]
+    roots = {r.node: r.root for r in connect(spark.createDataFrame(edges, "u long, v long")).collect()}
+    assert roots == {**{i: 0 for i in range(51)}, **{100 + i: 100 for i in range(20)}}

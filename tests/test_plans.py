@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stockyard.functions import int_mean, trimmed_length
-from stockyard.plans import pivots
+from stockyard.plans import json_reports, pivots
 from stockyard.plans import reports as r
 from tests.conftest import data_root
 from tests.test_reports_oracle import CASES
@@ -31,9 +31,14 @@ def folder():
     return os.path.join(data_root(), "sf0.001")
 
 
-@pytest.mark.parametrize("name", sorted(CASES))
+JOBS = {name: case[0] for name, case in CASES.items()} | {
+    job.__name__: job for job in (r.lapsed_customers_as_written, r.not_sold_in_states, r.delivery_days, r.delivery_days_monthly)
+}
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
 def test_plan_stays_in_the_jvm_without_cartesian_products(spark, folder, name):
-    plan = _plan(CASES[name][0](spark, folder))
+    plan = _plan(JOBS[name](spark, folder))
     assert not [f for f in FORBIDDEN if f in plan]
 
 
@@ -51,6 +56,14 @@ def test_year_filter_reaches_the_scan(spark, folder, job, table):
     assert scans and any("GreaterThanOrEqual(order_date" in s and "LessThan(order_date" in s for s in scans)
 
 
+@pytest.mark.parametrize(
+    "job", [r.overbought_items, r.light_buyers, r.not_sold_in_states, r.top_item_per_city, json_reports.sales_by_origin, pivots.group_by_year, pivots.year_by_group]
+)
+def test_order_id_range_reaches_the_scan_of_the_lines(spark, folder, job):
+    scans = [line for line in _plan(job(spark, folder)).splitlines() if "order_lines.parquet" in line and "purchase" not in line]
+    assert scans and all("GreaterThanOrEqual(order_id" in s and "LessThanOrEqual(order_id" in s for s in scans)
+
+
 @pytest.mark.parametrize(
     "job, keys",
     [

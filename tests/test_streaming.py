@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stockyard.plans import purchase_docs
 from stockyard.plans.loads import new_ods, read_orders
+from stockyard.plans.reports import delivery_days
 from stockyard.session import new_workspace
 from stockyard.sources import Tables
 from stockyard.streaming import jobs
@@ -123,8 +124,9 @@ def test_delivery_days_stream_includes_late_invoices(spark, odd):
     _write_parts(table, feed, "invoices", range(2, 3), 3)
     _write_parts(table, feed, "invoices-again", range(0, 3), 3)
     _run(jobs.delivery_days_stream(spark, t, db, checkpoint, feed=jobs.table_stream(spark, feed)))
-    assert_same(jobs.delivery_days_current(spark, db), odd, jobs.STREAM_DELIVERY_DAYS_SQL)
-    assert_same(jobs.delivery_days_current(spark, db, snapshot=snapshot), odd, jobs.STREAM_DELIVERY_DAYS_SQL)
+    batch = norm_rows(map(tuple, delivery_days(spark, odd).collect()))
+    for current in (jobs.delivery_days_current(spark, db), jobs.delivery_days_current(spark, db, snapshot=snapshot)):
+        assert norm_rows(map(tuple, current.collect())) == batch
 
 
 def test_purchase_docs_stream_ingests_each_file_once(spark, odd):
@@ -170,8 +172,6 @@ def test_edited_order_arriving_again_is_not_inserted_twice(spark, odd):
 
 
 def test_delivery_days_latest_counts_the_latest_version_once(spark, odd):
-    from stockyard.plans.reports import delivery_days
-
     feed = tempfile.mkdtemp(prefix="feed-invoice-versions-")
     table = _feed(odd, "invoices")
     db, checkpoint = new_ods(spark, "latest_test"), new_workspace(spark, "latest-test-ck")
@@ -215,4 +215,4 @@ def test_replayed_latest_delivery_batch_counts_once(spark, odd):
     write(invoices, 0)
     write(invoices, 1)
     assert norm_rows(map(tuple, jobs.delivery_days_latest_current(spark, db).collect())) == once
-    assert_same(jobs.delivery_days_latest_current(spark, db), odd, jobs.STREAM_DELIVERY_DAYS_SQL)
+    assert once == norm_rows(map(tuple, delivery_days(spark, odd).collect()))
