@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.llm.text import table
+from stockyard.session import shared_dir
 
 _BUCKETS = 1 << 16
 _HASH_BITS = 56
@@ -102,6 +103,7 @@ def repeated_lines(docs: DataFrame, *, width: int = 5, percent: int = 80) -> Dat
     many different lines share a shingle, each is compared with those of the earliest
     document there; only lines that this leaves open are compared with all earlier ones.
     """
+    shared_dir(docs.sparkSession)
     lines = _prefixes(_lines(docs), width, percent).checkpoint().where("size IS NOT NULL")
     first = F.min(F.struct("doc_id", "line_no", "size", "prefix")).alias("first")
     sets = lines.groupBy("line_set").agg(first, F.count("*").alias("copies")).select("line_set", "copies", "first.*").checkpoint()

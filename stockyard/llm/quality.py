@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.llm.text import table
+from stockyard.llm.text import labelled, table
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SHARES = {
@@ -153,13 +153,13 @@ def boost(
     return Forest(feature, threshold, value, base)
 
 
-def fit(labelled: DataFrame, *, max_examples: int = 50_000, **options: float) -> Forest:
-    """Train on ``labelled`` (``doc_id``, ``text``, ``label`` 0 or 1).
+def fit(examples: DataFrame, *, max_examples: int = 50_000, **options: float) -> Forest:
+    """Train on ``examples`` (``doc_id``, ``text``, ``label`` 0 or 1).
 
     The statistics of at most ``max_examples`` rows, chosen by a hash of their id, come
     to one place for training. Rows without a label are ignored.
     """
-    rows = labelled.where("label IS NOT NULL")
+    rows = examples.where("label IS NOT NULL")
     order = F.xxhash64("doc_id")
     last = rows.select(order.alias("at")).orderBy("at").limit(max_examples).agg(F.max("at")).first()[0]
     sample = rows.where(order <= F.lit(last)).select(order.alias("at"), "label", statistics_of(F.col("text")).alias("s"))
@@ -190,8 +190,8 @@ def judge(docs: DataFrame, model: Forest, *, threshold: float = 0.5) -> DataFram
     return scored.select("doc_id", *COUNTS, failed.alias("base_failed"), (~failed & (F.col("quality") >= threshold)).alias("kept"), "quality")
 
 
-def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """The verdict on every document, learned from the labelled ones."""
+def document_quality(spark: SparkSession, folder: str, max_examples: int = 50_000) -> DataFrame:
+    """The verdict on every document, learned from up to ``max_examples`` labelled ones."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     labels = table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    return judge(docs, fit(docs.join(labels, "doc_id")))
+    return judge(docs, fit(labelled(docs, labels, max_examples)))

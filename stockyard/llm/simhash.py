@@ -21,8 +21,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.llm.components import connect
 from stockyard.llm.text import LOWER, table
+from stockyard.operators import connect
+from stockyard.session import shared_dir
 
 
 def _fingerprint(text: str | None, width: int) -> int:
@@ -101,6 +102,7 @@ def group(docs: DataFrame, *, width: int = 3, distance: int = 2) -> DataFrame:
     component is the smallest id that links lead to, the document's own included. The
     fingerprint is given as 16 hexadecimal digits.
     """
+    shared_dir(docs.sparkSession)
     prints = docs.select("doc_id", fingerprint_of(F.col("text"), width).alias("print")).checkpoint()
     distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
     pairs = near_pairs(distinct.select("print"), distance)

@@ -24,9 +24,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.llm.components import connect
 from stockyard.llm.text import table
 from stockyard.llm.vectors import matrix, usable
+from stockyard.operators import connect
+from stockyard.session import shared_dir
 
 #: Dimensions of a block; four coordinates of 16 bits share a long.
 _BLOCK = 8
@@ -155,6 +156,7 @@ def link(rows: DataFrame, *, cosine: float = 0.93, width: int = 64) -> DataFrame
     nor do those without a label. Rows that repeat an id count as one vector, the one with
     the largest label and vector; rows without an id are left out.
     """
+    shared_dir(rows.sparkSession)
     angle = float(np.arccos(cosine))
     every = rows.where("vec_id IS NOT NULL").groupBy("vec_id").agg(F.max(F.struct("label", "embedding")).alias("r")).select("vec_id", "r.label", "r.embedding").checkpoint()
     sound = every.where(F.col("label").isNotNull() & usable(F.col("embedding"), width, np.finfo(float).max) & F.exists("embedding", lambda x: x != 0))

@@ -66,6 +66,30 @@ def _blocks(data: np.ndarray, at: np.ndarray, inside: np.ndarray) -> Iterator[tu
         lo = hi
 
 
+def text_slices(texts: pa.Array, size: int = 1 << 22) -> Iterator[pa.Array]:
+    """A column of texts in slices of up to ``size`` bytes; a longer text is a slice of its own.
+
+    Work on a slice takes many times its bytes, while a batch from Spark holds thousands of
+    texts of any length.
+    """
+    ends, at = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)), 0
+    while at < len(texts):
+        before = ends[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield texts[at:to]
+        at = to
+
+
+def labelled(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """The texts of up to ``most`` labelled documents, chosen by a hash of their id, with ``label``.
+
+    The documents are chosen from the short table of labels and sent to all tasks as a list
+    of at most that many ids, so no text is shuffled to meet its label.
+    """
+    chosen = labels.where("label IS NOT NULL").orderBy(F.xxhash64("doc_id")).limit(most)
+    return docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
+
+
 def word_hashes(texts: pa.Array, marks: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hash every word of a column of texts.
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.llm.text import fold, mix, table, word_hashes
+from stockyard.llm.text import fold, labelled, mix, table, text_slices, word_hashes
 
 #: A document counts as toxic from this score on.
 THRESHOLD = 0.3
@@ -74,25 +74,29 @@ def ftrl(
     return w[:size], float(w[size])
 
 
-def fit(labelled: DataFrame, *, max_examples: int = 20_000, bits: int = 20, **options: float) -> ToxicityModel:
-    """Fit on ``labelled`` (``doc_id``, ``text``, ``label`` 0 or 1).
+def fit(examples: DataFrame, *, max_examples: int = 20_000, bits: int = 20, **options: float) -> ToxicityModel:
+    """Fit on ``examples`` (``doc_id``, ``text``, ``label`` 0 or 1).
 
     At most ``max_examples`` rows are used, chosen by a hash of their id, and one task
     trains on their feature numbers. Rows without a label are ignored; without any
     labelled row every text scores 0.5.
     """
-    rows = labelled.where("label IS NOT NULL")
+    rows = examples.where("label IS NOT NULL")
     order = F.xxhash64("doc_id")
     last = rows.select(order.alias("at")).orderBy("at").limit(max_examples).agg(F.max("at")).first()[0]
     sample = rows.where(order <= F.lit(last)).select(order.alias("at"), "label", "text")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, row = _features(batch["text"], bits)
-            keys = np.unique(row << bits | found)
-            cuts = np.searchsorted(keys, np.arange(len(batch) + 1) << bits)
-            lists = pa.ListArray.from_arrays(cuts.astype(np.int32), (keys & ((1 << bits) - 1)).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([batch["at"], batch["label"], lists], ["at", "label", "features"])
+            at = 0
+            for texts in text_slices(batch["text"]):
+                found, row = _features(texts, bits)
+                keys = np.unique(row << bits | found)
+                cuts = np.searchsorted(keys, np.arange(len(texts) + 1) << bits)
+                lists = pa.ListArray.from_arrays(cuts.astype(np.int32), (keys & ((1 << bits) - 1)).astype(np.int32))
+                about = batch.slice(at, len(texts))
+                yield pa.RecordBatch.from_arrays([about["at"], about["label"], lists], ["at", "label", "features"])
+                at += len(texts)
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         data = pd.concat([pd.DataFrame({"at": [], "label": [], "features": []}), *batches]).sort_values("at", kind="stable")
@@ -108,24 +112,27 @@ def fit(labelled: DataFrame, *, max_examples: int = 20_000, bits: int = 20, **op
 def toxicity_of(text: Column, model: ToxicityModel) -> Column:
     """The probability from 0 to 1 that a text is toxic; a null or empty text gets the bias alone."""
 
-    @F.arrow_udf("double")
-    def scored(texts: pa.Array) -> pa.Array:
+    def score(texts: pa.Array, known: np.ndarray) -> np.ndarray:
         found, row = _features(texts, model.bits)
-        known = np.zeros(1 << model.bits, bool)
-        known[model.features] = True
         hit = known[found]
         keys = np.unique(row[hit] << model.bits | found[hit])
         weight = model.weights[np.searchsorted(model.features, keys & ((1 << model.bits) - 1))]
         total = np.bincount(keys >> model.bits, weight, len(texts)) + model.bias
-        return pa.array(1 / (1 + np.exp(-np.clip(total, -35, 35))))
+        return 1 / (1 + np.exp(-np.clip(total, -35, 35)))
+
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
+        known = np.zeros(1 << model.bits, bool)
+        known[model.features] = True
+        return pa.array(np.concatenate([np.zeros(0), *(score(part, known) for part in text_slices(texts))]))
 
     return scored(text)
 
 
-def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The labelled documents that are not held out."""
+def labelled_documents(spark: SparkSession, folder: str, max_examples: int = 20_000) -> DataFrame:
+    """Up to ``max_examples`` labelled documents that are not held out."""
     labels = table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label")).where(fold(F.col("doc_id"), 4) != 2)
-    return table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
+    return labelled(table(spark, folder, "documents"), labels, max_examples)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from stockyard.llm.text import table
 from stockyard.llm.vectors import kept_rows, slices, summed, vectors_of
+from stockyard.session import shared_dir
 
 
 class Codebook:
@@ -120,6 +121,7 @@ def compress(rows: DataFrame, *, width: int = 64, parts: int = 16, entries: int
 
 def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The code of every embedding, its error, and the error summed over each label."""
+    shared_dir(spark)
     coded = compress(table(spark, folder, "embeddings").select("vec_id", "embedding", "label")).checkpoint()
     per_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
     joined = coded.join(per_label, F.col("label").eqNullSafe(F.col("same")))

@@ -15,8 +15,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from stockyard.llm import context_mixing, decontaminate, language_id, line_dedup, pieces, pseudonyms, quality, sharding, simhash, toxicity
-from stockyard.llm.components import connect
-from stockyard.llm.text import fold
+from stockyard.llm.text import fold, text_slices
+from stockyard.operators import connect
 
 WORDS = {
     "en": "the and of with from house river stone green window table morning walking thinking".split(),
@@ -77,6 +77,30 @@ def test_toxic_documents_are_found_on_held_out_rows(spark, docs, empty):
     assert toxicity.drop_toxic(docs, toxicity.fit(empty), 0.6).count() == docs.count()
 
 
+def test_texts_score_alike_alone_and_in_a_batch(spark):
+    """A batch of long texts is worked on in slices; none of them changes a score."""
+    import pyarrow as pa
+
+    texts = [None, "", "nitwit at the river " * 90_000, *[text for _, text, *_ in make_rows(40)], "é" * 3_000_000, "nitwit"]
+    parts = list(text_slices(pa.array(texts), 1000))
+    assert [t for part in parts for t in part.to_pylist()] == texts and all(len(p) == 1 or sum(len((t or "").encode()) for t in p.to_pylist()) <= 1000 for p in parts)
+    model = toxicity.fit(spark.createDataFrame(make_rows(400, 8), "doc_id long, text string, lang string, label int"))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    score = lambda df: {r["doc_id"]: r["s"] for r in df.select("doc_id", toxicity.toxicity_of(F.col("text"), model).alias("s")).collect()}
+    assert score(rows) == score(rows.repartition(len(texts), "doc_id"))
+
+
+def test_base_rules_of_quality(spark, empty):
+    """Documents made up for the test: too short, mostly repeated, and sound."""
+    sound = " ".join(f"word{i}" for i in range(50))
+    rows = spark.createDataFrame([(1, sound), (2, sound.rsplit(" ", 1)[0]), (3, "same three words " * 40), (4, None), (5, sound + " a b c a b c" * 4)], "doc_id long, text string")
+    always = quality.boost(np.zeros((0, len(quality.SHARES))), np.zeros(0), [0] * len(quality.SHARES))
+    found = {r["doc_id"]: (r["base_failed"], r["kept"]) for r in quality.judge(rows, always, threshold=0.5).collect()}
+    assert found == {1: (False, True), 2: (True, False), 3: (True, False), 4: (True, False), 5: (False, True)}
+    assert not any(r["kept"] for r in quality.judge(rows, always, threshold=0.6).collect())
+    assert quality.judge(empty, always).count() == 0
+
+
 def brute_fingerprint(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
