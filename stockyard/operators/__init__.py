@@ -6,6 +6,7 @@ from stockyard.operators.keys import assert_unique, hash_key, new_id
 from stockyard.operators.pivot import dense_pivot, sparse_pivot
 from stockyard.operators.publish import publish_snapshot
 from stockyard.operators.ranking import top_per_group, top_ranks
+from stockyard.operators.running import running_total
 from stockyard.operators.validate import ConstraintViolation, Rule, check_rules, count_violations
 
 __all__ = [
@@ -20,6 +21,7 @@ __all__ = [
     "hash_key",
     "new_id",
     "publish_snapshot",
+    "running_total",
     "sparse_pivot",
     "top_per_group",
     "top_ranks",

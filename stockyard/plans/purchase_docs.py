@@ -210,9 +210,12 @@ TABLES = {
 }
 
 
-def _append_new(spark: SparkSession, df: DataFrame, table: str, keys: list[str], bucketed: bool = False) -> None:
+def _append_new(spark: SparkSession, df: DataFrame, table: str, keys: list[str], bucketed: bool = False, within: "Column | None" = None) -> None:
     """Append rows whose ``keys`` are not yet in ``table`` (created on first use).
 
+    ``within`` limits the rows of ``table`` that can have such a key. As a range of file
+    numbers it lets the scan skip what earlier batches wrote.
+
     With ``bucketed`` the table is created bucketed on ``keys`` (as many buckets as the
     session's shuffle partitions), so later key lookups shuffle only the new rows; its
     keys are never null. In other tables a null key equals another.
@@ -222,7 +225,8 @@ def _append_new(spark: SparkSession, df: DataFrame, table: str, keys: list[str],
         if bucketed:
             writer = writer.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys).sortBy(*keys)
         writer.saveAsTable(table)
-    existing = spark.table(table).select(*keys)
+    existing = spark.table(table)
+    existing = (existing if within is None else existing.where(within)).select(*keys)
     known = keys if bucketed else reduce(and_, [df[k].eqNullSafe(existing[k]) for k in keys])
     df.join(existing, known, "left_anti").select(*df.columns).write.insertInto(table)
 
@@ -231,7 +235,7 @@ def ingest(spark: SparkSession, source, database: str, docs: DataFrame | None =
     """Ingest purchase-order files into ``database``: records, quarantine, items, orders, lines.
 
     Files whose ``doc_id`` is in the files table are skipped, so a repeated file is
-    ingested once. The files table is written last, after every other table; each
+    ingested once; only records in the batch's range of file numbers are looked up. The files table is written last, after every other table; each
     earlier append adds only keys not yet present, so a run stopped part-way is simply
     run again. New items get a negative id hashed from their trimmed name, which no
     stock item of the source has.
@@ -240,15 +244,17 @@ def ingest(spark: SparkSession, source, database: str, docs: DataFrame | None =
     docs = t.purchase_order_docs if docs is None else docs
     rec_table, rej_table = f"`{database}`.`{TABLES['records']}`", f"`{database}`.`{TABLES['rejects']}`"
     files_table = f"`{database}`.`{TABLES['files']}`"
+    first, last = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
+    batch = F.lit(False) if first is None else F.col("doc_id").between(F.lit(first), F.lit(last))
     if spark.catalog.tableExists(files_table):
-        docs = docs.join(spark.table(files_table).select("doc_id"), "doc_id", "left_anti")
+        docs = docs.join(spark.table(files_table).where(batch).select("doc_id"), "doc_id", "left_anti")
 
     records, unreadable = shred(docs)
     records = records.persist()
     try:
         accepted = match_items(records.where(F.col("reason").isNull()), t)
         rejects = unreadable.unionByName(records.where(F.col("reason").isNotNull()).select("doc_id", "record_index", "reason"))
-        _append_new(spark, rejects, rej_table, ["doc_id", "record_index"])
+        _append_new(spark, rejects, rej_table, ["doc_id", "record_index"], within=batch)
 
         items = new_items_from(accepted).withColumn("stock_item_id", new_id("stock_item_name"))
         assert_unique(items, "stock_item_id", ["stock_item_name"])
@@ -267,15 +273,15 @@ def ingest(spark: SparkSession, source, database: str, docs: DataFrame | None =
             "delivery_method", "expected_delivery_date", "supplier_reference",
         )
         lines = resolved.select(
-            po_key.alias("purchase_order_line_id"), po_key.alias("purchase_order_id"),
+            po_key.alias("purchase_order_line_id"), po_key.alias("purchase_order_id"), "doc_id",
             F.col("resolved_item_id").alias("stock_item_id"), "outer_package_ids", "quantity_per_outer",
             "unit_price", "tax_rate",
         )
-        _append_new(spark, orders, f"`{database}`.`{TABLES['orders']}`", ["purchase_order_id"], bucketed=True)
-        _append_new(spark, lines, f"`{database}`.`{TABLES['lines']}`", ["purchase_order_line_id"], bucketed=True)
-        _append_new(spark, accepted, rec_table, ["doc_id", "record_index"], bucketed=True)
+        _append_new(spark, orders, f"`{database}`.`{TABLES['orders']}`", ["purchase_order_id"], bucketed=True, within=batch)
+        _append_new(spark, lines, f"`{database}`.`{TABLES['lines']}`", ["purchase_order_line_id"], bucketed=True, within=batch)
+        _append_new(spark, accepted, rec_table, ["doc_id", "record_index"], bucketed=True, within=batch)
         files = docs.groupBy("doc_id").agg(F.min("file_name").alias("file_name"), F.min("received_at").alias("received_at"))
-        _append_new(spark, files, files_table, ["doc_id"])
+        _append_new(spark, files, files_table, ["doc_id"], within=batch)
     finally:
         records.unpersist()
 
