@@ -128,8 +128,14 @@ def remove_repeated(docs: DataFrame, *, width: int = 5, percent: int = 80) -> Da
     Every document stays, also one that keeps no line: its text is then empty. Nulls stay null.
     """
     gone = repeated_lines(docs.select("doc_id", "text"), width=width, percent=percent)
-    gone = gone.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("line_no").alias("_gone"))
-    kept = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda _, i: ~F.array_contains(gone["_gone"], i)), "\n")
+    word, bit = F.floor(F.col("line_no") / 64).cast("int"), F.expr("shiftleft(1L, line_no % 64)")
+    words = gone.groupBy("doc_id", word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    packed = F.map_from_entries(F.collect_list(F.struct("word", "bits")))
+    gone = words.groupBy(F.col("doc_id").alias("_id")).agg(packed.alias("_bits"), F.max("word").alias("_last"))
+    # One bit for each line, in a list without gaps, so that looking up a line takes the same time in a text of any length.
+    gone = gone.select("_id", F.transform(F.sequence(F.lit(0), "_last"), lambda w: F.coalesce(F.element_at("_bits", w), F.lit(0).cast("long"))).alias("_gone"))
+    removed = lambda i: F.coalesce(F.get(gone["_gone"], F.shiftright(i, 6)), F.lit(0).cast("long")).bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), i % 64)) != 0
+    kept = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda _, i: ~removed(i)), "\n")
     text = F.when(gone["_gone"].isNull(), docs["text"]).otherwise(kept)
     joined = docs.join(gone, docs["doc_id"] == gone["_id"], "left")
     return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])

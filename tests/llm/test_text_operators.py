@@ -343,3 +343,12 @@ def test_repeated_lines_equal_brute_force(spark, docs):
     kept = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated(made.withColumn("_gone", F.lit(1))).collect()}
     for i, text in rows:
         assert kept[i] == (None if text is None else "\n".join(x for k, x in enumerate(text.split("\n")) if (i, k) not in want))
+
+
+def test_long_texts_lose_the_right_lines(spark):
+    """A text made up of 40,000 lines, most of them equal: the others stay in their order."""
+    lines = [f"line {i} has words of its own {i * 7}" if i % 1000 == 3 else "the same seven words in every line" for i in range(40_000)]
+    rows = spark.createDataFrame([(1, "\n".join(lines)), (2, None), (3, "")], "doc_id long, text string")
+    kept = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated(rows).collect()}
+    assert kept[1].split("\n") == [line for i, line in enumerate(lines) if i % 1000 == 3 or i == 0]
+    assert kept[2] is None and kept[3] == ""
