@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.llm.text import table
-from stockyard.session import shared_dir
+from stockyard.session import new_workspace
 
 _BUCKETS = 1 << 16
 _HASH_BITS = 56
-#: A side of a join with up to so many rows of three numbers is sent to all tasks; a longer one is shuffled.
-_SENT_ROWS = 500_000
+#: A side of a join with up to so many rows of two or three numbers, about 100 MB, is sent to all tasks; a longer one is shuffled.
+_SENT_ROWS = 2_000_000
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -65,61 +65,77 @@ def _rarity(lines: DataFrame) -> Column:
 
 
 def _prefixes(lines: DataFrame, width: int, percent: int) -> DataFrame:
-    """Each line's set as a hash, its size and its rarest shingles, enough to meet every similar line."""
+    """Each line's set as a hash, its size and its rarest shingles, enough to meet every similar line.
+
+    Of the shingles in ``prefix`` only 32 bits are kept. Different ones that then look equal
+    add a candidate at most, which the comparison of full sets rejects. Lines of fewer than
+    ``width`` words have no set; their size is null.
+    """
     ordered = _shingled(lines, width, _rarity(lines)).select("doc_id", "line_no", F.sort_array("shingles").alias("ordered"))
     size = F.size("ordered")
     prefix = F.slice("ordered", 1, (size - F.ceil(size * percent / 100) + 1).cast("int"))
-    return ordered.select("doc_id", "line_no", F.xxhash64("ordered").alias("line_set"), F.when(F.col("ordered").isNotNull(), size).alias("size"), prefix.alias("prefix"))
+    short = F.transform(prefix, lambda x: F.shiftright(F.shiftleft(x, 32), 32).cast("int"))
+    return ordered.select("doc_id", "line_no", F.xxhash64("ordered").alias("line_set"), F.when(F.col("ordered").isNotNull(), size).alias("size"), short.alias("prefix"))
 
 
 def _candidates(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a posting, in order, and pass the length and positional filters."""
     a, b = later.alias("a"), earlier.alias("b")
     col = lambda name: (F.col(f"a.{name}"), F.col(f"b.{name}"))
-    (set_a, set_b), (doc_a, doc_b), (line_a, line_b), (size_a, size_b), (at_a, at_b) = map(col, ["line_set", "doc_id", "line_no", "size", "at"])
+    (doc_a, doc_b), (line_a, line_b), (size_a, size_b), (at_a, at_b) = map(col, ["doc_id", "line_no", "size", "at"])
     ordered = (doc_b < doc_a) | ((doc_b == doc_a) & (line_b < line_a))
     close = 100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)
     room = (100 + percent) * F.least(size_a - at_a, size_b - at_b) >= percent * (size_a + size_b)
     pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & ordered & close & room)
-    return pairs.select(set_a.alias("line_set"), doc_a.alias("doc_a"), line_a.alias("line_a"), doc_b.alias("doc_b"), line_b.alias("line_b")).distinct()
+    return pairs.select(doc_a.alias("doc_a"), line_a.alias("line_a"), doc_b.alias("doc_b"), line_b.alias("line_b")).distinct()
+
+
+class _Saved:
+    """Writes intermediate tables of one run into a new shared folder, where they are compact and outlive executors."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark, self.folder, self.count = spark, new_workspace(spark, "lines"), 0
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        self.count += 1
+        path = f"{self.folder}/{self.count}"
+        rows.write.parquet(path)
+        return self.spark.read.parquet(path)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The ``line_set`` of each pair whose lines are similar, by their full sets."""
-    pairs = pairs.checkpoint()
-    wanted = pairs.select(F.col("doc_a").alias("doc_id"), F.col("line_a").alias("line_no")).union(pairs.select("doc_b", "line_b")).distinct().checkpoint()
+def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int, saved: _Saved) -> DataFrame:
+    """The later line of each pair whose lines are similar, by their full sets."""
+    pairs = saved(pairs)
+    wanted = saved(pairs.select(F.col("doc_a").alias("doc_id"), F.col("line_a").alias("line_no")).union(pairs.select("doc_b", "line_b")).distinct())
     few = wanted.count() <= _SENT_ROWS
-    sets = _shingled(_lines(docs).join(F.broadcast(wanted) if few else wanted, ["doc_id", "line_no"]), width).checkpoint()
+    sets = saved(_shingled(_lines(docs).join(F.broadcast(wanted) if few else wanted, ["doc_id", "line_no"]), width))
     both = pairs.join(sets.toDF("doc_a", "line_a", "a"), ["doc_a", "line_a"]).join(sets.toDF("doc_b", "line_b", "b"), ["doc_b", "line_b"])
     common = F.size(F.array_intersect("a", "b"))
-    return both.where((100 + percent) * common >= percent * (F.size("a") + F.size("b"))).select("line_set").distinct()
+    similar = both.where((100 + percent) * common >= percent * (F.size("a") + F.size("b")))
+    return similar.select(F.col("doc_a").alias("doc_id"), F.col("line_a").alias("line_no")).distinct()
 
 
 def repeated_lines(docs: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id`` and ``line_no`` (from 0) of every line that matches an earlier line.
 
     Earlier means a smaller ``doc_id``, or a smaller number in the same document. Lines
-    of fewer than ``width`` words are never removed. Equal sets are joined first. Where
-    many different lines share a shingle, each is compared with those of the earliest
-    document there; only lines that this leaves open are compared with all earlier ones.
+    of fewer than ``width`` words are never removed. Later lines with an equal set are found
+    first and take no further part. Where many different lines share a shingle, each is
+    compared with those of the earliest document there; only lines that this leaves open
+    are compared with all earlier ones.
     """
-    shared_dir(docs.sparkSession)
-    lines = _prefixes(_lines(docs), width, percent).checkpoint().where("size IS NOT NULL")
-    first = F.min(F.struct("doc_id", "line_no", "size", "prefix")).alias("first")
-    sets = lines.groupBy("line_set").agg(first, F.count("*").alias("copies")).select("line_set", "copies", "first.*").checkpoint()
-    postings = sets.select("line_set", "doc_id", "line_no", "size", F.posexplode("prefix")).withColumnsRenamed({"pos": "at", "col": "shingle"})
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("members"), F.min("doc_id").alias("leader")).where("members > 1")
-    shared = shared.checkpoint()
-    few = shared.count() <= _SENT_ROWS
-    members = postings.join(F.broadcast(shared) if few else shared, "shingle").checkpoint()
-    leaders = members.where("doc_id = leader")
-    settled = _verified(_candidates(members, leaders, percent), docs, width, percent).checkpoint()
-    still_open = members.where("members > 2").join(settled, "line_set", "left_anti")
+    saved, place = _Saved(docs.sparkSession), ["doc_id", "line_no"]
+    lines = saved(_prefixes(_lines(docs), width, percent)).where("size IS NOT NULL")
+    sets = lines.groupBy("line_set").agg(F.min(F.struct(*place)).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    copies = saved(lines.join(sets, "line_set").where(F.struct(*place) != F.col("first")).select(*place))
+    firsts = lines.join(F.broadcast(copies) if copies.count() <= _SENT_ROWS else copies, place, "left_anti")
+    postings = firsts.select(*place, "size", F.posexplode("prefix")).withColumnsRenamed({"pos": "at", "col": "shingle"})
+    shared = saved(postings.groupBy("shingle").agg(F.count("*").alias("members"), F.min("doc_id").alias("leader")).where("members > 1"))
+    members = saved(postings.join(F.broadcast(shared) if shared.count() <= _SENT_ROWS else shared, "shingle"))
+    settled = saved(_verified(_candidates(members, members.where("doc_id = leader"), percent), docs, width, percent, saved))
+    still_open = members.where("members > 2").join(settled, place, "left_anti")
     others = members.where("members > 2 AND doc_id > leader")
-    matched = settled.union(_verified(_candidates(still_open, others, percent), docs, width, percent))
-    copies = lines.join(sets.where("copies > 1").select("line_set", F.struct("doc_id", "line_no").alias("first")), "line_set")
-    copies = copies.where(F.struct("doc_id", "line_no") != F.col("first"))
-    return lines.join(matched, "line_set", "left_semi").select("doc_id", "line_no").union(copies.select("doc_id", "line_no")).distinct()
+    return copies.union(settled).union(_verified(_candidates(still_open, others, percent), docs, width, percent, saved)).distinct()
 
 
 def remove_repeated(docs: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:
