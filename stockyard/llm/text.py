@@ -50,22 +50,6 @@ def _raw(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def _blocks(data: np.ndarray, at: np.ndarray, inside: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Cut the bytes into blocks of bounded size that split no word shorter than a block."""
-    lo, end = 0, len(data)
-    while lo < end:
-        hi = min(end, lo + _BLOCK)
-        if hi < end:
-            start = int(at[np.searchsorted(at, hi, "right") - 1])
-            if start > lo:
-                hi = start
-            else:
-                gaps = np.flatnonzero(inside[data[lo:hi]] == 0)
-                hi = lo + int(gaps[-1]) + 1 if len(gaps) else hi
-        yield lo, hi
-        lo = hi
-
-
 def text_slices(texts: pa.Array, size: int = 1 << 22) -> Iterator[pa.Array]:
     """A column of texts in slices of up to ``size`` bytes; a longer text is a slice of its own.
 
@@ -100,21 +84,31 @@ def word_hashes(texts: pa.Array, marks: bool = False) -> tuple[np.ndarray, np.nd
     """
     kinds = _MARKED if marks else _LETTERS
     data, at = _raw(texts if marks else pc.utf8_lower(texts))
-    hashes, starts = [], []
-    for lo, hi in _blocks(data, at, kinds):
-        block = kinds[data[lo:hi]]
+    hashes, starts, unfinished = [], [], 0
+    for lo in range(0, len(data), _BLOCK):
+        block = kinds[data[lo : lo + _BLOCK]]
         inside = block != 0
         first = inside.copy()
         first[1:] &= ~inside[:-1]
-        cuts = at[np.searchsorted(at, lo) : np.searchsorted(at, hi)] - lo
+        cuts = at[np.searchsorted(at, lo) : np.searchsorted(at, lo + len(block))] - lo
         first[cuts] = inside[cuts]
+        if not inside[0] or (len(cuts) and cuts[0] == 0):
+            unfinished = 0
         values, begins = block[inside].astype(np.uint64), first[inside]
         heads = np.flatnonzero(begins)
         if not len(heads):
             continue
         place = np.arange(len(values)) - np.repeat(heads, np.diff(heads, append=len(values)))
-        hashes.append(np.add.reduceat(values * _WEIGHTS[place & 255], heads))
-        starts.append(np.flatnonzero(first) + lo)
+        if unfinished:  # the first word began in an earlier block
+            place[: heads[1] if len(heads) > 1 else None] += unfinished
+        sums, begin = np.add.reduceat(values * _WEIGHTS[place & 255], heads), np.flatnonzero(first) + lo
+        if unfinished:
+            hashes[-1][-1:] += sums[:1]
+            sums, begin = sums[1:], begin[1:]
+        if len(sums):
+            hashes.append(sums)
+            starts.append(begin)
+        unfinished = int(place[-1]) + 1 if inside[-1] else 0
     if not hashes:
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     return mix(np.concatenate(hashes)), np.searchsorted(np.concatenate(starts), at)

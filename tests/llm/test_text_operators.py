@@ -203,17 +203,46 @@ def test_model_scores_follow_from_word_counts_and_beat_noise(docs):
     assert found[3]["score"] > -0.6 * len(context_mixing.spell(make_rows()[3][1]))
 
 
-def test_context_tables_grow_with_the_corpus(spark, empty):
-    code, draw = context_mixing.make_code(np.ones((256, 256))), random.Random(4)
-    texts = [(i, " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(200))) for i in range(320)]
-    bits = []
-    for n in (20, 320):
-        slices = [context_mixing._decisions(data, at, code, 32)[2] for data, at, _ in context_mixing._slices([t for _, t in texts[:n]])]
-        most = max(len(np.unique(np.concatenate([s[k] for s in slices]))) for k in range(3))
-        bits.append(context_mixing.slot_bits_for(spark.createDataFrame(texts[:n], "doc_id long, text string"), code, 8))
-        assert most < 1 << bits[-1] < 8 * most
-    assert bits[1] >= bits[0] + 3
-    assert context_mixing.slot_bits_for(empty, code) == 22
+def test_pieces_count_what_the_texts_hold(spark, docs):
+    """Every decision of every training text is counted once, with the contexts it has in its text."""
+    ids, texts = zip(*docs.select("doc_id", "text").collect())
+    code = context_mixing.make_code(np.ones((256, 256)))
+    pieces = context_mixing.count_pieces(docs, F.col("doc_id") % 4 == 0).cache()
+
+    def totals(slices) -> Counter:
+        found: Counter = Counter()
+        for data, at, times in slices:
+            bit, node, slots, length = context_mixing._decisions(data, at, code, 16)
+            for k, i in enumerate([node, *slots]):
+                sums = np.bincount(i.astype(np.int64) * 2 + bit, np.repeat(times, length))
+                found.update({(k, int(j)): int(sums[j]) for j in np.flatnonzero(sums)})
+        return found
+
+    whole = [(d, at, np.ones(len(at))) for d, at, _ in context_mixing._slices(b"\n" * 8 + context_mixing.spell(t) for t in texts)]
+    assert totals(whole) == totals(x for batch in pieces.select("piece", "times").toArrow().to_batches() for x in context_mixing._read_pieces(batch))
+    words = lambda rows: sum(len(context_mixing.spell(t).split()) + 1 for t in rows)
+    assert pieces.agg(F.sum("times"), F.sum("apart")).first() == (words(texts), words(texts[i] for i in range(len(texts)) if ids[i] % 4 == 0))
+
+
+def test_repeated_rows_and_empty_tables_are_scored(spark, docs, empty):
+    some = docs.where("doc_id < 60")
+    once, twice = (context_mixing.score(d, some, slot_bits=16, frequent_words=20).collect() for d in (some, some.union(some)))
+    assert sorted(map(tuple, twice)) == sorted([*map(tuple, once)] * 2)
+    assert all(r["bits_per_byte"] > 0 for r in once)
+    assert context_mixing.score(empty, some, slot_bits=16).count() == 0
+    untrained = context_mixing.score(some, empty, slot_bits=16).collect()
+    assert len(untrained) == 60 and all(r["n_known"] == 0 and r["score"] < 0 for r in untrained)
+
+
+def test_words_longer_than_a_block_are_one_word():
+    import pyarrow as pa
+
+    from stockyard.llm.text import word_hashes
+
+    long = "xyz" * 1_700_000
+    hashes, at = word_hashes(pa.array(["a " + long, long + " b", None, long[:-1], "a b"]), marks=True)
+    assert at.tolist() == [0, 2, 4, 4, 5, 7]
+    assert hashes[1] == hashes[2] != hashes[4] and hashes[0] == hashes[5] and hashes[3] == hashes[6]
 
 
 def test_decision_probabilities_of_all_next_bytes_sum_to_one():
