@@ -22,7 +22,6 @@ from stockyard.llm.text import fold, table
 UNDETERMINED = "und"
 
 _NOISE = re.compile(r"[\W\d_]+")
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
@@ -92,18 +91,22 @@ class _Judge:
         pieces = [text[i : i + step].encode() for i in range(0, len(text), step)]
         return {lang: sum(len(coder.compress(p)) for p in pieces) for lang, coder in self.coders.items()}
 
+    def surprise(self, text: str, lang: str) -> float:
+        """How unusual the letter triples of a text are in a language; decides between equal sizes."""
+        padded = f" {text.strip()} "
+        return -sum(math.log2(self.grams[lang].get(padded[i : i + 3], 0) + 1e-6) for i in range(len(padded) - 2))
+
     def __call__(self, text: str | None) -> tuple[str, float, bool]:
-        if not text or not self.coders or not _LETTER.search(text):
+        if not text or not self.coders or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, False
         text = _letters(text)
         sizes = self.sizes(text)
-        if len(text) < 200:  # sizes are whole bytes: letter triples decide between equal ones
-            padded = f" {text.strip()} "
-            triples = [padded[i : i + 3] for i in range(len(padded) - 2)]
-            sizes = {k: v - sum(math.log2(self.grams[k].get(t, 0) + 1e-6) for t in triples) / 8 for k, v in sizes.items()}
-        (least, best), *others = sorted((v, k) for k, v in sizes.items())
-        weights = sum(math.exp2(max(-60.0, (least - v) / 2)) for v, _ in others)
-        apart = not others or others[0][0] - least >= self.model.margin * least
+        least = min(sizes.values())
+        equal = [lang for lang, size in sizes.items() if size == least]
+        best = min(equal, key=lambda lang: self.surprise(text, lang)) if len(equal) > 1 else equal[0]
+        others = [size for lang, size in sizes.items() if lang != best]
+        weights = sum(math.exp2(max(-60.0, (least - size) / 2)) for size in others)
+        apart = not others or min(others) - least >= self.model.margin * least
         return best, 1 / (1 + weights), apart
 
 

@@ -65,6 +65,15 @@ def test_languages_are_told_apart(docs, empty):
     assert docs.limit(3).select(language_id.language_of(F.col("text"), none)["lang"]).distinct().collect()[0][0] == "und"
 
 
+def test_the_smallest_size_names_the_language():
+    """Short and long texts follow the compressed sizes alike; signs such as ½ are no letters."""
+    judge = language_id._Judge(language_id.LanguageModel({k: " ".join(v * 3).encode() for k, v in WORDS.items()}))
+    for text in ("haus", "the river", "fenster und tisch am morgen", "walking from the house " * 40):
+        sizes = judge.sizes(text)
+        assert sizes[judge(text)[0]] == min(sizes.values())
+    assert judge("½ ² 12")[0] == "und" and judge("½ haus")[0] == "de"
+
+
 def test_toxic_documents_are_found_on_held_out_rows(spark, docs, empty):
     held_out = fold(F.col("doc_id"), 4) == 2
     many = spark.createDataFrame(make_rows(1500, 8), "doc_id long, text string, lang string, label int")
