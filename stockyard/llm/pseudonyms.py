@@ -9,6 +9,7 @@ Everything runs as Spark SQL expressions.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -169,6 +170,12 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     return found.select("doc_id", F.when(some, F.concat_ws("", parts)).otherwise(F.col("text")).alias("text"), F.when(some, replaced).otherwise(0).alias("n_replaced"))
 
 
-def document_pseudonyms(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
-    """All documents with pseudonyms in place of personal data."""
+def document_pseudonyms(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """All documents with pseudonyms in place of personal data.
+
+    Whoever knows the key can undo the pseudonyms. It comes from the caller or from the
+    setting ``spark.stockyard.pseudonymKey``; without either, this call draws a new one, so
+    values stay linked within its result only.
+    """
+    key = key or spark.conf.get("spark.stockyard.pseudonymKey", None) or secrets.token_hex(32)
     return pseudonymize(table(spark, folder, "documents"), key)

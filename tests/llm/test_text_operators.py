@@ -272,6 +272,15 @@ def test_pseudonyms_keep_format_and_links(spark, docs):
     assert pseudonyms.pseudonymize(docs, "key").where("n_replaced > 0").count() == 0
 
 
+def test_pseudonyms_need_a_key_to_come_out_alike(spark, tmp_path):
+    # Made-up card number.
+    spark.createDataFrame([(1, "card 4111111111111111"), (2, "4111111111111111")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    texts = lambda **key: [r["text"] for r in pseudonyms.document_pseudonyms(spark, str(tmp_path), **key).orderBy("doc_id").collect()]
+    assert texts() != texts() and texts(key="one") == texts(key="one") != texts(key="two")
+    linked = texts()
+    assert linked[0] == f"card {linked[1]}"
+
+
 def test_cards_beside_other_numbers_are_replaced(spark):
     # Made-up card and phone numbers.
     cards = "4465758382889437", "4111 1111 1111 1111", "3782-822463-10005"
