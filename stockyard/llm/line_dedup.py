@@ -3,9 +3,10 @@
 A line is the set of its shingles of five words. Two lines are copies if the Jaccard
 similarity of their sets reaches 80 percent. The join looks at few shingles of each line:
 sorted by rarity, two similar sets must share one among their first ones (prefix filter),
-at places that leave room for enough common shingles (positional filter), and their sizes
-must be close (length filter). Lines that pass are compared exactly, and a line that
-matches an earlier one is removed. Everything runs as DataFrame operations.
+at places that leave room for enough common shingles (positional filter), their sizes must
+be close (length filter), and so must their sketches of 128 bits (bitmap filter). Lines that
+pass are compared exactly, and a line that matches an earlier one is removed. Everything
+runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -64,8 +65,19 @@ def _rarity(lines: DataFrame) -> Column:
     return F.split(F.lit(",".join(str(counts.get(b, 0).bit_length() << _HASH_BITS) for b in range(_BUCKETS))), ",").cast("array<bigint>")
 
 
+def _sketch(shingles: str) -> list[Column]:
+    """128 bits that say whether an odd number of a line's shingles fall on them.
+
+    Two sets differ in at least as many shingles as their sketches in bits.
+    """
+    none, bit = F.lit(0).cast("long"), lambda value, x: F.call_function("shiftleft", value, x.bitwiseAND(63).cast("int"))
+    every = F.aggregate(shingles, none, lambda found, x: found.bitwiseXOR(bit(F.lit(1).cast("long"), x)))
+    half = F.aggregate(shingles, none, lambda found, x: found.bitwiseXOR(bit(F.shiftright(x, 6).bitwiseAND(1), x)))
+    return [half.alias("half"), every.alias("every")]
+
+
 def _prefixes(lines: DataFrame, width: int, percent: int) -> DataFrame:
-    """Each line's set as a hash, its size and its rarest shingles, enough to meet every similar line.
+    """Each line's set as a hash, its size, its sketch and its rarest shingles, enough to meet every similar line.
 
     Of the shingles in ``prefix`` only 32 bits are kept. Different ones that then look equal
     add a candidate at most, which the comparison of full sets rejects. Lines of fewer than
@@ -75,18 +87,20 @@ def _prefixes(lines: DataFrame, width: int, percent: int) -> DataFrame:
     size = F.size("ordered")
     prefix = F.slice("ordered", 1, (size - F.ceil(size * percent / 100) + 1).cast("int"))
     short = F.transform(prefix, lambda x: F.shiftright(F.shiftleft(x, 32), 32).cast("int"))
-    return ordered.select("doc_id", "line_no", F.xxhash64("ordered").alias("line_set"), F.when(F.col("ordered").isNotNull(), size).alias("size"), short.alias("prefix"))
+    return ordered.select("doc_id", "line_no", F.xxhash64("ordered").alias("line_set"), F.when(F.col("ordered").isNotNull(), size).alias("size"), *_sketch("ordered"), short.alias("prefix"))
 
 
 def _candidates(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a posting, in order, and pass the length and positional filters."""
+    """Pairs that share a posting, in order, and pass the length, positional and bitmap filters."""
     a, b = later.alias("a"), earlier.alias("b")
     col = lambda name: (F.col(f"a.{name}"), F.col(f"b.{name}"))
     (doc_a, doc_b), (line_a, line_b), (size_a, size_b), (at_a, at_b) = map(col, ["doc_id", "line_no", "size", "at"])
     ordered = (doc_b < doc_a) | ((doc_b == doc_a) & (line_b < line_a))
     close = 100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)
     room = (100 + percent) * F.least(size_a - at_a, size_b - at_b) >= percent * (size_a + size_b)
-    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & ordered & close & room)
+    half, every = (F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}")) for c in ("half", "every"))
+    alike = (100 + percent) * (F.bit_count(half) + F.bit_count(half.bitwiseXOR(every))) <= (100 - percent) * (size_a + size_b)
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & ordered & close & room & alike)
     return pairs.select(doc_a.alias("doc_a"), line_a.alias("line_a"), doc_b.alias("doc_b"), line_b.alias("line_b")).distinct()
 
 
@@ -129,7 +143,7 @@ def repeated_lines(docs: DataFrame, *, width: int = 5, percent: int = 80) -> Dat
     sets = lines.groupBy("line_set").agg(F.min(F.struct(*place)).alias("first"), F.count("*").alias("copies")).where("copies > 1")
     copies = saved(lines.join(sets, "line_set").where(F.struct(*place) != F.col("first")).select(*place))
     firsts = lines.join(F.broadcast(copies) if copies.count() <= _SENT_ROWS else copies, place, "left_anti")
-    postings = firsts.select(*place, "size", F.posexplode("prefix")).withColumnsRenamed({"pos": "at", "col": "shingle"})
+    postings = firsts.select(*place, "size", "half", "every", F.posexplode("prefix")).withColumnsRenamed({"pos": "at", "col": "shingle"})
     shared = saved(postings.groupBy("shingle").agg(F.count("*").alias("members"), F.min("doc_id").alias("leader")).where("members > 1"))
     members = saved(postings.join(F.broadcast(shared) if shared.count() <= _SENT_ROWS else shared, "shingle"))
     settled = saved(_verified(_candidates(members, members.where("doc_id = leader"), percent), docs, width, percent, saved))

@@ -392,6 +392,20 @@ def test_repeated_lines_equal_brute_force(spark, docs):
         assert kept[i] == (None if text is None else "\n".join(x for k, x in enumerate(text.split("\n")) if (i, k) not in want))
 
 
+def test_variants_of_a_line_are_not_all_compared(spark, monkeypatch):
+    """Made-up variants of one line, no two of them similar: few pairs may reach the comparison of full sets."""
+    words, compared, verified = [f"w{i}" for i in range(60)], [], line_dedup._verified
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_verified", counted)
+    rows = [(n, " ".join(f"edit{n}" if i in (10 + n % 7, 25 + n % 5, 45 + n % 6) else w for i, w in enumerate(words))) for n in range(300)]
+    assert line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+    assert sum(compared) <= 10 * len(rows)
+
+
 def test_long_texts_lose_the_right_lines(spark):
     """A text made up of 40,000 lines, most of them equal: the others stay in their order."""
     lines = [f"line {i} has words of its own {i * 7}" if i % 1000 == 3 else "the same seven words in every line" for i in range(40_000)]
