@@ -153,7 +153,8 @@ def _ods_orders_writer(spark: SparkSession, t, database: str):
             # scan of the target and skips files and row groups outside it.
             existing = session.table(table).where(F.col("order_id").between(F.lit(lo), F.lit(hi))).select("order_id")
             new = orders.join(existing, "order_id", "left_anti")
-            orders_with_totals(t, new).write.insertInto(table)
+            # All rows of a date come together, so that a batch adds few files to each date.
+            orders_with_totals(t, new).hint("rebalance", "order_date").write.insertInto(table)
         finally:
             orders.unpersist()
 

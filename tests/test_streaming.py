@@ -74,6 +74,19 @@ def test_ods_orders_stream_restarts_without_loss_or_repeats(spark, odd):
     assert_same(read_orders(spark, db), odd, jobs.STREAM_ODS_ORDERS_SQL)
 
 
+def test_order_stream_adds_one_file_to_each_date(spark, tmp_path):
+    days = "date_add(DATE '2013-01-01', CAST(id % 10 AS INT)) AS order_date"
+    spark.range(400).selectExpr("id AS order_id", "id % 7 AS customer_id", days).write.parquet(f"{tmp_path}/sales_orders.parquet")
+    lines = spark.range(800).selectExpr("id AS order_line_id", "id % 400 AS order_id", "2 AS quantity", "CAST(1.5 AS DECIMAL(18,2)) AS unit_price")
+    lines.write.parquet(f"{tmp_path}/order_lines.parquet")
+    db = new_ods(spark, "stream_files")
+    _run(jobs.ods_orders_stream(spark, Tables(spark, str(tmp_path)), db, new_workspace(spark, "stream-files-ck")))
+    spark.catalog.refreshTable(f"`{db}`.`orders`")
+    found = read_orders(spark, db)
+    assert found.where("order_total = 6").count() == 400
+    assert len(found.inputFiles()) == 10
+
+
 def test_replayed_order_batch_adds_nothing(spark, odd):
     db = new_ods(spark, "replay")
     write = jobs._ods_orders_writer(spark, Tables(spark, odd), db)
