@@ -24,6 +24,7 @@ _BUCKETS = 1 << 16
 _HASH_BITS = 56
 #: A side of a join with up to so many rows of two or three numbers, about 100 MB, is sent to all tasks; a longer one is shuffled.
 _SENT_ROWS = 2_000_000
+_WORDS = 1 << 21
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -104,6 +105,20 @@ def _candidates(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame
     return pairs.select(doc_a.alias("doc_a"), line_a.alias("line_a"), doc_b.alias("doc_b"), line_b.alias("line_b")).distinct()
 
 
+def _sharing(postings: DataFrame, shared: DataFrame) -> DataFrame:
+    """The postings of ``shared`` shingles, with what is known about these.
+
+    If these are too many to send to all tasks, one bit for each is sent, by the lower 27 bits of the
+    shingle. It sorts out most other postings before the rest is shuffled to meet the whole list.
+    """
+    if shared.count() <= _SENT_ROWS:
+        return postings.join(F.broadcast(shared), "shingle")
+    word, place = F.shiftright("shingle", 6).bitwiseAND(_WORDS - 1), F.col("shingle").bitwiseAND(63)
+    bits = shared.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("bits"))
+    likely = postings.join(F.broadcast(bits), (word == F.col("word")) & (F.getbit("bits", place) == 1), "left_semi")
+    return likely.join(shared, "shingle")
+
+
 class _Saved:
     """Writes intermediate tables of one run into a new shared folder, where they are compact and outlive executors."""
 
@@ -142,10 +157,12 @@ def repeated_lines(docs: DataFrame, *, width: int = 5, percent: int = 80) -> Dat
     lines = saved(_prefixes(_lines(docs), width, percent)).where("size IS NOT NULL")
     sets = lines.groupBy("line_set").agg(F.min(F.struct(*place)).alias("first"), F.count("*").alias("copies")).where("copies > 1")
     copies = saved(lines.join(sets, "line_set").where(F.struct(*place) != F.col("first")).select(*place))
-    firsts = lines.join(F.broadcast(copies) if copies.count() <= _SENT_ROWS else copies, place, "left_anti")
+    few = copies.count() <= _SENT_ROWS
+    firsts = lines.drop("line_set").join(F.broadcast(copies) if few else copies, place, "left_anti")
+    firsts = firsts if few else saved(firsts)
     postings = firsts.select(*place, "size", "half", "every", F.posexplode("prefix")).withColumnsRenamed({"pos": "at", "col": "shingle"})
     shared = saved(postings.groupBy("shingle").agg(F.count("*").alias("members"), F.min("doc_id").alias("leader")).where("members > 1"))
-    members = saved(postings.join(F.broadcast(shared) if shared.count() <= _SENT_ROWS else shared, "shingle"))
+    members = saved(_sharing(postings, shared))
     settled = saved(_verified(_candidates(members, members.where("doc_id = leader"), percent), docs, width, percent, saved))
     still_open = members.where("members > 2").join(settled, place, "left_anti")
     others = members.where("members > 2 AND doc_id > leader")

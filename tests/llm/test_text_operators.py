@@ -406,6 +406,24 @@ def test_variants_of_a_line_are_not_all_compared(spark, monkeypatch):
     assert sum(compared) <= 10 * len(rows)
 
 
+def test_lines_are_found_alike_where_the_lists_are_long(spark, docs, monkeypatch):
+    want = {tuple(r) for r in line_dedup.repeated_lines(docs).collect()}
+    monkeypatch.setattr(line_dedup, "_SENT_ROWS", 0)
+    assert want and {tuple(r) for r in line_dedup.repeated_lines(docs).collect()} == want
+
+
+def test_few_postings_are_shuffled_to_meet_a_long_list(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_SENT_ROWS", 0)
+    shingles = F.xxhash64("id").bitwiseAND(2**32 - 1) - 2**31
+    postings = spark.range(20_000).select("id", shingles.cast("int").alias("shingle"))
+    shared = postings.where("id % 100 = 0").select("shingle", F.lit(2).alias("members"))
+    shuffled = []
+    monkeypatch.setattr(type(postings), "join", lambda a, b, on, how="inner", join=type(postings).join: shuffled.append(a) or join(a, b, on, how))
+    found = line_dedup._sharing(postings, shared)
+    assert {r["id"] for r in found.collect()} == set(range(0, 20_000, 100))
+    assert shuffled[-1].count() < 400
+
+
 def test_long_texts_lose_the_right_lines(spark):
     """A text made up of 40,000 lines, most of them equal: the others stay in their order."""
     lines = [f"line {i} has words of its own {i * 7}" if i % 1000 == 3 else "the same seven words in every line" for i in range(40_000)]
