@@ -159,24 +159,6 @@ def _inputs(node: np.ndarray, slots: list[np.ndarray], tables: list[np.ndarray])
     return [f.astype(np.float32) / 256 for f in found], gate
 
 
-def fit_weights(inputs: list[np.ndarray], gate: np.ndarray, bit: np.ndarray, times: np.ndarray, steps: int = 8, ridge: float = 20.0) -> np.ndarray:
-    """Mixing weights for each gate by Newton steps of the logistic loss, drawn towards equal shares.
-
-    ``times`` says how often each decision counts.
-    """
-    x, prior = np.stack(inputs, 1).astype(float), np.full(len(inputs), 0.35)
-    weights = np.tile(prior, (64, 1))
-    for g in np.unique(gate):
-        rows, y, t = x[gate == g], bit[gate == g], times[gate == g]
-        w = prior.copy()
-        for _ in range(steps):
-            p = 1 / (1 + np.exp(-np.clip(rows @ w, -30, 30)))
-            slope = rows.T @ (t * (y - p)) - ridge * (w - prior)
-            w = np.clip(w + np.linalg.solve((rows * (t * p * (1 - p))[:, None]).T @ rows + ridge * np.eye(len(w)), slope), -2, 3)
-        weights[g] = w
-    return weights.astype(np.float32)
-
-
 def token_logs(texts: list[str | None], model: Mixer, n_tokens: int) -> np.ndarray:
     """The log10 probability of every word and end mark of the texts, in reading order.
 
@@ -269,13 +251,12 @@ def learn_code(pieces: DataFrame) -> Code:
     return make_code(pairs.reshape(256, 256))
 
 
-def learn_tables(pieces: DataFrame, code: Code, slot_bits: int) -> list[np.ndarray]:
-    """Predictions of every tree node and slot from the counts of all ``pieces`` (``piece``, ``times``).
+def count_decisions(pieces: DataFrame, code: Code, slot_bits: int) -> DataFrame:
+    """How often 0 and 1 followed at every tree node and slot in all ``pieces`` (``piece``, ``times``).
 
-    Each task adds up its own tables and sends them on in compressed segments; these are
-    added up segment by segment, one batch at a time.
+    Each task adds up its own tables and sends them on in compressed segments.
     """
-    sizes = [1 << 16, *[1 << slot_bits] * _HASHED]
+    sizes = _table_sizes(slot_bits)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = [np.zeros(2 * n, np.uint64) for n in sizes]
@@ -290,6 +271,16 @@ def learn_tables(pieces: DataFrame, code: Code, slot_bits: int) -> list[np.ndarr
             if segment.any():
                 yield pa.RecordBatch.from_pydict({"segment": pa.array([i], pa.int32()), "counts": [pack(segment.tobytes())]})
 
+    return pieces.select("piece", "times").mapInArrow(tally, "segment int, counts binary")
+
+
+def _table_sizes(slot_bits: int) -> list[int]:
+    return [1 << 16, *[1 << slot_bits] * _HASHED]
+
+
+def learn_tables(counts: DataFrame, slot_bits: int) -> list[np.ndarray]:
+    """Predictions of every tree node and slot from counted decisions, added up segment by segment, one batch at a time."""
+
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -299,35 +290,71 @@ def learn_tables(pieces: DataFrame, code: Code, slot_bits: int) -> list[np.ndarr
         for i, total in sums.items():
             yield pa.RecordBatch.from_pydict({"segment": pa.array([i], pa.int32()), "table": [_predictions(total.reshape(-1, 2).T).tobytes()]})
 
-    tables = pieces.select("piece", "times").mapInArrow(tally, "segment int, counts binary").repartition(_SEGMENTS, "segment").mapInArrow(add, "segment int, table binary")
-    whole = [np.zeros((_SEGMENTS, n // _SEGMENTS), np.int16) for n in sizes]
+    tables = counts.repartition(_SEGMENTS, "segment").mapInArrow(add, "segment int, table binary")
+    whole = [np.zeros((_SEGMENTS, n // _SEGMENTS), np.int16) for n in _table_sizes(slot_bits)]
     for r in tables.toLocalIterator():
         whole[r["segment"] // _SEGMENTS][r["segment"] % _SEGMENTS] = np.frombuffer(r["table"], np.int16)
     return [t.ravel() for t in whole]
 
 
-def fit(pieces: DataFrame, *, slot_bits: int = 22, sample: int = 10_000) -> Mixer:
+def learn_weights(pieces: DataFrame, code: Code, slot_bits: int, tables: list[np.ndarray], *, steps: int = 12, ridge: float = 20.0) -> np.ndarray:
+    """Mixing weights for each gate by Newton steps of the logistic loss over all ``pieces``, drawn towards equal shares.
+
+    Tasks add up the loss, its slopes and its curvatures for each step. A step that raises a
+    gate's loss is halved, and the steps end once the weights hardly move. Weights are rounded,
+    so they do not depend on the order of these sums.
+    """
+    n = 1 + _HASHED
+    pairs, prior = [(j, k) for j in range(n) for k in range(j, n)], np.full(n, 0.35)
+    weights, learned = np.tile(prior, (64, 1)), pieces.sparkSession.sparkContext.broadcast(tables)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((n + len(pairs) + 1, 64))
+        for batch in batches:
+            for data, at, times in _read_pieces(batch):
+                bit, node, slots, length = _decisions(data, at, code, slot_bits)
+                (x, gate), t = _inputs(node, slots, learned.value), np.repeat(times, length)
+                mixed = np.clip(sum(v * weights[:, k][gate] for k, v in enumerate(x)), -30, 30)
+                p = 1 / (1 + np.exp(-mixed))
+                error, curve = t * (bit - p), t * p * (1 - p)
+                sums += [np.bincount(gate, v, 64) for v in [*(error * v for v in x), *(curve * x[j] * x[k] for j, k in pairs), t * np.log1p(np.exp(np.where(bit, -mixed, mixed)))]]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], ["place", "total"])
+
+    best, least = weights, np.full(64, np.inf)
+    for _ in range(steps):
+        sums = np.zeros((n + len(pairs) + 1) * 64)
+        for place, total in pieces.select("piece", "times").mapInArrow(tally, "place long, total double").groupBy("place").agg(F.sum("total")).collect():
+            sums[place] = total
+        slopes, curves, loss = np.split(sums.reshape(-1, 64).T, [n, n + len(pairs)], axis=1)
+        bend = np.tile(ridge * np.eye(n), (64, 1, 1))
+        for i, (j, k) in enumerate(pairs):
+            bend[:, j, k] += curves[:, i]
+            bend[:, k, j] = bend[:, j, k]
+        loss = loss[:, 0] + ridge / 2 * ((weights - prior) ** 2).sum(1)
+        lower = loss <= least * (1 + 1e-9)
+        best, least = np.where(lower[:, None], weights, best), np.minimum(loss, least)
+        step = np.linalg.solve(bend, (slopes - ridge * (weights - prior))[:, :, None])[:, :, 0]
+        weights = np.where(lower[:, None], np.clip(weights + step, -2, 3), (best + weights) / 2)
+        if np.abs(weights - best).max() < 0.01:
+            best = weights
+            break
+    learned.unpersist()
+    return best.round(4).astype(np.float32)
+
+
+def fit(pieces: DataFrame, *, slot_bits: int = 22) -> Mixer:
     """Learn from all ``pieces`` of a corpus, as ``count_pieces`` returns them.
 
-    The mixing weights are fitted to the pieces of the rows set apart, as the counts of the
-    other rows predict them, on a sample of up to ``sample`` pieces of up to 1,000 bytes:
-    the oftener a piece occurs, the likelier it is drawn. After that, all rows are counted.
+    The mixing weights are fitted to all pieces of the rows set apart, as the counts of the
+    other rows predict them. After that, the rows set apart are added to the counts.
     """
-    code = learn_code(pieces)
-    tables = learn_tables(pieces.select("piece", (F.col("times") - F.col("apart")).alias("times")).where("times > 0"), code, slot_bits)
-    chance = (F.pmod(F.xxhash64("piece"), F.lit(1 << 30)) + 0.5) / (1 << 30)
-    drawn = pieces.where("apart > 0 AND length(piece) <= 1000").select("piece", F.col("apart").alias("times"), (-F.log(chance) / F.col("apart")).alias("key"))
-    found = drawn.orderBy("key", "piece").limit(sample).toArrow()
-    times, limit = found["times"].to_numpy().astype(float), found["key"].to_numpy()[-1:]
-    if len(times) == sample:
-        times = times / -np.expm1(-times * limit)
-    seen = [([np.zeros(0, np.float32)] * 4, np.zeros(0, np.int64), np.zeros(0, np.int8), np.zeros(0))]
-    for data, at, row in _slices(b"\n" * (_REACH - _BEFORE) + p for p in found["piece"].to_pylist()):
-        bit, node, slots, length = _decisions(data, at, code, slot_bits)
-        seen.append((*_inputs(node, slots, tables), bit, np.repeat(times[row], length) / times.mean()))
-    inputs = [np.concatenate([s[0][k] for s in seen]) for k in range(4)]
-    weights = fit_weights(inputs, *(np.concatenate([s[i] for s in seen]) for i in (1, 2, 3)))
-    return Mixer(code, slot_bits, learn_tables(pieces, code, slot_bits), weights)
+    code, path = learn_code(pieces), new_workspace(pieces.sparkSession, "decisions") + "/counts"
+    others = pieces.select("piece", (F.col("times") - F.col("apart")).alias("times")).where("times > 0")
+    apart = pieces.where("apart > 0").select("piece", F.col("apart").alias("times"))
+    count_decisions(others, code, slot_bits).write.parquet(path)
+    counts = pieces.sparkSession.read.schema("segment int, counts binary").parquet(path)
+    weights = learn_weights(apart, code, slot_bits, learn_tables(counts, slot_bits))
+    return Mixer(code, slot_bits, learn_tables(counts.union(count_decisions(apart, code, slot_bits)), slot_bits), weights)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

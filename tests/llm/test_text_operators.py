@@ -233,6 +233,25 @@ def test_pieces_count_what_the_texts_hold(spark, docs):
     assert pieces.agg(F.sum("times"), F.sum("apart")).first() == (words(texts), words(texts[i] for i in range(len(texts)) if ids[i] % 4 == 0))
 
 
+def test_mixing_weights_are_learned_from_every_piece(spark, docs):
+    """Also from more than 10,000 pieces and from long ones: no small change of the weights fits all of them better."""
+    words = spark.range(12_000).select(F.concat(F.lit("\n\n\n\n"), F.sha2(F.col("id").cast("string"), 256), F.lit(" ")).cast("binary").alias("piece"), F.lit(1).cast("long").alias("times"))
+    long = spark.range(3).select(F.concat(F.lit("\n\n\n\n"), F.repeat(F.lit("ab"), 20_000), F.lit(" ")).cast("binary").alias("piece"), F.lit(1).cast("long").alias("times"))
+    pieces, code = words.union(long).cache(), context_mixing.make_code(np.ones((256, 256)))
+    counts = context_mixing.count_decisions(words.where("id % 2 = 0"), code, 16)
+    tables = context_mixing.learn_tables(counts, 16)
+    weights = context_mixing.learn_weights(pieces, code, 16, tables)
+    slope = np.zeros((64, 4))
+    for batch in pieces.toArrow().to_batches():
+        for data, at, times in context_mixing._read_pieces(batch):
+            bit, node, slots, _ = context_mixing._decisions(data, at, code, 16)
+            x, gate = context_mixing._inputs(node, slots, tables)
+            error = bit - 1 / (1 + np.exp(-sum(v * weights[:, k][gate] for k, v in enumerate(x))))
+            slope += np.stack([np.bincount(gate, error * v, 64) for v in x], 1)
+    inside = (weights > -2).all(1) & (weights < 3).all(1)
+    assert inside.any() and np.abs(slope - 20 * (weights - 0.35))[inside].max() < 50
+
+
 def test_repeated_rows_and_empty_tables_are_scored(spark, docs, empty):
     some = docs.where("doc_id < 60")
     once, twice = (context_mixing.score(d, some, slot_bits=16, frequent_words=20).collect() for d in (some, some.union(some)))
