@@ -7,8 +7,9 @@ predictions with weights chosen by how much the contexts have seen, and each doc
 refines these weights as it is read. The probability of a word is the mean of what the
 bytes say and of its share of all training words.
 
-The contexts of a byte never reach beyond its word and the four bytes before it, so the
-corpus is counted once as a table of such pieces, and everything is learned from that table.
+The contexts of a byte never reach beyond its word and the four bytes before it. The texts
+that the weights are fitted to are read many times, so they are first counted as a table of
+such pieces; all other texts are read as they stand.
 The context tables have a fixed size and go to every task. What is known about single
 words grows with the corpus; it stays in a table that is joined.
 """
@@ -19,7 +20,7 @@ import heapq
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -120,15 +121,15 @@ def _contexts(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 def _decisions(data: np.ndarray, at: np.ndarray, code: Code, slot_bits: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
     """The bits of the bytes at ``at``: bit, tree node, slot per hashed context, and number of bits per byte."""
-    b = data.astype(np.uint32)
-    pair = b[at - 1] * 256 + b[at]
+    pair = data[at - 1].astype(np.int64) * 256 + data[at]
     length, start = code.length[pair], code.start[pair]
     path = np.repeat(start - (np.cumsum(length) - length), length) + np.arange(length.sum())
     node = code.node[path]
     mixed = node * np.uint32(0x9E3779B1)
+    contexts = np.repeat(np.stack(_contexts(data, at), 1) * np.uint32(0x27D4EB2F), length, 0)
     slots = []
-    for context in _contexts(data, at):
-        h = (np.repeat(context * np.uint32(0x27D4EB2F), length) ^ mixed) * np.uint32(0x165667B1)
+    for k in range(_HASHED):
+        h = (contexts[:, k] ^ mixed) * np.uint32(0x165667B1)
         slots.append((h ^ h >> 15) * np.uint32(0x2545F491) >> np.uint32(32 - slot_bits))
     return code.bit[path], node, slots, length
 
@@ -154,7 +155,7 @@ def _predictions(counts: np.ndarray) -> np.ndarray:
 
 def _inputs(node: np.ndarray, slots: list[np.ndarray], tables: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     """The log-odds of each context, and the weight set that their confidences choose."""
-    found = [t[i] for t, i in zip(tables, [node, *slots], strict=True)]
+    found = [t.take(i) for t, i in zip(tables, [node, *slots], strict=True)]
     gate = (found[1] & 3) + 4 * (found[2] & 3) + 16 * (found[3] & 3)
     return [f.astype(np.float32) / 256 for f in found], gate
 
@@ -170,14 +171,13 @@ def token_logs(texts: list[str | None], model: Mixer, n_tokens: int) -> np.ndarr
     for data, at, row in _slices(b"\n" * _REACH + spell(t) for t in texts):
         bit, node, slots, length = _decisions(data, at, model.code, model.slot_bits)
         inputs, gate = _inputs(node, slots, model.tables)
-        row = np.repeat(row, length)
-        sign = np.where(bit, np.float32(1), np.float32(-1))
-        mixed = sum(x * model.weights[:, k][gate] for k, x in enumerate(inputs))
+        sign, weights = (2 * bit - 1).astype(np.float32), model.weights.take(gate, 0)
+        mixed = sum(x * weights[:, k] for k, x in enumerate(inputs))
         error = sign / (1 + np.exp(np.clip(mixed * sign, -30, 30)))
-        heads = np.flatnonzero(np.diff(row, prepend=-1))
-        place = np.arange(len(row)) - np.repeat(heads, np.diff(heads, append=len(row)))
-        cuts = np.flatnonzero(place % model.block == 0)
-        sizes = np.diff(cuts, append=len(row))
+        begin = np.cumsum(length) - length
+        heads = begin[np.flatnonzero(np.diff(row, prepend=-1))]
+        cuts = np.concatenate([np.arange(a, b, model.block) for a, b in zip(heads, [*heads[1:], len(bit)])])
+        sizes = np.diff(cuts, append=len(bit))
         slopes = np.stack([np.add.reduceat(error * x, cuts, dtype=np.float64) for x in inputs], 1)
         begins = np.searchsorted(cuts, heads)
         before, read = np.cumsum(slopes, 0) - slopes, np.cumsum(sizes) - sizes
@@ -190,9 +190,9 @@ def token_logs(texts: list[str | None], model: Mixer, n_tokens: int) -> np.ndarr
         carried, seen, last = before[-1] + slopes[-1], int(read[-1] + sizes[-1]), row[-1]
         moves = (model.rate * before / (read + 4 * model.block)[:, None]).astype(np.float32)
         refined = mixed + sum(x * np.repeat(moves[:, k], sizes) for k, x in enumerate(inputs))
-        cost = np.log1p(np.exp(np.clip(-refined * sign, -30, 30)))
+        cost = np.log(1 + np.exp(np.clip(-refined * sign, -30, 30)).astype(np.float64))
         ends = _ends_token(data[at])
-        sums = np.bincount(np.repeat(np.cumsum(ends) - ends, length), cost)
+        sums = np.add.reduceat(cost, begin[np.concatenate([[True], ends[:-1]])])
         total[token : token + len(sums)] -= sums
         token += int(ends.sum())
     return total / np.log(10)
@@ -227,11 +227,35 @@ def count_pieces(docs: DataFrame, apart: Column) -> DataFrame:
     return found.groupBy("piece").agg(F.sum("times").alias("times"), F.sum("apart").alias("apart"))
 
 
+def spelled_texts(docs: DataFrame) -> DataFrame:
+    """Every text of ``docs`` as one long piece, with the columns of ``count_pieces`` and no row set apart."""
+
+    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch["text"]):
+                yield pa.RecordBatch.from_arrays([pa.array([b"\n" * _BEFORE + spell(t) for t in texts.to_pylist()], pa.binary())], ["piece"])
+
+    return docs.select("text").mapInArrow(spelled, "piece binary").select("piece", F.lit(1).cast("long").alias("times"), F.lit(0).cast("long").alias("apart"))
+
+
 def _read_pieces(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The bytes of counted pieces in slices, with the positions to score and how often each counts."""
-    times = batch["times"].to_numpy()
-    for data, at, row in _slices(b"\n" * (_REACH - _BEFORE) + p.as_py() for p in batch["piece"]):
-        yield data, at, times[row]
+    done = 0
+    for pieces in text_slices(batch["piece"]):
+        lead = b"\n" * (_REACH - _BEFORE)
+        data = np.frombuffer(lead + lead.join(pieces.to_pylist()), np.uint8)
+        sizes = pc.binary_length(pieces).to_numpy() + len(lead)
+        heads, times = np.cumsum(sizes) - sizes, batch["times"][done : done + len(pieces)].to_numpy()
+        inside = np.ones(len(data), bool)
+        for k in range(_REACH):
+            inside[heads + k] = False
+        for lo in range(0, len(data), _SLICE):
+            at, first = np.flatnonzero(inside[lo : lo + _SLICE]), max(lo - _REACH, 0)
+            if len(at):
+                a, b = np.searchsorted(heads, [lo, lo + _SLICE])
+                row = np.repeat(np.arange(a - 1, b), np.diff(heads[a:b] - lo, prepend=0, append=min(_SLICE, len(data) - lo)))
+                yield data[first : lo + _SLICE], at + (lo - first), times[row[at]]
+        done += len(pieces)
 
 
 def learn_code(pieces: DataFrame) -> Code:
@@ -314,10 +338,16 @@ def learn_weights(pieces: DataFrame, code: Code, slot_bits: int, tables: list[np
             for data, at, times in _read_pieces(batch):
                 bit, node, slots, length = _decisions(data, at, code, slot_bits)
                 (x, gate), t = _inputs(node, slots, learned.value), np.repeat(times, length)
-                mixed = np.clip(sum(v * weights[:, k][gate] for k, v in enumerate(x)), -30, 30)
+                order, sizes = np.argsort(gate, kind="stable"), np.bincount(gate, minlength=64)
+                x, t, bit = [v[order] for v in x], t[order], bit[order]
+                mixed = np.clip(sum(v * np.repeat(weights[:, k], sizes) for k, v in enumerate(x)), -30, 30)
                 p = 1 / (1 + np.exp(-mixed))
                 error, curve = t * (bit - p), t * p * (1 - p)
-                sums += [np.bincount(gate, v, 64) for v in [*(error * v for v in x), *(curve * x[j] * x[k] for j, k in pairs), t * np.log1p(np.exp(np.where(bit, -mixed, mixed)))]]
+                met = np.flatnonzero(sizes)
+                heads = (np.cumsum(sizes) - sizes)[met]
+                bent = [curve * v for v in x]
+                for place, v in enumerate(chain((error * v for v in x), (bent[j] * x[k] for j, k in pairs), [-t * np.log(np.where(bit, p, 1 - p))])):
+                    sums[place, met] += np.add.reduceat(v, heads)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], ["place", "total"])
 
     best, least = weights, np.full(64, np.inf)
@@ -343,7 +373,7 @@ def learn_weights(pieces: DataFrame, code: Code, slot_bits: int, tables: list[np
 
 
 def fit(pieces: DataFrame, *, slot_bits: int = 22) -> Mixer:
-    """Learn from all ``pieces`` of a corpus, as ``count_pieces`` returns them.
+    """Learn from all ``pieces`` of a corpus, as ``count_pieces`` and ``spelled_texts`` return them.
 
     The mixing weights are fitted to all pieces of the rows set apart, as the counts of the
     other rows predict them. After that, the rows set apart are added to the counts.
@@ -392,7 +422,8 @@ def score(docs: DataFrame, training: DataFrame, *, frequent_words: int = 1 << 18
         return spark.read.parquet(f"{workspace}/{name}")
 
     apart = F.pmod(F.xxhash64("doc_id", F.lit("apart")), F.lit(16)) == 0
-    model = spark.sparkContext.broadcast(fit(saved(count_pieces(training, apart), "pieces"), **options))
+    pieces = spelled_texts(training.where(~apart)).union(count_pieces(training.where(apart), F.lit(True)))
+    model = spark.sparkContext.broadcast(fit(saved(pieces, "pieces"), **options))
     counts = saved(word_counts(training), "words")
     n, v = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     top = counts.orderBy(F.desc("count"), "word").limit(frequent_words).toPandas().sort_values("word")

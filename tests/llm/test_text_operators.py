@@ -233,6 +233,17 @@ def test_pieces_count_what_the_texts_hold(spark, docs):
     assert pieces.agg(F.sum("times"), F.sum("apart")).first() == (words(texts), words(texts[i] for i in range(len(texts)) if ids[i] % 4 == 0))
 
 
+def test_texts_read_as_they_stand_teach_what_their_pieces_teach(spark):
+    """The counts of all decisions are the same, also for empty, null and very long texts."""
+    rows = spark.createDataFrame([(1, "One two  two\nthree"), (2, None), (3, ""), (4, "Ünd so " * 9000), (5, "ab" * 40_000)], "doc_id long, text string")
+    code = context_mixing.make_code(np.ones((256, 256)))
+    whole, counted = (
+        context_mixing.learn_tables(context_mixing.count_decisions(pieces, code, 12), 12)
+        for pieces in (context_mixing.spelled_texts(rows), context_mixing.count_pieces(rows, F.lit(True)))
+    )
+    assert all(np.array_equal(a, b) for a, b in zip(whole, counted, strict=True)) and whole[0].any()
+
+
 def test_mixing_weights_are_learned_from_every_piece(spark, docs):
     """Also from more than 10,000 pieces and from long ones: no small change of the weights fits all of them better."""
     words = spark.range(12_000).select(F.concat(F.lit("\n\n\n\n"), F.sha2(F.col("id").cast("string"), 256), F.lit(" ")).cast("binary").alias("piece"), F.lit(1).cast("long").alias("times"))
