@@ -20,7 +20,7 @@ import heapq
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, count
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -107,31 +107,53 @@ def _slices(spelled: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray,
         yield pack()
 
 
-def _contexts(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What the hashed contexts see before the bytes at ``at``: two bytes, four bytes, and the word so far."""
-    b = data.astype(np.uint32)
-    word, inside = np.zeros(len(at), np.uint32), np.ones(len(at), bool)
-    for back in range(1, _REACH):
-        inside &= b[at - back] > _SPACE
-        word = word * np.uint32(0x2C1B3C6D) + b[at - back] * inside
-    two = b[at - 2] + np.uint32(0x51ED270B)
-    four = (b[at - 2] | b[at - 3] << 8 | b[at - 4] << 16) * np.uint32(0x85EBCA6B) + np.uint32(0x1234567)
+def _contexts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the hashed contexts see before each byte from ``_REACH`` on: two bytes, four bytes, and the word so far."""
+    b, n = data.astype(np.uint32), len(data)
+    back = [b[_REACH - k : n - k] for k in range(_REACH)]
+    word, inside = np.zeros(n - _REACH, np.uint32), np.ones(n - _REACH, bool)
+    for k in range(1, _REACH):
+        inside &= back[k] > _SPACE
+        word *= np.uint32(0x2C1B3C6D)
+        word += back[k] * inside
+    two = back[2] + np.uint32(0x51ED270B)
+    four = (back[2] | back[3] << 8 | back[4] << 16) * np.uint32(0x85EBCA6B) + np.uint32(0x1234567)
     return two, four, word * np.uint32(0xC2B2AE35) + np.uint32(0x7654321)
 
 
+def _pick(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """``values[at]`` for positions known to lie inside, which spares their check."""
+    return values.take(at, mode="clip")
+
+
+def _paths(pair: np.ndarray, code: Code) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the decisions of byte pairs stand in the code, which pair each belongs to, and their number per pair."""
+    length = _pick(code.length, pair)
+    owner = np.repeat(np.arange(len(pair)), length)
+    path = _pick(_pick(code.start, pair) - (np.cumsum(length) - length), owner)
+    path += np.arange(len(path))
+    return path, owner, length
+
+
+def _pairs(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return _pick(data, at - 1).astype(np.int64) * 256 + _pick(data, at)
+
+
 def _decisions(data: np.ndarray, at: np.ndarray, code: Code, slot_bits: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
     """The bits of the bytes at ``at``: bit, tree node, slot per hashed context, and number of bits per byte."""
-    pair = data[at - 1].astype(np.int64) * 256 + data[at]
-    length, start = code.length[pair], code.start[pair]
-    path = np.repeat(start - (np.cumsum(length) - length), length) + np.arange(length.sum())
-    node = code.node[path]
+    path, byte, length = _paths(_pairs(data, at), code)
+    node, seen = _pick(code.node, path), _pick(at - _REACH, byte)
     mixed = node * np.uint32(0x9E3779B1)
-    contexts = np.repeat(np.stack(_contexts(data, at), 1) * np.uint32(0x27D4EB2F), length, 0)
     slots = []
-    for k in range(_HASHED):
-        h = (contexts[:, k] ^ mixed) * np.uint32(0x165667B1)
-        slots.append((h ^ h >> 15) * np.uint32(0x2545F491) >> np.uint32(32 - slot_bits))
-    return code.bit[path], node, slots, length
+    for context in _contexts(data):
+        h = _pick(context * np.uint32(0x27D4EB2F), seen)
+        h ^= mixed
+        h *= np.uint32(0x165667B1)
+        h ^= h >> 15
+        h *= np.uint32(0x2545F491)
+        h >>= np.uint32(32 - slot_bits)
+        slots.append(h)
+    return _pick(code.bit, path), node, slots, length
 
 
 @dataclass(frozen=True)
@@ -155,7 +177,7 @@ def _predictions(counts: np.ndarray) -> np.ndarray:
 
 def _inputs(node: np.ndarray, slots: list[np.ndarray], tables: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     """The log-odds of each context, and the weight set that their confidences choose."""
-    found = [t.take(i) for t, i in zip(tables, [node, *slots], strict=True)]
+    found = [_pick(t, i) for t, i in zip(tables, [node, *slots], strict=True)]
     gate = (found[1] & 3) + 4 * (found[2] & 3) + 16 * (found[3] & 3)
     return [f.astype(np.float32) / 256 for f in found], gate
 
@@ -178,7 +200,7 @@ def token_logs(texts: list[str | None], model: Mixer, n_tokens: int) -> np.ndarr
         heads = begin[np.flatnonzero(np.diff(row, prepend=-1))]
         cuts = np.concatenate([np.arange(a, b, model.block) for a, b in zip(heads, [*heads[1:], len(bit)])])
         sizes = np.diff(cuts, append=len(bit))
-        slopes = np.stack([np.add.reduceat(error * x, cuts, dtype=np.float64) for x in inputs], 1)
+        slopes = np.stack([np.add.reduceat((error * x).astype(np.float64), cuts) for x in inputs], 1)
         begins = np.searchsorted(cuts, heads)
         before, read = np.cumsum(slopes, 0) - slopes, np.cumsum(sizes) - sizes
         counts = np.diff(begins, append=len(cuts))
@@ -191,10 +213,10 @@ def token_logs(texts: list[str | None], model: Mixer, n_tokens: int) -> np.ndarr
         moves = (model.rate * before / (read + 4 * model.block)[:, None]).astype(np.float32)
         refined = mixed + sum(x * np.repeat(moves[:, k], sizes) for k, x in enumerate(inputs))
         cost = np.log(1 + np.exp(np.clip(-refined * sign, -30, 30)).astype(np.float64))
-        ends = _ends_token(data[at])
-        sums = np.add.reduceat(cost, begin[np.concatenate([[True], ends[:-1]])])
+        ends = np.flatnonzero(_ends_token(_pick(data, at)))
+        sums = np.add.reduceat(cost, begin[np.concatenate([[0], ends[ends < len(at) - 1] + 1])])
         total[token : token + len(sums)] -= sums
-        token += int(ends.sum())
+        token += len(ends)
     return total / np.log(10)
 
 
@@ -265,7 +287,7 @@ def learn_code(pieces: DataFrame) -> Code:
         sums = np.zeros(1 << 16)
         for batch in batches:
             for data, at, times in _read_pieces(batch):
-                sums += np.bincount(data[at - 1].astype(np.int64) * 256 + data[at], times, 1 << 16)
+                sums += np.bincount(_pairs(data, at), times, 1 << 16)
         found = np.flatnonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(sums[found])], ["pair", "times"])
 
@@ -283,13 +305,17 @@ def count_decisions(pieces: DataFrame, code: Code, slot_bits: int) -> DataFrame:
     sizes = _table_sizes(slot_bits)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = [np.zeros(2 * n, np.uint64) for n in sizes]
+        sums, pairs = [np.zeros(2 * n, np.uint64) for n in sizes], np.zeros(1 << 16, np.uint64)
         for batch in batches:
             for data, at, times in _read_pieces(batch):
-                bit, node, slots, length = _decisions(data, at, code, slot_bits)
-                times = np.repeat(times, length).astype(np.uint64)
-                for total, i in zip(sums, [node, *slots], strict=True):
+                bit, _, slots, length = _decisions(data, at, code, slot_bits)
+                times = times.astype(np.uint64)
+                np.add.at(pairs, _pairs(data, at), times)
+                times = np.repeat(times, length)
+                for total, i in zip(sums[1:], slots, strict=True):
                     np.add.at(total, i.astype(np.int64) * 2 + bit, times)
+        path, pair, _ = _paths(np.arange(1 << 16), code)  # tree nodes depend on the byte pair alone
+        np.add.at(sums[0], code.node[path].astype(np.int64) * 2 + code.bit[path], pairs[pair])
         pack = zstandard.ZstdCompressor(level=1).compress
         for i, segment in enumerate(s for total in sums for s in np.split(total, _SEGMENTS)):
             if segment.any():
@@ -329,37 +355,35 @@ def learn_weights(pieces: DataFrame, code: Code, slot_bits: int, tables: list[np
     so they do not depend on the order of these sums.
     """
     n = 1 + _HASHED
-    pairs, prior = [(j, k) for j in range(n) for k in range(j, n)], np.full(n, 0.35)
+    prior = np.full(n, 0.35)
     weights, learned = np.tile(prior, (64, 1)), pieces.sparkSession.sparkContext.broadcast(tables)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((n + len(pairs) + 1, 64))
+        sums = np.zeros((64, n + n * n + 1))
         for batch in batches:
             for data, at, times in _read_pieces(batch):
                 bit, node, slots, length = _decisions(data, at, code, slot_bits)
                 (x, gate), t = _inputs(node, slots, learned.value), np.repeat(times, length)
                 order, sizes = np.argsort(gate, kind="stable"), np.bincount(gate, minlength=64)
-                x, t, bit = [v[order] for v in x], t[order], bit[order]
-                mixed = np.clip(sum(v * np.repeat(weights[:, k], sizes) for k, v in enumerate(x)), -30, 30)
+                x, t, bit = np.stack([_pick(v, order) for v in x]).astype(np.float64), _pick(t, order), _pick(bit, order)
+                ends = np.cumsum(sizes)
+                parts = [(g, slice(ends[g] - sizes[g], ends[g])) for g in np.flatnonzero(sizes)]
+                mixed = np.clip(np.concatenate([weights[g] @ x[:, part] for g, part in parts]), -30, 30)
                 p = 1 / (1 + np.exp(-mixed))
-                error, curve = t * (bit - p), t * p * (1 - p)
-                met = np.flatnonzero(sizes)
-                heads = (np.cumsum(sizes) - sizes)[met]
-                bent = [curve * v for v in x]
-                for place, v in enumerate(chain((error * v for v in x), (bent[j] * x[k] for j, k in pairs), [-t * np.log(np.where(bit, p, 1 - p))])):
-                    sums[place, met] += np.add.reduceat(v, heads)
+                error, bent, loss = t * (bit - p), t * p * (1 - p) * x, -t * np.log(np.where(bit, p, 1 - p))
+                for g, part in parts:
+                    sums[g, :n] += x[:, part] @ error[part]
+                    sums[g, n:-1] += (bent[:, part] @ x[:, part].T).ravel()
+                    sums[g, -1] += loss[part].sum()
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], ["place", "total"])
 
     best, least = weights, np.full(64, np.inf)
     for _ in range(steps):
-        sums = np.zeros((n + len(pairs) + 1) * 64)
+        sums = np.zeros(64 * (n + n * n + 1))
         for place, total in pieces.select("piece", "times").mapInArrow(tally, "place long, total double").groupBy("place").agg(F.sum("total")).collect():
             sums[place] = total
-        slopes, curves, loss = np.split(sums.reshape(-1, 64).T, [n, n + len(pairs)], axis=1)
-        bend = np.tile(ridge * np.eye(n), (64, 1, 1))
-        for i, (j, k) in enumerate(pairs):
-            bend[:, j, k] += curves[:, i]
-            bend[:, k, j] = bend[:, j, k]
+        slopes, curves, loss = np.split(sums.reshape(64, -1), [n, n + n * n], axis=1)
+        bend = curves.reshape(64, n, n) + ridge * np.eye(n)
         loss = loss[:, 0] + ridge / 2 * ((weights - prior) ** 2).sum(1)
         lower = loss <= least * (1 + 1e-9)
         best, least = np.where(lower[:, None], weights, best), np.minimum(loss, least)

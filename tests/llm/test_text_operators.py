@@ -244,6 +244,20 @@ def test_texts_read_as_they_stand_teach_what_their_pieces_teach(spark):
     assert all(np.array_equal(a, b) for a, b in zip(whole, counted, strict=True)) and whole[0].any()
 
 
+def test_tree_nodes_counted_by_byte_pairs_count_every_decision(spark, docs):
+    """The tables learned from counted pieces are those of every single decision, each as often as its piece occurs."""
+    code = context_mixing.make_code(np.ones((256, 256)))
+    pieces = context_mixing.count_pieces(docs.where("doc_id < 100"), F.lit(True)).cache()
+    sums = [np.zeros(2 << 16, np.int64), *(np.zeros(2 << 12, np.int64) for _ in range(3))]
+    for batch in pieces.select("piece", "times").toArrow().to_batches():
+        for data, at, times in context_mixing._read_pieces(batch):
+            bit, node, slots, length = context_mixing._decisions(data, at, code, 12)
+            for total, i in zip(sums, [node, *slots], strict=True):
+                np.add.at(total, i.astype(np.int64) * 2 + bit, np.repeat(times, length))
+    learned = context_mixing.learn_tables(context_mixing.count_decisions(pieces, code, 12), 12)
+    assert all(np.array_equal(t, context_mixing._predictions(s.reshape(-1, 2).T)) for t, s in zip(learned, sums, strict=True))
+
+
 def test_mixing_weights_are_learned_from_every_piece(spark, docs):
     """Also from more than 10,000 pieces and from long ones: no small change of the weights fits all of them better."""
     words = spark.range(12_000).select(F.concat(F.lit("\n\n\n\n"), F.sha2(F.col("id").cast("string"), 256), F.lit(" ")).cast("binary").alias("piece"), F.lit(1).cast("long").alias("times"))
