@@ -182,15 +182,15 @@ def _inputs(node: np.ndarray, slots: list[np.ndarray], tables: list[np.ndarray])
     return [f.astype(np.float32) / 256 for f in found], gate
 
 
-def token_logs(texts: list[str | None], model: Mixer, n_tokens: int) -> np.ndarray:
-    """The log10 probability of every word and end mark of the texts, in reading order.
+def token_logs(spelled: list[bytes], model: Mixer, n_tokens: int) -> np.ndarray:
+    """The log10 probability of every word and end mark of spelled texts, in reading order.
 
     Within a text, the weights move along the mean gradient of the decisions read so
     far, block by block, so each decision is predicted from what came before it only.
     """
     total, token = np.zeros(n_tokens), 0
     carried, seen, last = np.zeros(4), 0, -1
-    for data, at, row in _slices(b"\n" * _REACH + spell(t) for t in texts):
+    for data, at, row in _slices(b"\n" * _REACH + s for s in spelled):
         bit, node, slots, length = _decisions(data, at, model.code, model.slot_bits)
         inputs, gate = _inputs(node, slots, model.tables)
         sign, weights = (2 * bit - 1).astype(np.float32), model.weights.take(gate, 0)
@@ -313,7 +313,10 @@ def count_decisions(pieces: DataFrame, code: Code, slot_bits: int) -> DataFrame:
                 np.add.at(pairs, _pairs(data, at), times)
                 times = np.repeat(times, length)
                 for total, i in zip(sums[1:], slots, strict=True):
-                    np.add.at(total, i.astype(np.int64) * 2 + bit, times)
+                    place = i.astype(np.int64)
+                    place *= 2
+                    place += bit
+                    np.add.at(total, place, times)
         path, pair, _ = _paths(np.arange(1 << 16), code)  # tree nodes depend on the byte pair alone
         np.add.at(sums[0], code.node[path].astype(np.int64) * 2 + code.bit[path], pairs[pair])
         pack = zstandard.ZstdCompressor(level=1).compress
@@ -460,7 +463,8 @@ def score(docs: DataFrame, training: DataFrame, *, frequent_words: int = 1 << 18
             at = 0
             for texts in text_slices(batch["text"]):
                 words, row = _tokens(texts)
-                logs = token_logs(texts.to_pylist(), model.value, len(words)) + bytewise
+                spelled = [spell(t) for t in texts.to_pylist()]
+                logs = token_logs(spelled, model.value, len(words)) + bytewise
                 place = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
                 hit = known[place] == words if len(known) else np.zeros(len(words), bool)
                 base = np.log10(times[place[hit]] + 0.5)
@@ -468,7 +472,7 @@ def score(docs: DataFrame, training: DataFrame, *, frequent_words: int = 1 << 18
                 ends = np.concatenate([[0], np.cumsum(np.bincount(row[~hit], minlength=len(texts)))])
                 rare = pa.StructArray.from_arrays([pa.array(words[~hit]), pa.array(logs[~hit])], ["word", "log"])
                 sums = [np.bincount(row, minlength=len(texts)), np.bincount(row[hit], minlength=len(texts)), *(np.bincount(row[hit], x, len(texts)).astype(float) for x in (base, mixed))]
-                size = [len(spell(t)) for t in texts.to_pylist()]
+                size = [len(s) for s in spelled]
                 columns = [batch["doc_id"][at : at + len(texts)], *map(pa.array, [*sums, size]), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rare)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_common", "base", "mixed", "size", "rare"])
                 at += len(texts)
